@@ -16,12 +16,12 @@ MICROS_PER_HOUR = 3_600_000_000.0
 
 def whole_days(start: Column, end: Column) -> Column:
     """Whole days from start to end, truncated toward zero (negative when end < start)."""
-    return F.timestampdiff("DAY", start, end).cast("int")
+    return F.timestamp_diff("DAY", start, end).cast("int")
 
 
 def hours_between(start: Column, end: Column) -> Column:
     """Exact hours from start to end as a double."""
-    return F.timestampdiff("MICROSECOND", start, end) / F.lit(MICROS_PER_HOUR)
+    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(MICROS_PER_HOUR)
 
 
 def days_late(rented_at: Column, returned_at: Column, grace_days: int = GRACE_DAYS) -> Column:

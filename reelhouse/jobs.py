@@ -7,9 +7,15 @@ These are the entry points a scheduler calls; each returns a lazy DataFrame
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelhouse.plans import reports
+from reelhouse.operators.current import current_rentals
+from reelhouse.plans import access, layouts, refresh, reports
+from reelhouse.plans import analytics as A
+from reelhouse.plans import operations as ops
 from reelhouse.plans import warehouse as W
+from reelhouse.session import scratch_path
+from reelhouse.sources import storage
 from reelhouse.sources.tables import Sources
 
 
@@ -63,3 +69,171 @@ def sales_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def layout_revenue_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.layout_revenue_gap(_src(spark, base_dir))
+
+
+# Integrity and loading -------------------------------------------------------------------
+
+def warehouse_missing_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refresh.warehouse_missing_values(_src(spark, base_dir))
+
+
+def warehouse_limit_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refresh.warehouse_limit_violations(_src(spark, base_dir))
+
+
+def _refresh(spark: SparkSession, base_dir: str, layout: str) -> DataFrame:
+    root = scratch_path(spark, f"{layout}-warehouse")
+    return refresh.refresh(spark, _src(spark, base_dir), root, layout, f"{root}-violations")
+
+
+def snowflake_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh a new snowflake warehouse under the checkpoint folder; returns the violations."""
+    return _refresh(spark, base_dir, layouts.SNOWFLAKE)
+
+
+def star_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh a new star warehouse under the checkpoint folder; returns the violations."""
+    return _refresh(spark, base_dir, layouts.STAR)
+
+
+# Rental operations -------------------------------------------------------------------------
+
+def late_fees(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ops.late_fees(_src(spark, base_dir))
+
+
+def register_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decide every return call, then write the updated rentals and inventory; returns the outcomes."""
+    src = _src(spark, base_dir)
+    out = scratch_path(spark, "register-returns")
+    decided = storage.save_table(ops.return_outcomes(src), f"{out}/outcomes")
+    rentals, inventory = ops.apply_returns(current_rentals(src.rental), src.inventory, decided)
+    storage.save_table(rentals, f"{out}/rental")
+    storage.save_table(inventory, f"{out}/inventory")
+    return decided.select(*ops.OUTCOME_COLUMNS)
+
+
+def late_fee_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments for the positive fees of accepted returns, appended to a copy of the payment table."""
+    src = _src(spark, base_dir)
+    out = scratch_path(spark, "late-fee-payments")
+    decided = storage.save_table(ops.return_outcomes(src), f"{out}/outcomes")
+    new = storage.save_table(ops.late_fee_payments(src, decided), f"{out}/new_payments")
+    storage.save_table(src.payment.unionByName(new), f"{out}/payment")
+    return new
+
+
+def register_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decide every rental call, then append the accepted rentals; returns the outcomes."""
+    src = _src(spark, base_dir)
+    out = scratch_path(spark, "register-rentals")
+    decided = storage.save_table(ops.register_rentals(src), f"{out}/outcomes")
+    storage.save_table(src.rental.unionByName(ops.new_rental_rows(decided)), f"{out}/rental")
+    return decided.drop("called_at")
+
+
+def onboard_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply every sign-up call, then append addresses and patrons; returns the outcomes."""
+    src = _src(spark, base_dir)
+    out = scratch_path(spark, "onboard-customers")
+    outcomes, addresses, patrons = ops.onboard_customers(src)
+    decided = storage.save_table(outcomes, f"{out}/outcomes")
+    storage.save_table(src.address.unionByName(addresses), f"{out}/address")
+    storage.save_table(src.patron.unionByName(patrons), f"{out}/patron")
+    return decided
+
+
+SEARCH_TERM = "ring"
+
+
+def search_films(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ops.search_films(_src(spark, base_dir).film, SEARCH_TERM)
+
+
+def search_calls_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ops.search_calls_results(_src(spark, base_dir))
+
+
+def find_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers sharing the first name of the lowest-numbered patron."""
+    patron = _src(spark, base_dir).patron
+    name = patron.orderBy("customer_id").select("first_name").first()
+    return ops.find_customers(patron, name[0] if name else None)
+
+
+def find_rental(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current row of the highest-numbered rental."""
+    rental = _src(spark, base_dir).rental
+    top = rental.agg(F.max("rental_id")).first()[0]
+    return ops.find_rental(rental, top)
+
+
+# Access audit ------------------------------------------------------------------------------
+
+def effective_roles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return access.effective_roles(_src(spark, base_dir).access_grants)
+
+
+def effective_privileges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return access.effective_privileges(_src(spark, base_dir).access_grants)
+
+
+def audit_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    src = _src(spark, base_dir)
+    return access.audit_calls(src.routine_calls, src.access_grants)
+
+
+def unauthorized_calls_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    src = _src(spark, base_dir)
+    return access.unauthorized_calls_daily(src.routine_calls, src.access_grants)
+
+
+def unused_execute_rights(spark: SparkSession, base_dir: str) -> DataFrame:
+    src = _src(spark, base_dir)
+    return access.unused_execute_rights(src.routine_calls, src.access_grants)
+
+
+def stale_logins(spark: SparkSession, base_dir: str) -> DataFrame:
+    src = _src(spark, base_dir)
+    return access.stale_logins(src.access_grants, src.staff)
+
+
+def role_membership_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return access.role_membership_cycles(_src(spark, base_dir).access_grants)
+
+
+# Analytics ---------------------------------------------------------------------------------
+
+def _analytics(fn):
+    def job(spark: SparkSession, base_dir: str) -> DataFrame:
+        return fn(_src(spark, base_dir))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+film_availability = _analytics(A.film_availability)
+staff_monthly_activity = _analytics(A.staff_monthly_activity)
+late_return_rate_by_store = _analytics(A.late_return_rate_by_store)
+unpaid_returned_rentals = _analytics(A.unpaid_returned_rentals)
+monthly_active_customers = _analytics(A.monthly_active_customers)
+top_films_by_store = _analytics(A.top_films_by_store)
+copy_overlapping_rentals = _analytics(A.copy_overlapping_rentals)
+inventory_utilization = _analytics(A.inventory_utilization)
+overdue_rentals = _analytics(A.overdue_rentals)
+duplicate_customers = _analytics(A.duplicate_customers)
+normalized_contacts = _analytics(A.normalized_contacts)
+city_name_mismatches = _analytics(A.city_name_mismatches)
+customer_rental_gaps = _analytics(A.customer_rental_gaps)
+customer_lifetime_value = _analytics(A.customer_lifetime_value)
+top_customers_by_store = _analytics(A.top_customers_by_store)
+customer_cohort_retention = _analytics(A.customer_cohort_retention)
+churned_customers = _analytics(A.churned_customers)
+cash_receipts_by_month = _analytics(A.cash_receipts_by_month)
+category_co_rental = _analytics(A.category_co_rental)
+film_co_rental_pairs = _analytics(A.film_co_rental_pairs)
+rolling_28day_revenue_by_store = _analytics(A.rolling_28day_revenue_by_store)
+store_monthly_revenue = _analytics(A.store_monthly_revenue)
+revenue_rollup_geo = _analytics(A.revenue_rollup_geo)
+category_monthly_revenue = _analytics(A.category_monthly_revenue)
+actor_revenue = _analytics(A.actor_revenue)

@@ -1,0 +1,24 @@
+"""Broadcasting only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+class TooLargeToBroadcast(RuntimeError):
+    """A side that must be broadcast exceeds its allowed size."""
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int, strict: bool = False) -> DataFrame:
+    """Mark df for broadcast when it holds at most max_rows rows.
+
+    Otherwise the planner chooses (a shuffled join), or with strict=True the
+    call fails instead of broadcasting an unbounded side.
+    """
+    n = df.count()
+    if n <= max_rows:
+        return F.broadcast(df)
+    if strict:
+        raise TooLargeToBroadcast(f"{n} rows exceed the broadcast bound of {max_rows}")
+    return df
