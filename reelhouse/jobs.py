@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators.current import current_rentals
-from reelhouse.plans import access, layouts, refresh, reports
+from reelhouse.operators.current import current_rentals, rental_state
+from reelhouse.plans import access, approx, graphs, layouts, models, quality, refresh, reports
 from reelhouse.plans import analytics as A
 from reelhouse.plans import operations as ops
 from reelhouse.plans import warehouse as W
@@ -237,3 +237,55 @@ store_monthly_revenue = _analytics(A.store_monthly_revenue)
 revenue_rollup_geo = _analytics(A.revenue_rollup_geo)
 category_monthly_revenue = _analytics(A.category_monthly_revenue)
 actor_revenue = _analytics(A.actor_revenue)
+
+
+# Source quality ----------------------------------------------------------------------------
+
+def source_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verify and stage the raw tables under the checkpoint folder; returns the row counts."""
+    return quality.source_ingest(spark, base_dir, scratch_path(spark, "staged-sources"))
+
+
+def source_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.source_key_violations(_src(spark, base_dir))
+
+
+def source_orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.source_orphan_references(_src(spark, base_dir))
+
+
+def rental_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the rental extract into a new current-state table under the checkpoint folder."""
+    src = _src(spark, base_dir)
+    out = scratch_path(spark, "rental-current-state")
+    versions = storage.save_table(quality.merge_rental_versions(None, src.rental), f"{out}/versions")
+    return rental_state(versions)
+
+
+# Links -------------------------------------------------------------------------------------
+
+def customer_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graphs.customer_identity_clusters(_src(spark, base_dir).patron)
+
+
+def actor_collaboration_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graphs.actor_collaboration_components(_src(spark, base_dir).film_actor)
+
+
+def actor_separation_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Degrees of separation from the lowest-numbered credited actor."""
+    credits = _src(spark, base_dir).film_actor
+    source = credits.agg(F.min("actor_id")).first()[0]
+    return graphs.actor_separation_degrees(credits, source)
+
+
+# Estimates, samples and models -------------------------------------------------------------
+
+approx_monthly_active_customers = _analytics(approx.approx_monthly_active_customers)
+approx_loan_duration_quantiles = _analytics(approx.approx_loan_duration_quantiles)
+approx_top_films = _analytics(approx.approx_top_films)
+rental_sample_by_store = _analytics(approx.rental_sample_by_store)
+late_return_model = _analytics(models.late_return_model)
+film_recommendations = _analytics(models.film_recommendations)
+customer_segments = _analytics(models.customer_segments)
+store_demand_forecast = _analytics(models.store_demand_forecast)

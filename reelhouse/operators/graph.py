@@ -72,26 +72,3 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vid: str = "id",
             break
     return labels.select(F.col("v").alias(vid), F.col("c").alias("component"))
 
-
-def bfs_levels(edges: DataFrame, source, max_rounds: int = 10_000) -> DataFrame:
-    """(vertex, degree): fewest undirected hops from source to every reachable vertex, source at 0.
-
-    edges are (a, b) pairs, taken in both directions.
-    """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    und = und.where(F.col("a") != F.col("b")).distinct().checkpoint()
-    start = und.select(F.col("a").alias("v")).where(F.col("v") == F.lit(source)).distinct()
-    seen = start.select("v", F.lit(0).alias("degree")).checkpoint()
-    frontier = seen
-    for level in range(1, max_rounds):
-        step = (
-            frontier.select(F.col("v").alias("a")).join(und, "a").select(F.col("b").alias("v")).distinct()
-            .join(seen.select("v"), "v", "left_anti").select("v", F.lit(level).alias("degree")).checkpoint()
-        )
-        if step.limit(1).count() == 0:
-            break
-        seen = seen.unionByName(step).checkpoint()
-        frontier = step
-    return seen
