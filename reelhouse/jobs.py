@@ -16,7 +16,10 @@ from reelhouse.plans import operations as ops
 from reelhouse.plans import warehouse as W
 from reelhouse.session import scratch_path
 from reelhouse.sources import storage
-from reelhouse.sources.tables import Sources
+from reelhouse.sources.tables import Sources, table_path
+from reelhouse.streaming import calls as stream_calls
+from reelhouse.streaming import landing
+from reelhouse.streaming import rentals as stream_rentals
 
 
 def _src(spark: SparkSession, base_dir: str) -> Sources:
@@ -289,3 +292,39 @@ late_return_model = _analytics(models.late_return_model)
 film_recommendations = _analytics(models.film_recommendations)
 customer_segments = _analytics(models.customer_segments)
 store_demand_forecast = _analytics(models.store_demand_forecast)
+
+
+# Streams -----------------------------------------------------------------------------------
+# The extracts are single files here; a deployment points the same functions at the
+# folders new files arrive in.
+
+def _stream_path(base_dir: str, name: str) -> str:
+    return landing.single_file_pattern(table_path(base_dir, name))
+
+
+def rental_changes_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    work = scratch_path(spark, "rental-changes-stream")
+    return stream_rentals.rental_changes_stream(spark, _stream_path(base_dir, "rental"), work)
+
+
+def streaming_sales_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    work = scratch_path(spark, "sales-stream")
+    return stream_rentals.streaming_sales_by_date(
+        spark, _stream_path(base_dir, "rental"), _stream_path(base_dir, "payment"), _src(spark, base_dir), work)
+
+
+def streaming_register_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    work = scratch_path(spark, "returns-stream")
+    return stream_calls.streaming_register_returns(
+        spark, _stream_path(base_dir, "routine_calls"), _src(spark, base_dir), work, f"{work}/applied")
+
+
+def streaming_calls_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    work = scratch_path(spark, "calls-per-hour-stream")
+    return stream_calls.streaming_calls_per_hour(spark, _stream_path(base_dir, "routine_calls"), work)
+
+
+def streaming_unauthorized_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    work = scratch_path(spark, "unauthorized-stream")
+    return stream_calls.streaming_unauthorized_calls(
+        spark, _stream_path(base_dir, "routine_calls"), _src(spark, base_dir).access_grants, work)

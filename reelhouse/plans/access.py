@@ -227,3 +227,8 @@ SELECT l.login, CASE WHEN p.active IS NULL THEN 'no_staff' ELSE 'inactive_staff'
 FROM login l LEFT JOIN person p ON l.login = p.login
 WHERE NOT coalesce(p.active, false)
 """
+
+STREAMING_UNAUTHORIZED_CALLS_SQL = f"""
+WITH {_PRIVILEGES_SQL}
+SELECT call_id, db_user, routine, called_at FROM audit WHERE NOT allowed
+"""
