@@ -36,6 +36,11 @@ def digits_only(c: Column) -> Column:
     return F.when(F.length(d) > 0, d)
 
 
+def _marked(term: Column) -> Column:
+    # Consume escape pairs left to right, so '\\\\' is one escaped backslash.
+    return F.regexp_replace(term, r"(?s)\\(.)", _ESC + "$1")
+
+
 def contains_pattern(term: Column) -> tuple[Column, Column]:
     """Turn a search term into a LIKE pattern '%term%' with backslash escapes.
 
@@ -43,8 +48,7 @@ def contains_pattern(term: Column) -> tuple[Column, Column]:
     next character literal. Returns (pattern, usable); usable is false when the
     term ends in a lone backslash, which matches nothing, and NULL for a NULL term.
     """
-    # Consume escape pairs left to right, so '\\\\' is one escaped backslash.
-    marked = F.regexp_replace(term, r"(?s)\\(.)", _ESC + "$1")
+    marked = _marked(term)
     usable = ~F.instr(marked, "\\").cast("boolean")
     # An escaped wildcard or backslash stays escaped; any other escaped character is plain.
     kept = F.regexp_replace(marked, _ESC + r"([%_\\])", r"\\$1")
@@ -53,6 +57,16 @@ def contains_pattern(term: Column) -> tuple[Column, Column]:
 
 
 def title_matches(title: Column, term: Column) -> Column:
-    """Case-insensitive containment of a search term in a title, wildcards honoured."""
+    """Case-insensitive containment of a search term in a title, wildcards honoured.
+
+    Terms without an unescaped wildcard, nearly all of them, are tested with a
+    plain substring search; only wildcard terms go through LIKE, whose pattern
+    is compiled per row when the term is a column.
+    """
+    marked = _marked(term)
     pattern, usable = contains_pattern(term)
-    return usable & F.like(F.lower(title), F.lower(pattern))
+    wild = marked.rlike("(^|[^" + _ESC + "])[%_]")
+    literal = F.regexp_replace(marked, _ESC, "")
+    lowered = F.lower(title)
+    found = F.when(wild, F.like(lowered, F.lower(pattern))).otherwise(F.instr(lowered, F.lower(literal)) > 0)
+    return usable & found

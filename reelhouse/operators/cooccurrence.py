@@ -1,12 +1,13 @@
 """Pair co-occurrence counts as a distributed block matrix product.
 
 For a set of (group, item) memberships, the number of groups holding both items
-a and b is entry (a, b) of A^T A, where A is the group x item 0/1 matrix. The
-groups are hashed into blocks and the items cut into tiles; each Spark task
-multiplies one block of rows for one pair of item tiles with numpy and emits
-that block's partial counts, which a shuffle then sums. No task ever lists the
-pairs inside a group, so a group holding a large share of all rows (such as a
-walk-in account that rented nearly everything) is just one dense matrix row.
+a and b is entry (a, b) of A^T A, where A is the group x item 0/1 matrix. Groups
+are hashed into row blocks and items into column tiles; each Spark task
+multiplies one row block for one pair of tiles with numpy and emits that
+block's partial counts, which a shuffle then sums (map-side combined). No task
+lists the pairs inside a group, so a group holding a large share of all rows
+(such as a walk-in account that rented nearly everything) is just one dense
+matrix row.
 """
 
 from __future__ import annotations
@@ -18,60 +19,57 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.sizing import broadcast_if_small
-from reelhouse.operators.writes import assign_keys
+_PARTIAL_SCHEMA = "item_a long, item_b long, n long"
 
-_PARTIAL_SCHEMA = "ia long, ib long, n long"
 
+def _block_product():
+    """The per-task multiply, built as a closure so it ships to Python workers by value."""
 
-def _block_product(tile: int):
     def multiply(pdf: pd.DataFrame) -> pd.DataFrame:
         ti, tj = int(pdf["ti"].iat[0]), int(pdf["tj"].iat[0])
-        rows, groups = np.unique(pdf["g"].to_numpy(), return_inverse=True)
-        n = len(rows)
+        groups, rows = np.unique(pdf["g"].to_numpy(), return_inverse=True)
+        items = pdf["item"].to_numpy()
+        tiles = pdf["tile"].to_numpy()
 
-        def side(t: int) -> np.ndarray:
-            sel = (pdf["tile"] == t).to_numpy()
-            m = np.zeros((n, tile), dtype=np.float32)
-            m[groups[sel], pdf["pos"].to_numpy()[sel]] = 1.0
-            return m
+        def side(t: int) -> tuple[np.ndarray, np.ndarray]:
+            sel = tiles == t
+            ids, cols = np.unique(items[sel], return_inverse=True)
+            m = np.zeros((len(groups), len(ids)), dtype=np.float32)
+            m[rows[sel], cols] = 1.0
+            return ids, m
 
-        left = side(ti)
-        right = left if ti == tj else side(tj)
+        left_ids, left = side(ti)
+        right_ids, right = (left_ids, left) if ti == tj else side(tj)
         prod = left.T @ right
         if ti == tj:
             prod = np.triu(prod, k=1)
         a, b = np.nonzero(prod)
-        return pd.DataFrame({"ia": a.astype(np.int64) + ti * tile, "ib": b.astype(np.int64) + tj * tile,
+        x, y = left_ids[a], right_ids[b]
+        return pd.DataFrame({"item_a": np.minimum(x, y).astype(np.int64), "item_b": np.maximum(x, y).astype(np.int64),
                              "n": prod[a, b].astype(np.int64)})
+
     return multiply
 
 
 def pair_counts(memberships: DataFrame, group_col: str, item_col: str, min_count: int = 1,
-                groups_per_block: int = 4096, items_per_tile: int = 2048,
-                max_broadcast_items: int = 5_000_000) -> DataFrame:
-    """(item_a, item_b, n) for item_a < item_b held together by n >= min_count groups."""
-    inc = memberships.select(F.col(group_col).alias("g"), F.col(item_col).alias("item")).where(
-        F.col("g").isNotNull() & F.col("item").isNotNull()).distinct()
-    index = assign_keys(inc.select("item").distinct(), "idx", ["item"], start=0)
-    n_items = index.count()
-    if n_items == 0:
-        return memberships.sparkSession.createDataFrame([], "item_a long, item_b long, n long")
-    n_groups = inc.agg(F.approx_count_distinct("g")).first()[0]
-    blocks = max(1, math.ceil(n_groups / groups_per_block))
-    tiles = max(1, math.ceil(n_items / items_per_tile))
-    tile = min(items_per_tile, n_items)
-    index_b = broadcast_if_small(index, max_broadcast_items)
-    placed = inc.join(index_b, "item").select(
-        F.pmod(F.xxhash64("g"), F.lit(blocks)).alias("block"), "g",
-        (F.col("idx") / tile).cast("long").alias("tile"), (F.col("idx") % tile).alias("pos"))
+                groups_per_block: int = 4096, items_per_tile: int = 2048) -> DataFrame:
+    """(item_a, item_b, n) for item_a < item_b held together by n >= min_count groups.
+
+    Block and tile counts come from approximate distinct counts; they only set
+    the task sizes, never the result. Items are placed in tiles by hash, so
+    each unordered pair of items meets in exactly one (tile, tile) task.
+    """
+    inc = memberships.select(F.col(group_col).cast("long").alias("g"), F.col(item_col).cast("long").alias("item")
+                             ).where(F.col("g").isNotNull() & F.col("item").isNotNull()).distinct()
+    sizes = inc.agg(F.approx_count_distinct("g").alias("groups"), F.approx_count_distinct("item").alias("items")
+                    ).first()
+    blocks = max(1, math.ceil((sizes["groups"] or 0) / groups_per_block))
+    tiles = max(1, math.ceil((sizes["items"] or 0) * 1.2 / items_per_tile))
+    placed = inc.select(
+        F.pmod(F.xxhash64("g"), F.lit(blocks)).alias("block"), "g", "item",
+        F.pmod(F.xxhash64("item"), F.lit(tiles)).alias("tile"))
     spread = placed.select("*", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("other")).select(
-        "block", "g", "tile", "pos", F.least("tile", "other").alias("ti"), F.greatest("tile", "other").alias("tj"))
-    partial = spread.groupBy("block", "ti", "tj").applyInPandas(_block_product(tile), _PARTIAL_SCHEMA)
-    totals = partial.groupBy("ia", "ib").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    names = index_b.select(F.col("idx"), F.col("item"))
-    return (
-        totals.join(names.withColumnRenamed("idx", "ia").withColumnRenamed("item", "item_a"), "ia")
-        .join(names.withColumnRenamed("idx", "ib").withColumnRenamed("item", "item_b"), "ib")
-        .select("item_a", "item_b", F.col("n").cast("long").alias("n"))
-    )
+        "block", "g", "item", "tile", F.least("tile", "other").alias("ti"), F.greatest("tile", "other").alias("tj"))
+    partial = spread.groupBy("block", "ti", "tj").applyInPandas(_block_product(), _PARTIAL_SCHEMA)
+    return partial.groupBy("item_a", "item_b").agg(F.sum("n").cast("long").alias("n")).where(
+        F.col("n") >= min_count)

@@ -162,15 +162,21 @@ def dated_star_fact(src: Sources) -> DataFrame:
     return star_fact_rows(src).withColumn("date", F.to_date("return_date")).drop("return_date")
 
 
-def build_layout(src: Sources, layout: str, wh: Warehouse | None = None) -> dict[str, DataFrame]:
-    """New rows of every table of one layout, in load order."""
+def build_layout(src: Sources, layout: str, wh: Warehouse | None = None,
+                 bridge: DataFrame | None = None) -> dict[str, DataFrame]:
+    """New rows of every table of one layout, in load order.
+
+    A bridge already numbered for the same stored rows can be passed in to be reused.
+    """
+    if bridge is None:
+        bridge = actor_bridge(src, wh, layout)
     if layout == L.SNOWFLAKE:
         return {
             "dim_category": snowflake_category(src, wh),
             "dim_store": warehouse_store(src, wh),
             "dim_time": warehouse_time(src, wh),
             "dim_film": snowflake_film(src, wh),
-            "bridge_actor": actor_bridge(src, wh, L.SNOWFLAKE),
+            "bridge_actor": conform(bridge, L.BRIDGE_SNOWFLAKE.schema),
             "fact_rental": snowflake_fact(src, wh),
         }
     return {
@@ -178,7 +184,7 @@ def build_layout(src: Sources, layout: str, wh: Warehouse | None = None) -> dict
         "dim_time": warehouse_time(src, wh),
         "dim_film": star_film(src, wh),
         "fact_rental": star_fact(src, wh),
-        "bridge_actor": actor_bridge(src, wh, L.STAR),
+        "bridge_actor": conform(bridge, L.BRIDGE_STAR.schema),
     }
 
 

@@ -64,7 +64,7 @@ def warehouse_create(spark: SparkSession, root: str, layout: str) -> dict[str, D
     specs = TABLES[layout]
     if committed_batches(spark, root):
         raise FileExistsError(f"{root} already holds a warehouse")
-    _write_batch(spark, root, specs, {s.name: spark.createDataFrame([], s.schema) for s in specs}, 0)
+    _write_batch(spark, root, layout, {s.name: spark.createDataFrame([], s.schema) for s in specs}, 0)
     return read_warehouse(spark, root, layout)
 
 
@@ -88,24 +88,42 @@ def read_warehouse(spark: SparkSession, root: str, layout: str) -> dict[str, Dat
     return out
 
 
-def _write_batch(spark: SparkSession, root: str, specs: tuple[TableSpec, ...], rows: dict[str, DataFrame],
-                 batch_id: int) -> dict[str, int]:
-    counts: dict[str, int] = {}
-    for s in specs:
+def next_batch_id(spark: SparkSession, root: str, layout: str) -> int:
+    """A batch number never used before in this warehouse, committed or not."""
+    return max(_all_batches(spark, root, TABLES[layout]), default=0) + 1
+
+
+def stage_batch(spark: SparkSession, root: str, layout: str, rows: dict[str, DataFrame],
+                batch_id: int) -> dict[str, DataFrame]:
+    """Write one batch of new rows to every table without committing it; return the staged rows.
+
+    Readers of the warehouse do not see a staged batch until commit_batch runs.
+    """
+    staged: dict[str, DataFrame] = {}
+    for s in TABLES[layout]:
         target = f"{_table_dir(root, s.name)}/batch_id={batch_id}"
         conform(rows[s.name], s.schema).write.mode("errorifexists").parquet(target)
-        counts[s.name] = spark.read.schema(s.schema).parquet(target).count()
+        staged[s.name] = spark.read.schema(s.schema).parquet(target)
+    return staged
+
+
+def commit_batch(spark: SparkSession, root: str, batch_id: int, staged: dict[str, DataFrame]) -> dict[str, int]:
+    """Make a staged batch visible by appending its commit record."""
+    counts = {name: df.count() for name, df in staged.items()}
     now = _dt.datetime.now().replace(microsecond=0)
     marker = spark.createDataFrame([(batch_id, now, t, n) for t, n in counts.items()], _COMMIT_SCHEMA)
     marker.coalesce(1).write.mode("append").parquet(_table_dir(root, _COMMITS))
     return counts
 
 
+def _write_batch(spark: SparkSession, root: str, layout: str, rows: dict[str, DataFrame],
+                 batch_id: int) -> dict[str, int]:
+    return commit_batch(spark, root, batch_id, stage_batch(spark, root, layout, rows, batch_id))
+
+
 def append_batch(spark: SparkSession, root: str, layout: str, rows: dict[str, DataFrame]) -> dict[str, int]:
     """Write one batch of new rows to every table of a layout, then commit it."""
-    specs = TABLES[layout]
-    batch_id = max(_all_batches(spark, root, specs), default=0) + 1
-    return _write_batch(spark, root, specs, rows, batch_id)
+    return _write_batch(spark, root, layout, rows, next_batch_id(spark, root, layout))
 
 
 def save_table(df: DataFrame, path: str) -> DataFrame:
