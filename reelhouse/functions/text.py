@@ -49,7 +49,8 @@ def contains_pattern(term: Column) -> tuple[Column, Column]:
     term ends in a lone backslash, which matches nothing, and NULL for a NULL term.
     """
     marked = _marked(term)
-    usable = ~F.instr(marked, "\\").cast("boolean")
+    # Every escape pair is marked, so a backslash not right after a mark is a lone trailing one.
+    usable = ~marked.rlike("(^|[^" + _ESC + "])\\\\")
     # An escaped wildcard or backslash stays escaped; any other escaped character is plain.
     kept = F.regexp_replace(marked, _ESC + r"([%_\\])", r"\\$1")
     plain = F.regexp_replace(kept, _ESC, "")
