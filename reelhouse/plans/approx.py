@@ -17,12 +17,18 @@ def _rented_copies(src: Sources) -> DataFrame:
         src.inventory.select("inventory_id", "film_id", F.col("store_id").alias("copy_store_id")), "inventory_id")
 
 
-def approx_monthly_active_customers(src: Sources, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct renting customers per copy's store and month."""
+def approx_monthly_active_customers(src: Sources, lg_config_k: int = 14) -> DataFrame:
+    """Sketch estimate of distinct renting customers per copy's store and month.
+
+    Uses DataSketches HLL sketches: small groups stay in the sketch's exact
+    coupon-list mode, large ones have a relative standard error of about
+    1.04 / sqrt(2^lg_config_k) (0.8% at the default). Sketches are merged
+    map-side, so a month of the walk-in account costs one sketch per task.
+    """
     r = _rented_copies(src).where(F.col("customer_id").isNotNull())
     return r.groupBy(F.col("copy_store_id").alias("store_id"), F.year("rental_date").alias("year"),
                      F.month("rental_date").alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("double").alias("est_customers"))
 
 
 def approx_loan_duration_quantiles(src: Sources, accuracy: int = 10_000) -> DataFrame:
