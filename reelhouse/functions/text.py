@@ -57,17 +57,36 @@ def contains_pattern(term: Column) -> tuple[Column, Column]:
     return F.concat(F.lit("%"), plain, F.lit("%")), usable
 
 
-def title_matches(title: Column, term: Column) -> Column:
-    """Case-insensitive containment of a search term in a title, wildcards honoured.
+def prepared_term(term: Column) -> dict[str, Column]:
+    """Per-term parts of the title match, computed once per distinct term.
+
+    usable: false for a trailing lone backslash, NULL for a NULL term; wild:
+    the term has an unescaped wildcard; pattern: the lower-cased LIKE pattern;
+    literal: the lower-cased plain text for terms without wildcards.
+    """
+    marked = _marked(term)
+    pattern, usable = contains_pattern(term)
+    return {
+        "usable": usable,
+        "wild": marked.rlike("(^|[^" + _ESC + "])[%_]"),
+        "pattern": F.lower(pattern),
+        "literal": F.lower(F.regexp_replace(marked, _ESC, "")),
+    }
+
+
+def matches_prepared(title_lower: Column, usable: Column, wild: Column, pattern: Column,
+                     literal: Column) -> Column:
+    """Title match from a lower-cased title and the parts of prepared_term.
 
     Terms without an unescaped wildcard, nearly all of them, are tested with a
     plain substring search; only wildcard terms go through LIKE, whose pattern
     is compiled per row when the term is a column.
     """
-    marked = _marked(term)
-    pattern, usable = contains_pattern(term)
-    wild = marked.rlike("(^|[^" + _ESC + "])[%_]")
-    literal = F.regexp_replace(marked, _ESC, "")
-    lowered = F.lower(title)
-    found = F.when(wild, F.like(lowered, F.lower(pattern))).otherwise(F.instr(lowered, F.lower(literal)) > 0)
+    found = F.when(wild, F.like(title_lower, pattern)).otherwise(F.instr(title_lower, literal) > 0)
     return usable & found
+
+
+def title_matches(title: Column, term: Column) -> Column:
+    """Case-insensitive containment of a search term in a title, wildcards honoured."""
+    t = prepared_term(term)
+    return matches_prepared(F.lower(title), t["usable"], t["wild"], t["pattern"], t["literal"])

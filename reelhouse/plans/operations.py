@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import timing
-from reelhouse.functions.text import norm_name, title_matches
+from reelhouse.functions.text import matches_prepared, norm_name, prepared_term, title_matches
 from reelhouse.operators.current import current_rentals
 from reelhouse.operators.sizing import broadcast_if_small
 from reelhouse.operators.writes import assign_keys, update_by_key
@@ -249,22 +249,25 @@ def search_films(film: DataFrame, term: str | Column | None) -> DataFrame:
 def search_calls_results(src: Sources, max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Every logged title search paired with every film its term matches.
 
-    Distinct terms are matched against the lower-cased titles once and the
-    matches joined back to the calls by term. The match is a pattern test, so
-    one side is broadcast: the film list, a reference table whose size is
-    checked here, or else the distinct terms when they are the smaller side.
+    Distinct terms are prepared once (pattern, wildcard flag, plain text) and
+    matched against the lower-cased titles; the matches are joined back to the
+    calls by term. The match is a pattern test, so one side is broadcast: the
+    film list, a reference table whose size is checked here, or else the
+    distinct terms when they are the smaller side.
     """
-    calls = calls_of(src.routine_calls, "search_movie").select("call_id", "search_term").where(
-        F.col("search_term").isNotNull())
-    terms = calls.select("search_term").distinct()
+    calls = src.routine_calls.where(F.col("routine") == F.lit("search_movie")).select(
+        "call_id", "search_term").where(F.col("search_term").isNotNull()).distinct()
+    parts = prepared_term(F.col("search_term"))
+    terms = calls.select("search_term").distinct().select(
+        "search_term", *[c.alias(f"_{name}") for name, c in parts.items()])
     films = src.film.select("film_id", F.lower("title").alias("_title"))
-    film_rows = films.count()
-    if film_rows <= max_broadcast_rows:
+    if films.count() <= max_broadcast_rows:
         films = F.broadcast(films)
     else:
         terms = broadcast_if_small(terms, max_broadcast_rows, strict=True)
-    matches = terms.join(films, title_matches(F.col("_title"), F.col("search_term")))
-    return calls.join(matches.select("search_term", "film_id"), "search_term").select("call_id", "film_id")
+    hit = matches_prepared(F.col("_title"), F.col("_usable"), F.col("_wild"), F.col("_pattern"), F.col("_literal"))
+    matches = terms.join(films, hit).select("search_term", "film_id")
+    return calls.join(matches, "search_term").select("call_id", "film_id")
 
 
 def find_customers(patron: DataFrame, first_name: str | None) -> DataFrame:
