@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same
 from reelhouse import jobs
-from reelhouse.plans import access, analytics, approx, graphs, operations, quality, reports
+from reelhouse.plans import access, analytics, approx, graphs, operations, quality, refresh, reports
 from reelhouse.plans import warehouse as W
 from reelhouse.streaming import calls as stream_calls
 
@@ -22,6 +22,10 @@ CASES = {
     "actor_bridge": (jobs.actor_bridge, W.ACTOR_BRIDGE_SQL),
     "snowflake_fact": (jobs.snowflake_fact, W.SNOWFLAKE_FACT_SQL),
     "star_fact": (jobs.star_fact, W.STAR_FACT_SQL),
+    "warehouse_missing_values": (jobs.warehouse_missing_values, refresh.WAREHOUSE_MISSING_VALUES_SQL),
+    "warehouse_limit_violations": (jobs.warehouse_limit_violations, refresh.WAREHOUSE_LIMIT_VIOLATIONS_SQL),
+    "snowflake_refresh": (jobs.snowflake_refresh, refresh.SNOWFLAKE_REFRESH_SQL),
+    "star_refresh": (jobs.star_refresh, refresh.STAR_REFRESH_SQL),
     "late_fees": (jobs.late_fees, operations.LATE_FEES_SQL),
     "register_returns": (jobs.register_returns, operations.REGISTER_RETURNS_SQL),
     "late_fee_payments": (jobs.late_fee_payments, operations.LATE_FEE_PAYMENTS_SQL),
