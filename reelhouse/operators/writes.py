@@ -97,10 +97,3 @@ def assign_keys(rows: DataFrame, id_col: str, order_by: Sequence[str], start: in
         .drop("_slice", "_pos", "_offset")
     )
 
-
-def next_id(existing: DataFrame | None, id_col: str) -> Column:
-    """max(id_col) + 1 over a stored table as a scalar column, 1 when empty or absent."""
-    if existing is None:
-        return F.lit(1).cast("bigint")
-    top = existing.agg(F.max(id_col).alias("_m")).first()["_m"]
-    return F.lit((top or 0) + 1).cast("bigint")

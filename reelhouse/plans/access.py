@@ -95,7 +95,7 @@ def execute_rights(grants: DataFrame) -> DataFrame:
 
 def audit_calls(calls: DataFrame, grants: DataFrame) -> DataFrame:
     """Every logged call flagged by whether its user held EXECUTE on the routine."""
-    c = calls.dropDuplicates(["call_id"]).select(
+    c = calls.select("call_id", "db_user", "routine", "called_at").distinct().select(
         "call_id", norm_name(F.col("db_user")).alias("db_user"), norm_name(F.col("routine")).alias("routine"),
         "called_at")
     allowed = execute_rights(grants).select(F.col("principal").alias("db_user"), "routine").distinct().withColumn(

@@ -170,8 +170,8 @@ def normalized_contacts(src: Sources) -> DataFrame:
 
 def city_name_mismatches(src: Sources) -> DataFrame:
     """Sign-up calls whose city would be created anew though it matches a known one up to case and padding."""
-    calls = src.routine_calls.where(F.col("routine") == "insert_customer").dropDuplicates(["call_id"]).select(
-        "call_id", "city_name").where(F.col("city_name").isNotNull())
+    calls = src.routine_calls.where((F.col("routine") == "insert_customer") & F.col("city_name").isNotNull()).select(
+        "call_id", "city_name").distinct()
     known = src.address.select("city", "city_id")
     exact = known.select(F.col("city").alias("city_name")).distinct()
     folded = known.groupBy(F.lower(F.trim("city")).alias("_fold")).agg(F.min("city_id").alias("matched_city_id"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import timing
 from reelhouse.operators.current import current_rentals, distinct_payments
+from reelhouse.session import checkpoint_root
 from reelhouse.sources.tables import Sources
 
 SNAPSHOT_AT = dt.datetime(2025, 1, 1)
@@ -77,7 +78,9 @@ def late_return_model(src: Sources, test_from: dt.datetime = TEST_FROM) -> DataF
     Returns (rental_id, rental_date, late, probability_late, predicted_late,
     test_auc) for every held-out rental; test_auc is the held-out ROC AUC.
     """
-    data = late_return_features(src)
+    # Fitting scans the features several times; checkpoint them once to the shared folder.
+    checkpoint_root(src.spark)
+    data = late_return_features(src).checkpoint()
     cut = _ts(test_from)
     train = data.where(F.col("rental_date") < cut)
     test = data.where(F.col("rental_date") >= cut)
@@ -112,7 +115,8 @@ def film_recommendations(src: Sources, k: int = 10, rank: int = 16, heavy_after:
     """
     rented = current_rentals(src.rental).where(F.col("customer_id").isNotNull()).join(
         src.inventory.select("inventory_id", "film_id"), "inventory_id")
-    counts = rented.groupBy("customer_id", "film_id").agg(F.count(F.lit(1)).cast("float").alias("n"))
+    checkpoint_root(src.spark)
+    counts = rented.groupBy("customer_id", "film_id").agg(F.count(F.lit(1)).cast("float").alias("n")).checkpoint()
     als = ALS(userCol="customer_id", itemCol="film_id", ratingCol="n", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop")
     model = als.fit(counts)
@@ -155,6 +159,8 @@ def customer_segments(src: Sources, k: int = 4, as_of: dt.datetime = SNAPSHOT_AT
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
     ])
+    checkpoint_root(src.spark)
+    feats = feats.checkpoint()
     scored = pipeline.fit(feats).transform(feats)
     return scored.select("customer_id", "recency_days", "frequency", "monetary", F.col("segment").cast("int"))
 

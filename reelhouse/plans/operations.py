@@ -29,9 +29,13 @@ REJECTED = "rejected"
 FEE_TYPE = "decimal(10,2)"
 
 
-def calls_of(calls: DataFrame, routine: str) -> DataFrame:
-    """Logged calls of one routine (named exactly), one row per call_id."""
-    return calls.where(F.col("routine") == F.lit(routine)).dropDuplicates(["call_id"])
+def calls_of(calls: DataFrame, routine: str, *columns: str) -> DataFrame:
+    """Logged calls of one routine (named exactly), one row per call_id, with the given columns.
+
+    Repeated log rows are exact copies, so projecting first and then dropping
+    equal rows keeps one row per call and aggregates only the columns needed.
+    """
+    return calls.where(F.col("routine") == F.lit(routine)).select("call_id", *columns).distinct()
 
 
 def _copy_rates(src: Sources) -> DataFrame:
@@ -41,7 +45,7 @@ def _copy_rates(src: Sources) -> DataFrame:
 
 
 def _return_calls_with_rentals(src: Sources, grace_days: int) -> DataFrame:
-    returns = calls_of(src.routine_calls, "register_return").select("call_id", "rental_id", "called_at")
+    returns = calls_of(src.routine_calls, "register_return", "rental_id", "called_at")
     rentals = current_rentals(src.rental).select(
         "rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id",
         F.lit(True).alias("_found"))
@@ -124,7 +128,7 @@ def late_fee_payments(src: Sources, outcomes: DataFrame) -> DataFrame:
     due = outcomes.where((F.col("status") == OK) & (F.col("fee") > 0))
     logins = src.staff.select(norm_name(F.col("username")).alias("_login"), F.col("staff_id").alias("_desk"))
     logins = logins.groupBy("_login").agg(F.min("_desk").alias("_desk"))
-    callers = calls_of(src.routine_calls, "register_return").select(
+    callers = calls_of(src.routine_calls, "register_return", "db_user").select(
         "call_id", norm_name(F.col("db_user")).alias("_login"))
     top = src.payment.agg(F.max("payment_id")).first()[0] or 0
     rows = (
@@ -143,8 +147,8 @@ def register_rentals(src: Sources) -> DataFrame:
 
     A copy already on loan, or requested twice in the batch, is still rented.
     """
-    calls = calls_of(src.routine_calls, "register_rental").select(
-        "call_id", "called_at", "rental_date", "inventory_id", "customer_id", "staff_id")
+    calls = calls_of(src.routine_calls, "register_rental", "called_at", "rental_date", "inventory_id",
+                     "customer_id", "staff_id")
     copies = src.inventory.select("inventory_id", F.lit(True).alias("_copy")).dropDuplicates(["inventory_id"])
     patrons = src.patron.select("customer_id", F.lit(True).alias("_patron")).dropDuplicates(["customer_id"])
     staff = src.staff.select("staff_id", F.lit(True).alias("_staff")).dropDuplicates(["staff_id"])
@@ -185,7 +189,8 @@ def onboard_customers(src: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
     and the lowest id wins among equal names. An unknown city belongs to the
     country of the first call naming it; a known city keeps its country.
     """
-    calls = calls_of(src.routine_calls, "insert_customer")
+    calls = calls_of(src.routine_calls, "insert_customer", "called_at", "store_id", "first_name", "last_name",
+                     "email", "address", "address2", "district", "city_name", "country_name", "postal_code", "phone")
     status = F.when(F.col("city_name").isNull() | F.col("country_name").isNull(), F.lit(REJECTED)).otherwise(
         F.lit(OK))
     calls = calls.withColumn("status", status)
