@@ -29,13 +29,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; jobs that cut lineage write there."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -162,3 +162,19 @@ def test_fact_of_an_uncategorised_film_fails_the_reference_check(spark):
     found = R.refresh(spark, sources(spark, **shop), f"{root}/wh", L.SNOWFLAKE, f"{root}/v").collect()
     assert {(r["check"], r["table_name"], r["column_name"]) for r in found} >= {
         ("foreign_key", "fact_rental", "film_id"), ("foreign_key", "bridge_actor", "film_id")}
+
+
+def test_write_operators(spark):
+    from reelhouse.operators.writes import append_rows, insert_if_absent, insert_skip_conflicts, update_by_key
+
+    stored = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    batch = spark.createDataFrame([(2, "x"), (3, "y"), (3, "z"), (4, None)], "k int, v string")
+    assert sorted(tuple(r) for r in insert_if_absent(batch, stored, ["k"]).collect()) == [
+        (3, "y"), (3, "z"), (4, None)]
+    first = insert_skip_conflicts(batch, stored, ["k"], [F.col("v").asc_nulls_last()]).collect()
+    assert sorted(tuple(r) for r in first) == [(3, "y"), (4, None)]
+    both = append_rows(stored, batch.where("k = 4"))
+    assert both.schema["k"].dataType.simpleString() == "bigint" and both.count() == 3
+    changes = spark.createDataFrame([(1, None), (9, "q")], "k long, v string")
+    updated = sorted(tuple(r) for r in update_by_key(stored, changes, "k", ["v"]).collect())
+    assert updated == [(1, None), (2, "b")]  # a matched change may set NULL; unmatched keys do nothing
