@@ -240,6 +240,7 @@ store_monthly_revenue = _analytics(A.store_monthly_revenue)
 revenue_rollup_geo = _analytics(A.revenue_rollup_geo)
 category_monthly_revenue = _analytics(A.category_monthly_revenue)
 actor_revenue = _analytics(A.actor_revenue)
+payment_rental_mismatches = _analytics(A.payment_rental_mismatches)
 
 
 # Source quality ----------------------------------------------------------------------------

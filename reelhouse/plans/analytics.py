@@ -268,6 +268,21 @@ def cash_receipts_by_month(src: Sources) -> DataFrame:
                       F.col("refunds").cast(MONEY_SUM), (F.col("gross") + F.col("refunds")).cast(MONEY_SUM).alias("net"))
 
 
+def payment_rental_mismatches(src: Sources) -> DataFrame:
+    """Payments booked to a different customer than the one holding the rental they pay for.
+
+    One row per distinct payment whose rental is known and whose customer_id
+    differs from the current rental's non-NULL customer_id; a reconciliation
+    list for the desk (house-account payments show up here too).
+    """
+    pay = distinct_payments(src.payment).where(F.col("rental_id").isNotNull()).select(
+        "payment_id", "rental_id", F.col("customer_id").alias("paid_by"), "amount", "payment_date")
+    held = current_rentals(src.rental).where(F.col("customer_id").isNotNull()).select(
+        "rental_id", F.col("customer_id").alias("rented_by"))
+    return pay.join(held, "rental_id").where(F.col("paid_by") != F.col("rented_by")).select(
+        "payment_id", "rental_id", "paid_by", "rented_by", "amount", "payment_date")
+
+
 # Co-rental ---------------------------------------------------------------------------------
 
 def _customer_films(src: Sources) -> DataFrame:
@@ -574,3 +589,10 @@ fa AS (SELECT DISTINCT actor_id, film_id FROM film_actor)
 SELECT actor_id, count(DISTINCT fa.film_id) AS n_films, CAST(sum(amount) AS DECIMAL(15,2)) AS revenue
 FROM sale JOIN fa ON sale.film_id = fa.film_id GROUP BY 1
 """
+
+PAYMENT_RENTAL_MISMATCHES_SQL = f"""
+WITH {_CURRENT}
+SELECT p.payment_id, p.rental_id, p.customer_id AS paid_by, r.customer_id AS rented_by, p.amount, p.payment_date
+FROM (SELECT DISTINCT * FROM payment) p JOIN current_rental r ON p.rental_id = r.rental_id
+WHERE r.customer_id IS NOT NULL AND p.customer_id <> r.customer_id
+"""

@@ -68,6 +68,7 @@ CASES = {
     "revenue_rollup_geo": (jobs.revenue_rollup_geo, analytics.REVENUE_ROLLUP_GEO_SQL),
     "category_monthly_revenue": (jobs.category_monthly_revenue, analytics.CATEGORY_MONTHLY_REVENUE_SQL),
     "actor_revenue": (jobs.actor_revenue, analytics.ACTOR_REVENUE_SQL),
+    "payment_rental_mismatches": (jobs.payment_rental_mismatches, analytics.PAYMENT_RENTAL_MISMATCHES_SQL),
     "source_ingest": (jobs.source_ingest, quality.SOURCE_INGEST_SQL),
     "source_key_violations": (jobs.source_key_violations, quality.SOURCE_KEY_VIOLATIONS_SQL),
     "source_orphan_references": (jobs.source_orphan_references, quality.SOURCE_ORPHAN_REFERENCES_SQL),

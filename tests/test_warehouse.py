@@ -178,3 +178,16 @@ def test_write_operators(spark):
     changes = spark.createDataFrame([(1, None), (9, "q")], "k long, v string")
     updated = sorted(tuple(r) for r in update_by_key(stored, changes, "k", ["v"]).collect())
     assert updated == [(1, None), (2, "b")]  # a matched change may set NULL; unmatched keys do nothing
+
+
+def test_payment_rental_mismatches(spark):
+    from reelhouse.plans import analytics
+
+    shop = _shop_with_sales()
+    shop["payment"].append({"payment_id": 9, "customer_id": 7, "staff_id": 1, "rental_id": 3,
+                            "amount": money("1.99"), "payment_date": T0})
+    shop["payment"].append({"payment_id": 10, "customer_id": 7, "staff_id": 1, "rental_id": 404,
+                            "amount": money("1.99"), "payment_date": T0})
+    got = [(r["payment_id"], r["paid_by"], r["rented_by"])
+           for r in analytics.payment_rental_mismatches(sources(spark, **shop)).collect()]
+    assert got == [(9, 7, 1)]
