@@ -8,26 +8,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelhouse.operators.current import rental_state
 from reelhouse.sources.schemas import SOURCE_SCHEMAS
 from reelhouse.sources.tables import Sources
-from reelhouse.streaming.landing import file_stream, land, latest_updates, read_landed
+from reelhouse.streaming.landing import file_stream, latest_updates
+
+
+_RENTAL_COLUMNS = ("rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id",
+                   "last_update")
+_STATE_TABLE_SCHEMA = ("rental_id long, rental_date timestamp_ntz, inventory_id long, customer_id long, "
+                       "return_date timestamp_ntz, staff_id long, last_update timestamp_ntz, versions int, "
+                       "batch_id long")
 
 
 def start_rental_changes(spark: SparkSession, rental_path: str, work_dir: str, available_now: bool = True,
                          files_per_trigger: int | None = None) -> StreamingQuery:
-    """Land the rental change extract (every captured version) exactly once under work_dir."""
+    """Upsert the rental change stream into a current-state table keyed by rental_id.
+
+    A stateful aggregation per rental keeps the version with the greatest
+    last_update and the set of distinct last_update values seen, so an older
+    version arriving late never wins and exact repeats change nothing. Each
+    micro-batch appends the changed rentals' current rows tagged with its batch
+    id; the checkpoint makes a restart resume where it stopped, and a replayed
+    batch only rewrites identical rows.
+    """
     stream = file_stream(spark, rental_path, SOURCE_SCHEMAS["rental"], files_per_trigger)
-    return land(stream, f"{work_dir}/rental_versions", f"{work_dir}/_checkpoints/rental", available_now)
+    current = stream.groupBy("rental_id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in _RENTAL_COLUMNS if c != "rental_id"]), "last_update").alias("row"),
+        F.collect_set("last_update").alias("seen"))
+    log = f"{work_dir}/rental_state_updates"
+
+    def append_state(batch: DataFrame, batch_id: int) -> None:
+        batch.select("rental_id", *[F.col("row")[c].alias(c) for c in _RENTAL_COLUMNS if c != "rental_id"],
+                     F.size("seen").cast("int").alias("versions"),
+                     F.lit(batch_id).cast("long").alias("batch_id")).write.mode("append").parquet(log)
+
+    writer = current.writeStream.outputMode("update").foreachBatch(append_state).option(
+        "checkpointLocation", f"{work_dir}/_checkpoints/rental")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def current_rental_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The current-state table, merged on read: per rental the version with the greatest last_update.
-
-    Versions arriving late or repeated change nothing: ordering is by
-    last_update, never by arrival, and equal versions collapse.
-    """
-    return rental_state(read_landed(spark, f"{work_dir}/rental_versions", SOURCE_SCHEMAS["rental"]))
+    """The current-state table: per rental the newest upserted row."""
+    updates = spark.read.schema(_STATE_TABLE_SCHEMA).parquet(f"{work_dir}/rental_state_updates")
+    return latest_updates(updates, ["rental_id"]).select(*_RENTAL_COLUMNS, "versions")
 
 
 def rental_changes_stream(spark: SparkSession, rental_path: str, work_dir: str,
