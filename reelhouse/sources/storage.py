@@ -11,6 +11,7 @@ touching the partial one. Nothing is ever updated in place.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,15 +48,20 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
     return sorted({r[0] for r in spark.read.schema(_COMMIT_SCHEMA).parquet(path).select("batch_id").collect()})
 
 
+_BATCH_DIR = re.compile(r"/batch_id=(\d+)/")
+
+
 def _all_batches(spark: SparkSession, root: str, specs: tuple[TableSpec, ...]) -> list[int]:
-    """Batch numbers present on disk in any table, committed or not."""
+    """Batch numbers present on disk in any table, committed or not.
+
+    Taken from the file listing (partition folder names), so no table is scanned.
+    """
     seen: set[int] = set(committed_batches(spark, root))
     for s in specs:
         path = _table_dir(root, s.name)
         if _exists(spark, path):
-            schema = s.schema.add("batch_id", T.LongType())
-            seen |= {r[0] for r in spark.read.schema(schema).parquet(path).select("batch_id").distinct().collect()
-                     if r[0] is not None}
+            files = spark.read.schema(s.schema.add("batch_id", T.LongType())).parquet(path).inputFiles()
+            seen |= {int(m.group(1)) for f in files for m in [_BATCH_DIR.search(f)] if m}
     return sorted(seen)
 
 
@@ -89,8 +95,15 @@ def read_warehouse(spark: SparkSession, root: str, layout: str) -> dict[str, Dat
 
 
 def next_batch_id(spark: SparkSession, root: str, layout: str) -> int:
-    """A batch number never used before in this warehouse, committed or not."""
-    return max(_all_batches(spark, root, TABLES[layout]), default=0) + 1
+    """A batch number never used before in this warehouse, committed or not.
+
+    Folders left empty by a stopped run hold no files to list, so the chosen
+    number is also probed directly and skipped while any table has its folder.
+    """
+    n = max(_all_batches(spark, root, TABLES[layout]), default=0) + 1
+    while any(_exists(spark, f"{_table_dir(root, s.name)}/batch_id={n}") for s in TABLES[layout]):
+        n += 1
+    return n
 
 
 def stage_batch(spark: SparkSession, root: str, layout: str, rows: dict[str, DataFrame],

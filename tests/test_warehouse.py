@@ -191,3 +191,16 @@ def test_payment_rental_mismatches(spark):
     got = [(r["payment_id"], r["paid_by"], r["rented_by"])
            for r in analytics.payment_rental_mismatches(sources(spark, **shop)).collect()]
     assert got == [(9, 7, 1)]
+
+
+def test_a_stopped_refresh_leaves_nothing_partial(spark):
+    root = tempfile.mkdtemp(prefix="wh-stop-")
+    src = sources(spark, **_clean_shop())
+    # A run that staged its batch and stopped before committing it.
+    new = W.build_layout(src, L.STAR, storage.read_warehouse(spark, f"{root}/wh", L.STAR))
+    storage.stage_batch(spark, f"{root}/wh", L.STAR, new, storage.next_batch_id(spark, f"{root}/wh", L.STAR))
+    assert all(df.count() == 0 for df in storage.read_warehouse(spark, f"{root}/wh", L.STAR).values())
+    assert R.refresh(spark, src, f"{root}/wh", L.STAR, f"{root}/v").count() == 0
+    loaded = storage.read_warehouse(spark, f"{root}/wh", L.STAR)
+    assert loaded["fact_rental"].count() == 1
+    assert loaded["dim_time"].count() == loaded["dim_time"].select("time_id").distinct().count() == 2
