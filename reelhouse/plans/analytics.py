@@ -130,10 +130,12 @@ def inventory_utilization(src: Sources, start: dt.datetime = PERIOD_START, end:
     r = current_rentals(src.rental)
     lo = F.greatest(F.col("rental_date"), s)
     hi = F.least(F.coalesce(F.col("return_date"), e), e)
-    hours = F.when(hi > lo, timing.hours_between(lo, hi)).otherwise(F.lit(0.0))
-    per_copy = r.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("n_rentals"), F.sum(hours).alias("loan_hours"))
+    # Exact microseconds are summed and turned into hours once, so the result
+    # does not depend on the order in which partial sums meet.
+    micros = F.when(hi > lo, F.timestamp_diff("MICROSECOND", lo, hi)).otherwise(F.lit(0))
+    per_copy = r.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("n_rentals"), F.sum(micros).alias("_us"))
     out = src.inventory.select("inventory_id", "film_id", "store_id").join(per_copy, "inventory_id", "left")
-    loan = F.coalesce(F.col("loan_hours"), F.lit(0.0))
+    loan = F.coalesce(F.col("_us"), F.lit(0)) / F.lit(timing.MICROS_PER_HOUR)
     return out.select("inventory_id", "film_id", "store_id", F.coalesce("n_rentals", F.lit(0)).alias("n_rentals"),
                       loan.alias("loan_hours"), (loan / F.lit(period_hours)).alias("utilization"))
 
@@ -430,7 +432,7 @@ part AS (SELECT inventory_id,
                 least(coalesce(return_date, TIMESTAMP '2025-01-01'), TIMESTAMP '2025-01-01') AS hi
          FROM current_rental),
 per_copy AS (SELECT inventory_id, count(*) AS n,
-                    sum(CASE WHEN hi > lo THEN (epoch_us(hi) - epoch_us(lo)) / {_HOUR_US} ELSE 0 END) AS h
+                    sum(CASE WHEN hi > lo THEN epoch_us(hi) - epoch_us(lo) ELSE 0 END) / {_HOUR_US} AS h
              FROM part GROUP BY 1)
 SELECT i.inventory_id, i.film_id, i.store_id, coalesce(n, 0) AS n_rentals, coalesce(h, 0.0) AS loan_hours,
        coalesce(h, 0.0) / 35064 AS utilization
