@@ -97,3 +97,24 @@ def assign_keys(rows: DataFrame, id_col: str, order_by: Sequence[str], start: in
         .drop("_slice", "_pos", "_offset")
     )
 
+
+def get_or_create(requests: DataFrame, known: DataFrame, name_col: str, id_col: str,
+                  order_col: str) -> tuple[DataFrame, DataFrame]:
+    """Look names up in a dimension and create the missing ones (SELECT ... INTO, else INSERT ... RETURNING).
+
+    requests holds name_col and order_col (the order requests are applied in);
+    known holds (name_col, id_col) pairs, names possibly repeated. Each request
+    gets the lowest known id of its name; a name not known gets a new id after
+    the largest known id, numbered in order of the first request naming it.
+    Returns (requests with id_col, new entries with name_col, id_col and the
+    first request's order value as ``first_<order_col>``).
+    """
+    lookup = known.groupBy(name_col).agg(F.min(id_col).alias(id_col))
+    resolved = requests.join(lookup, name_col, "left")
+    top = known.agg(F.max(id_col)).first()[0] or 0
+    first_col = f"first_{order_col}"
+    missing = resolved.where(F.col(id_col).isNull()).groupBy(name_col).agg(F.min(order_col).alias(first_col))
+    created = assign_keys(missing, id_col, [first_col], start=top + 1)
+    filled = resolved.join(created.select(name_col, F.col(id_col).alias("_created_id")), name_col, "left")
+    filled = filled.withColumn(id_col, F.coalesce(F.col(id_col), F.col("_created_id"))).drop("_created_id")
+    return filled, created

@@ -16,7 +16,7 @@ from reelhouse.functions import timing
 from reelhouse.functions.text import matches_prepared, norm_name, prepared_term, title_matches
 from reelhouse.operators.current import current_rentals
 from reelhouse.operators.sizing import broadcast_if_small
-from reelhouse.operators.writes import assign_keys, update_by_key
+from reelhouse.operators.writes import assign_keys, get_or_create, update_by_key
 from reelhouse.sources.tables import Sources
 
 OK = "ok"
@@ -176,18 +176,13 @@ def new_rental_rows(registered: DataFrame) -> DataFrame:
         F.col("called_at").alias("last_update"))
 
 
-def _first_use_ids(names: DataFrame, name_col: str, id_col: str, start: int) -> DataFrame:
-    """New ids for unknown names, in order of the first call naming each."""
-    first = names.groupBy(name_col).agg(F.min("call_id").alias("_first_call"))
-    return assign_keys(first, id_col, ["_first_call"], start=start)
-
-
 def onboard_customers(src: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply sign-up calls: get or create country and city, add an address and an active customer.
 
     Returns (outcomes, new address rows, new patron rows). Names match exactly
-    and the lowest id wins among equal names. An unknown city belongs to the
-    country of the first call naming it; a known city keeps its country.
+    and the lowest id wins among equal names. The country is resolved before
+    the city, so an unknown city belongs to the (possibly new) country of the
+    first call naming it; a known city keeps its country.
     """
     calls = calls_of(src.routine_calls, "insert_customer", "called_at", "store_id", "first_name", "last_name",
                      "email", "address", "address2", "district", "city_name", "country_name", "postal_code", "phone")
@@ -196,37 +191,25 @@ def onboard_customers(src: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
     calls = calls.withColumn("status", status)
     ok = calls.where(F.col("status") == OK)
     addr = src.address
-    countries = addr.groupBy(F.col("country").alias("country_name")).agg(F.min("country_id").alias("country_id"))
-    cities = addr.groupBy(F.col("city").alias("city_name")).agg(
-        F.min_by(F.struct("city_id", "country_id", "country"), "city_id").alias("_known"))
-    cities = cities.select("city_name", F.col("_known.city_id").alias("city_id"),
-                           F.col("_known.country_id").alias("_city_country_id"),
-                           F.col("_known.country").alias("_city_country"))
-    tops = addr.agg(F.max("country_id"), F.max("city_id"), F.max("address_id")).first()
-    top_country, top_city, top_address = (v or 0 for v in tops)
+    top_address = addr.agg(F.max("address_id")).first()[0] or 0
     top_customer = src.patron.agg(F.max("customer_id")).first()[0] or 0
 
-    with_country = ok.join(countries, "country_name", "left")
-    new_countries = _first_use_ids(
-        with_country.where(F.col("country_id").isNull()).select("call_id", "country_name"),
-        "country_name", "_new_country_id", top_country + 1).select("country_name", "_new_country_id")
-    with_country = with_country.join(new_countries, "country_name", "left").withColumn(
-        "country_id", F.coalesce("country_id", "_new_country_id")).drop("_new_country_id")
-
-    with_city = with_country.join(cities, "city_name", "left")
-    unknown_city = with_city.where(F.col("city_id").isNull())
-    first_city_call = unknown_city.groupBy("city_name").agg(
-        F.min_by(F.struct("country_id", "country_name"), "call_id").alias("_home"))
-    new_cities = _first_use_ids(unknown_city.select("call_id", "city_name"), "city_name", "_new_city_id",
-                                top_city + 1).join(first_city_call, "city_name").select(
-        "city_name", "_new_city_id", F.col("_home.country_id").alias("_home_country_id"),
-        F.col("_home.country_name").alias("_home_country"))
-    resolved = with_city.join(new_cities, "city_name", "left").select(
+    with_country, _ = get_or_create(
+        ok, addr.select(F.col("country").alias("country_name"), "country_id"), "country_name", "country_id",
+        "call_id")
+    with_city, new_cities = get_or_create(
+        with_country, addr.select(F.col("city").alias("city_name"), "city_id"), "city_name", "city_id", "call_id")
+    # The country an address is filed under: a known city's own, or that of the first call naming a new city.
+    known_home = addr.groupBy(F.col("city_id")).agg(F.min(F.struct("country_id", "country")).alias("_home"))
+    new_home = new_cities.join(
+        with_country.select(F.col("call_id").alias("first_call_id"), "country_id", "country_name"),
+        "first_call_id").select("city_id", F.struct("country_id", F.col("country_name").alias("country")).alias(
+            "_new_home"))
+    resolved = with_city.join(known_home, "city_id", "left").join(new_home, "city_id", "left").select(
         "*",
-        F.coalesce("city_id", "_new_city_id").alias("_city_id"),
-        F.coalesce("_city_country_id", "_home_country_id").alias("_address_country_id"),
-        F.coalesce("_city_country", "_home_country").alias("_address_country"),
-    ).drop("city_id").withColumnRenamed("_city_id", "city_id")
+        F.coalesce(F.col("_home.country_id"), F.col("_new_home.country_id")).alias("_address_country_id"),
+        F.coalesce(F.col("_home.country"), F.col("_new_home.country")).alias("_address_country"),
+    )
 
     numbered = assign_keys(resolved, "address_id", ["call_id"], start=top_address + 1)
     numbered = numbered.withColumn("customer_id", F.col("address_id") - F.lit(top_address) + F.lit(top_customer))
