@@ -1,6 +1,7 @@
 """Warehouse storage on plain Parquet with all-or-nothing batches.
 
-A warehouse folder holds one sub-folder per table and a ``_commits`` table.
+A warehouse folder holds one sub-folder per table, an ``_attempts`` table of
+batch numbers started and a ``_commits`` table.
 Every refresh writes its new rows for each table under ``batch_id=<n>`` and,
 only after all tables are written, appends one row for batch n to
 ``_commits``. Readers see only committed batches, so a run stopped mid-write
@@ -11,14 +12,13 @@ touching the partial one. Nothing is ever updated in place.
 from __future__ import annotations
 
 import datetime as _dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.operators.writes import conform
-from reelhouse.plans.layouts import TABLES, TableSpec
+from reelhouse.plans.layouts import TABLES
 
 _COMMITS = "_commits"
 _COMMIT_SCHEMA = T.StructType([
@@ -48,23 +48,28 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
     return sorted({r[0] for r in spark.read.schema(_COMMIT_SCHEMA).parquet(path).select("batch_id").collect()})
 
 
-_BATCH_DIR = re.compile(r"/batch_id=(\d+)/")
-
+_ATTEMPTS = "_attempts"
+_ATTEMPT_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType(), False),
+    T.StructField("started_at", T.TimestampNTZType(), False),
+])
 
-def _all_batches(spark: SparkSession, root: str, specs: tuple[TableSpec, ...]) -> list[int]:
-    """Batch numbers present on disk in any table, committed or not.
 
-    Taken from the file listing (partition folder names), so no table is scanned.
-    """
+def _all_batches(spark: SparkSession, root: str) -> list[int]:
+    """Batch numbers ever started in this warehouse, committed or not (two tiny tables, no data scan)."""
     seen: set[int] = set(committed_batches(spark, root))
-    for s in specs:
-        path = _table_dir(root, s.name)
-        if _exists(spark, path):
-            files = spark.read.schema(s.schema.add("batch_id", T.LongType())).parquet(path).inputFiles()
-            seen |= {int(m.group(1)) for f in files for m in [_BATCH_DIR.search(f)] if m}
+    path = _table_dir(root, _ATTEMPTS)
+    if _exists(spark, path):
+        seen |= {r[0] for r in spark.read.schema(_ATTEMPT_SCHEMA).parquet(path).select("batch_id").collect()}
     return sorted(seen)
 
 
+def _record_attempt(spark: SparkSession, root: str, batch_id: int) -> None:
+    now = _dt.datetime.now().replace(microsecond=0)
+    spark.createDataFrame([(batch_id, now)], _ATTEMPT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        _table_dir(root, _ATTEMPTS))
+
+
 def warehouse_create(spark: SparkSession, root: str, layout: str) -> dict[str, DataFrame]:
     """Create the empty tables of a layout (batch 0) and return them."""
     specs = TABLES[layout]
@@ -97,10 +102,10 @@ def read_warehouse(spark: SparkSession, root: str, layout: str) -> dict[str, Dat
 def next_batch_id(spark: SparkSession, root: str, layout: str) -> int:
     """A batch number never used before in this warehouse, committed or not.
 
-    Folders left empty by a stopped run hold no files to list, so the chosen
+    Every staged batch is recorded before its rows are written, and the chosen
     number is also probed directly and skipped while any table has its folder.
     """
-    n = max(_all_batches(spark, root, TABLES[layout]), default=0) + 1
+    n = max(_all_batches(spark, root), default=0) + 1
     while any(_exists(spark, f"{_table_dir(root, s.name)}/batch_id={n}") for s in TABLES[layout]):
         n += 1
     return n
@@ -112,6 +117,7 @@ def stage_batch(spark: SparkSession, root: str, layout: str, rows: dict[str, Dat
 
     Readers of the warehouse do not see a staged batch until commit_batch runs.
     """
+    _record_attempt(spark, root, batch_id)
     staged: dict[str, DataFrame] = {}
     for s in TABLES[layout]:
         target = f"{_table_dir(root, s.name)}/batch_id={batch_id}"
