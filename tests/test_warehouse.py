@@ -204,3 +204,15 @@ def test_a_stopped_refresh_leaves_nothing_partial(spark):
     loaded = storage.read_warehouse(spark, f"{root}/wh", L.STAR)
     assert loaded["fact_rental"].count() == 1
     assert loaded["dim_time"].count() == loaded["dim_time"].select("time_id").distinct().count() == 2
+
+
+def test_create_and_reset_give_empty_typed_tables(spark):
+    root = tempfile.mkdtemp(prefix="wh-create-")
+    for layout in L.LAYOUTS:
+        made = storage.warehouse_create(spark, f"{root}/{layout}", layout)
+        assert set(made) == {s.name for s in L.TABLES[layout]}
+        assert all(df.count() == 0 for df in made.values())
+        assert made["fact_rental"].schema["amount"].dataType.simpleString() == "decimal(5,2)"
+        again = storage.warehouse_reset(spark, f"{root}/{layout}", layout)
+        assert all(df.count() == 0 for df in again.values())
+        assert storage.committed_batches(spark, f"{root}/{layout}") == [0]  # the old one is left as it was
