@@ -259,11 +259,15 @@ def source_orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rental_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the rental extract into a new current-state table under the checkpoint folder."""
+    """Merge the rental extract into new version and current-state tables under the checkpoint folder.
+
+    The version table (one row per rental and last_update) is what later
+    extracts are merged into; the current-state table is written from it.
+    """
     src = _src(spark, base_dir)
     out = scratch_path(spark, "rental-current-state")
     versions = storage.save_table(quality.merge_rental_versions(None, src.rental), f"{out}/versions")
-    return rental_state(versions)
+    return storage.save_table(rental_state(versions), f"{out}/current")
 
 
 # Links -------------------------------------------------------------------------------------
