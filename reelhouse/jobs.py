@@ -146,6 +146,10 @@ def onboard_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return decided
 
 
+def staff_late_fee_collection(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ops.staff_late_fee_collection(_src(spark, base_dir))
+
+
 SEARCH_TERM = "ring"
 
 

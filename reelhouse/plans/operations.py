@@ -142,6 +142,13 @@ def late_fee_payments(src: Sources, outcomes: DataFrame) -> DataFrame:
     return numbered.select("payment_id", "customer_id", "staff_id", "rental_id", "amount", "payment_date")
 
 
+def staff_late_fee_collection(src: Sources) -> DataFrame:
+    """Late fees booked per staff member and calendar month, from the late-fee payments of accepted returns."""
+    fees = late_fee_payments(src, return_outcomes(src))
+    return fees.groupBy("staff_id", F.year("payment_date").alias("year"), F.month("payment_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_fees"), F.sum("amount").cast("decimal(15,2)").alias("fees"))
+
+
 def register_rentals(src: Sources) -> DataFrame:
     """Validate every logged rental call and give accepted ones consecutive new rental ids.
 
@@ -383,3 +390,9 @@ SELECT * EXCLUDE (version_rank) FROM (
   SELECT *, row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) AS version_rank
   FROM rental WHERE rental_id = (SELECT max(rental_id) FROM rental)) WHERE version_rank = 1
 """
+
+STAFF_LATE_FEE_COLLECTION_SQL = f"""
+SELECT staff_id, CAST(year(payment_date) AS INT) AS year, CAST(month(payment_date) AS INT) AS month,
+       count(*) AS n_fees, CAST(sum(amount) AS DECIMAL(15,2)) AS fees
+FROM ({LATE_FEE_PAYMENTS_SQL}) GROUP BY 1, 2, 3
+"""

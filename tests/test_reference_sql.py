@@ -29,6 +29,7 @@ CASES = {
     "late_fees": (jobs.late_fees, operations.LATE_FEES_SQL),
     "register_returns": (jobs.register_returns, operations.REGISTER_RETURNS_SQL),
     "late_fee_payments": (jobs.late_fee_payments, operations.LATE_FEE_PAYMENTS_SQL),
+    "staff_late_fee_collection": (jobs.staff_late_fee_collection, operations.STAFF_LATE_FEE_COLLECTION_SQL),
     "register_rentals": (jobs.register_rentals, operations.REGISTER_RENTALS_SQL),
     "onboard_customers": (jobs.onboard_customers, operations.ONBOARD_CUSTOMERS_SQL),
     "search_films": (jobs.search_films, operations.SEARCH_FILMS_SQL),
