@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -104,14 +107,48 @@ def late_return_model(src: Sources, test_from: dt.datetime = TEST_FROM) -> DataF
 
 # Recommendations ---------------------------------------------------------------------------
 
-def film_recommendations(src: Sources, k: int = 10, rank: int = 16, heavy_after: int = 100,
-                         seed: int = 7) -> DataFrame:
+def _top_unrented(items: np.ndarray, factors: np.ndarray, k: int, chunk: int = 1024):
+    """Per task: score customers against every film, mask rented films, keep the k best."""
+
+    def score(batches):
+        for pdf in batches:
+            for lo in range(0, len(pdf), chunk):
+                part = pdf.iloc[lo:lo + chunk]
+                users = np.vstack(part["features"].to_numpy()).astype(np.float32)
+                scores = users @ factors.T
+                for row, rented in enumerate(part["rented"]):
+                    if rented is not None and len(rented):
+                        scores[row, np.searchsorted(items, np.asarray(rented, dtype=np.int64))] = -np.inf
+                kk = min(k, scores.shape[1])
+                top = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
+                ids = items[top]
+                by_id = np.argsort(ids, axis=1, kind="stable")
+                top = np.take_along_axis(top, by_id, axis=1)
+                vals = np.take_along_axis(scores, top, axis=1)
+                by_score = np.argsort(-vals, axis=1, kind="stable")
+                top = np.take_along_axis(top, by_score, axis=1)
+                vals = np.take_along_axis(vals, by_score, axis=1)
+                keep = np.isfinite(vals)
+                ranks = np.broadcast_to(np.arange(1, kk + 1), vals.shape)
+                customers = np.broadcast_to(part["customer_id"].to_numpy()[:, None], vals.shape)
+                yield pd.DataFrame({"customer_id": customers[keep].astype(np.int64),
+                                    "rank": ranks[keep].astype(np.int32),
+                                    "film_id": items[top][keep].astype(np.int64),
+                                    "score": vals[keep].astype(np.float64)})
+
+    return score
+
+
+def film_recommendations(src: Sources, k: int = 10, rank: int = 16, seed: int = 7,
+                         max_films: int = 2_000_000) -> DataFrame:
     """Top-k films each customer has not rented, from implicit-feedback ALS on rental counts.
 
-    Scoring asks ALS for k plus as many films as the customer could have
-    rented, so removing rented films always leaves k: customers with at most
-    heavy_after films get k + heavy_after candidates, heavier renters (such as
-    the walk-in account) k + their own maximum. No customer is cut short.
+    Every film is scored for every customer: the film factor matrix (films are
+    reference data; its size is checked against max_films) travels with the
+    task code, and each task multiplies a block of customer factors by it with
+    numpy, masks the customer's rented films and keeps the k best (ties: lower
+    film_id). Exact, with no candidate cap, and no customer's history is
+    gathered beyond its own list of rented films.
     """
     rented = current_rentals(src.rental).where(F.col("customer_id").isNotNull()).join(
         src.inventory.select("inventory_id", "film_id"), "inventory_id")
@@ -120,19 +157,16 @@ def film_recommendations(src: Sources, k: int = 10, rank: int = 16, heavy_after:
     als = ALS(userCol="customer_id", itemCol="film_id", ratingCol="n", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop")
     model = als.fit(counts)
-    per_customer = counts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_films"))
-    light = per_customer.where(F.col("n_films") <= heavy_after).select("customer_id")
-    heavy = per_customer.where(F.col("n_films") > heavy_after)
-    most = heavy.agg(F.max("n_films")).first()[0]
-    recs = model.recommendForUserSubset(light, k + heavy_after)
-    if most is not None:
-        recs = recs.unionByName(model.recommendForUserSubset(heavy.select("customer_id"), k + most))
-    flat = recs.select("customer_id", F.explode("recommendations").alias("r")).select(
-        "customer_id", F.col("r.film_id").alias("film_id"), F.col("r.rating").cast("double").alias("score"))
-    fresh = flat.join(counts.select("customer_id", "film_id"), ["customer_id", "film_id"], "left_anti")
-    order = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("film_id"))
-    return fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "customer_id", "rank", "film_id", "score")
+    n_films = model.itemFactors.count()
+    if n_films > max_films:
+        raise ValueError(f"{n_films} films exceed the scoring bound {max_films}")
+    film_rows = model.itemFactors.orderBy("id").collect()
+    items = np.array([r["id"] for r in film_rows], dtype=np.int64)
+    factors = np.array([r["features"] for r in film_rows], dtype=np.float32).reshape(len(film_rows), rank)
+    histories = counts.groupBy("customer_id").agg(F.collect_list("film_id").alias("rented"))
+    users = model.userFactors.select(F.col("id").alias("customer_id"), "features").join(histories, "customer_id")
+    return users.mapInPandas(_top_unrented(items, factors, k),
+                             "customer_id long, rank int, film_id long, score double")
 
 
 # Segments ----------------------------------------------------------------------------------
