@@ -29,6 +29,7 @@ from reelhouse.sources.tables import Sources
 
 SNAPSHOT_AT = dt.datetime(2025, 1, 1)
 TEST_FROM = dt.datetime(2024, 7, 1)
+_PRIOR_WEIGHT = 5.0
 
 
 def _ts(value: dt.datetime):
@@ -72,6 +73,9 @@ def late_return_features(src: Sources) -> DataFrame:
         F.coalesce(F.datediff(F.to_date("rental_date"), "create_date"), F.lit(0)).cast("double").alias("tenure_days"),
         F.coalesce("prior_rentals", F.lit(0.0)).alias("prior_rentals"),
         F.coalesce("prior_late", F.lit(0.0)).alias("prior_late"),
+        # The customer's own late share so far, pulled toward one third for short histories.
+        ((F.coalesce("prior_late", F.lit(0.0)) + F.lit(_PRIOR_WEIGHT / 3.0))
+         / (F.coalesce("prior_rentals", F.lit(0.0)) + F.lit(_PRIOR_WEIGHT))).alias("prior_late_rate"),
     )
 
 
@@ -88,7 +92,7 @@ def late_return_model(src: Sources, test_from: dt.datetime = TEST_FROM) -> DataF
     train = data.where(F.col("rental_date") < cut)
     test = data.where(F.col("rental_date") >= cut)
     numeric = ["hour", "weekday", "month", "rental_duration", "rental_rate", "length", "replacement_cost",
-               "tenure_days", "prior_rentals", "prior_late"]
+               "tenure_days", "prior_rentals", "prior_late", "prior_late_rate"]
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="rating", outputCol="rating_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["rating_ix"], outputCols=["rating_vec"]),

@@ -123,3 +123,25 @@ def test_ingest_rejects_a_drifted_file(spark, sf_small):
         quality.source_ingest(spark, raw, f"{work}/staged")
     assert not os.path.exists(f"{work}/staged")
     shutil.rmtree(work)
+
+
+def test_late_return_model_learns_a_real_signal(spark):
+    import datetime as dt
+
+    from builders import base_shop, sources
+
+    # Made-up history: copies of film 1 always come back a week late, film 2 the next day.
+    shop = base_shop()
+    rows = []
+    start = dt.datetime(2024, 1, 1, 10)
+    for i in range(400):
+        at = start + dt.timedelta(hours=11 * i)
+        late = i % 2 == 0
+        rows.append({"rental_id": i + 1, "rental_date": at, "inventory_id": 11 if late else 12, "customer_id": 1,
+                     "return_date": at + dt.timedelta(days=7 if late else 1), "staff_id": 1,
+                     "last_update": at + dt.timedelta(days=7)})
+    shop["rental"] = rows
+    scored = models.late_return_model(sources(spark, **shop), test_from=dt.datetime(2024, 4, 1))
+    row = scored.agg(F.first("test_auc").alias("auc"), F.count(F.lit(1)).alias("n"),
+                     F.avg((F.col("late") == F.col("predicted_late")).cast("double")).alias("acc")).first()
+    assert row["n"] > 50 and row["auc"] > 0.95 and row["acc"] > 0.95
