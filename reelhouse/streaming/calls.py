@@ -82,22 +82,43 @@ def streaming_unauthorized_calls(spark: SparkSession, calls_path: str, grants: D
     return read_landed(spark, f"{work_dir}/alerts", schema).dropDuplicates(["call_id"])
 
 
-def start_return_calls(spark: SparkSession, calls_path: str, work_dir: str,
+_OUTCOME_SCHEMA = ("call_id long, rental_id long, status string, returned_at timestamp_ntz, fee decimal(10,2), "
+                   "_inventory_id long, _customer_id long, _staff_id long, batch_id long")
+
+
+def start_return_calls(spark: SparkSession, calls_path: str, src: Sources, work_dir: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Land return calls exactly once; decisions are taken over the landed log."""
+    """Decide return calls as they stream in, re-deciding only the rentals each micro-batch touches.
+
+    Every micro-batch appends its calls to a call log, then recomputes the
+    outcomes of all logged calls on the rentals named in the batch (in call_id
+    order, so a lower call_id arriving late still takes precedence) and
+    appends them tagged with the batch id. Readers take the newest outcome per
+    call. A replayed batch appends identical rows, which collapse.
+    """
     calls = file_stream(spark, calls_path, _CALLS).where(F.col("routine") == "register_return")
-    return land(calls, f"{work_dir}/return_calls", f"{work_dir}/_checkpoints/returns", available_now)
+    log = f"{work_dir}/return_calls"
+    outcomes = f"{work_dir}/return_outcomes"
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(log)
+        touched = batch.select("rental_id").where(F.col("rental_id").isNotNull()).distinct()
+        logged = spark.read.schema(_CALLS).parquet(log)
+        relevant = logged.join(touched, "rental_id", "left_semi").unionByName(
+            batch.where(F.col("rental_id").isNull()))
+        decided = ops.return_outcomes(src.override(routine_calls=relevant))
+        decided.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(outcomes)
+
+    writer = calls.writeStream.foreachBatch(decide).option("checkpointLocation", f"{work_dir}/_checkpoints/returns")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def returns_now(spark: SparkSession, src: Sources, work_dir: str, applied_dir: str) -> DataFrame:
-    """Decide every landed return call in call_id order and write the updated tables.
-
-    Decisions are recomputed over the whole landed log, so a call with a lower
-    call_id that arrives late still takes precedence, and a call landed twice
-    is decided once. Updated rentals and inventory go to applied_dir.
-    """
-    landed = src.override(routine_calls=read_landed(spark, f"{work_dir}/return_calls", _CALLS))
-    decided = storage.save_table(ops.return_outcomes(landed), f"{applied_dir}/outcomes")
+    """Newest outcome of every return call so far; writes the updated rentals and inventory to applied_dir."""
+    updates = spark.read.schema(_OUTCOME_SCHEMA).parquet(f"{work_dir}/return_outcomes")
+    decided = storage.save_table(latest_updates(updates, ["call_id"]), f"{applied_dir}/outcomes")
     rentals, inventory = ops.apply_returns(current_rentals(src.rental), src.inventory, decided)
     storage.save_table(rentals, f"{applied_dir}/rental")
     storage.save_table(inventory, f"{applied_dir}/inventory")
@@ -106,7 +127,7 @@ def returns_now(spark: SparkSession, src: Sources, work_dir: str, applied_dir: s
 
 def streaming_register_returns(spark: SparkSession, calls_path: str, src: Sources, work_dir: str,
                                applied_dir: str) -> DataFrame:
-    start_return_calls(spark, calls_path, work_dir, True).awaitTermination()
+    start_return_calls(spark, calls_path, src, work_dir, True).awaitTermination()
     return returns_now(spark, src, work_dir, applied_dir)
 
 

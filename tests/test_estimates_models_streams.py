@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 import os
 import shutil
 import tempfile
@@ -145,3 +146,30 @@ def test_late_return_model_learns_a_real_signal(spark):
     row = scored.agg(F.first("test_auc").alias("auc"), F.count(F.lit(1)).alias("n"),
                      F.avg((F.col("late") == F.col("predicted_late")).cast("double")).alias("acc")).first()
     assert row["n"] > 50 and row["auc"] > 0.95 and row["acc"] > 0.95
+
+
+def test_streamed_returns_revise_decisions_when_an_earlier_call_arrives_late(spark):
+    import datetime as dt
+
+    from builders import T0, base_shop, frame, sources
+    from reelhouse.streaming import calls as stream_calls
+
+    # Made-up calls: call 5 arrives first and returns rental 1; call 3 for the same rental arrives later.
+    shop = base_shop()
+    shop["rental"] = [{"rental_id": 1, "rental_date": T0, "inventory_id": 11, "customer_id": 1, "staff_id": 1,
+                       "last_update": T0}]
+    src = sources(spark, **shop)
+    work = tempfile.mkdtemp(prefix="returns-stream-")
+
+    def call(cid, days):
+        return {"call_id": cid, "called_at": T0 + dt.timedelta(days=days), "db_user": "ann",
+                "routine": "register_return", "rental_id": 1}
+
+    frame(spark, "routine_calls", [call(5, 6)]).coalesce(1).write.parquet(f"{work}/in/a")
+    first = stream_calls.streaming_register_returns(spark, f"{work}/in/*", src, f"{work}/state", f"{work}/out1")
+    assert {r["call_id"]: r["status"] for r in first.collect()} == {5: "ok"}
+    frame(spark, "routine_calls", [call(3, 4), call(5, 6)]).coalesce(1).write.parquet(f"{work}/in/b")
+    second = stream_calls.streaming_register_returns(spark, f"{work}/in/*", src, f"{work}/state", f"{work}/out2")
+    got = {r["call_id"]: (r["status"], r["fee"]) for r in second.collect()}
+    assert got == {3: ("ok", Decimal("2.99")), 5: ("already_returned", None)}
+    shutil.rmtree(work)

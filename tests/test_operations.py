@@ -224,3 +224,17 @@ def test_find_customers_and_rental(spark):
     row = ops.find_rental(src.rental, 1).collect()
     assert len(row) == 1 and row[0]["return_date"] == T0 + dt.timedelta(days=1)
     assert ops.find_rental(src.rental, None).count() == 0
+
+
+def test_title_search_random_terms_against_brute_force(spark):
+    rng = random.Random(17)
+    alphabet = ["a", "B", "é", "É", " ", "%", "_", "\\", "x"]
+
+    def word(n):
+        return "".join(rng.choice(alphabet) for _ in range(rng.randint(0, n)))
+
+    pairs = [(i, word(8), word(4)) for i in range(3000)]
+    df = spark.createDataFrame(pairs, "i long, title string, term string")
+    got = {r["i"] for r in df.where(ops.title_matches(F.col("title"), F.col("term"))).collect()}
+    want = {i for i, title, term in pairs if _like_reference(title.lower(), term.lower())}
+    assert got == want
