@@ -28,6 +28,28 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return builder.getOrCreate()
 
 
+def cluster_settings(total_cores: int, shuffle_gb: float = 0.0) -> dict[str, str]:
+    """Settings for a large cluster run, to pass as ``extra`` to build_session or to spark-submit.
+
+    Shuffle partitions start at about 3 per core (or one per 200 MB of the
+    largest expected shuffle, whichever is more); adaptive execution then
+    coalesces small ones and splits skewed join partitions. Stateful streams
+    keep their state in RocksDB so per-rental state can exceed memory.
+    """
+    partitions = max(3 * total_cores, int(shuffle_gb * 1024 / 200))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; jobs that cut lineage write there."""
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
