@@ -238,3 +238,44 @@ def test_title_search_random_terms_against_brute_force(spark):
     got = {r["i"] for r in df.where(ops.title_matches(F.col("title"), F.col("term"))).collect()}
     want = {i for i, title, term in pairs if _like_reference(title.lower(), term.lower())}
     assert got == want
+
+
+def _onboard_one_by_one(addresses, calls, top_customer):
+    """Apply sign-ups sequentially (plain Python): get or create country, then city, then number."""
+    countries, cities = {}, {}
+    for a in sorted(addresses, key=lambda a: a["address_id"]):
+        countries[a["country"]] = min(countries.get(a["country"], a["country_id"]), a["country_id"])
+        cities[a["city"]] = min(cities.get(a["city"], a["city_id"]), a["city_id"])
+    next_country = max(a["country_id"] for a in addresses) + 1
+    next_city = max(a["city_id"] for a in addresses) + 1
+    next_address = max(a["address_id"] for a in addresses) + 1
+    next_customer = top_customer + 1
+    out = {}
+    for c in sorted(calls, key=lambda c: c["call_id"]):
+        if c["city_name"] is None or c["country_name"] is None:
+            out[c["call_id"]] = ("rejected", None, None, None, None)
+            continue
+        if c["country_name"] not in countries:
+            countries[c["country_name"]] = next_country
+            next_country += 1
+        if c["city_name"] not in cities:
+            cities[c["city_name"]] = next_city
+            next_city += 1
+        out[c["call_id"]] = ("ok", countries[c["country_name"]], cities[c["city_name"]], next_address, next_customer)
+        next_address += 1
+        next_customer += 1
+    return out
+
+
+def test_onboarding_batch_equals_one_by_one(spark):
+    rng = random.Random(23)
+    shop = base_shop()
+    city_pool = ["Springfield", "Shelbyville", "springfield", "Ogdenville", "North Haverbrook", None]
+    country_pool = ["Freedonia", "Atlantis", "Lemuria", "freedonia ", None]
+    shop["routine_calls"] = [
+        _signup(cid, rng.choice(city_pool), rng.choice(country_pool)) for cid in rng.sample(range(1, 500), 80)]
+    expected = _onboard_one_by_one(shop["address"], shop["routine_calls"], 1)
+    outcomes, _, _ = ops.onboard_customers(sources(spark, **shop))
+    got = {r["call_id"]: (r["status"], r["country_id"], r["city_id"], r["address_id"], r["customer_id"])
+           for r in outcomes.collect()}
+    assert got == expected
