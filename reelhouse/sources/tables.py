@@ -37,13 +37,25 @@ def verify_file_schema(spark: SparkSession, path: str, declared: T.StructType) -
         )
 
 
+# Files already checked in this process, keyed by table path and the exact set of files listed.
+_VERIFIED: set[tuple[str, int]] = set()
+
+
 def read_source(spark: SparkSession, base_dir: str, name: str, verify: bool = True) -> DataFrame:
-    """Read one raw table under its declared schema."""
+    """Read one raw table under its declared schema.
+
+    The file schema is checked once per set of files: a table whose listing
+    changes (new or rewritten part files) is checked again.
+    """
     path = table_path(base_dir, name)
     schema = SOURCE_SCHEMAS[name]
+    df = spark.read.schema(schema).parquet(path)
     if verify:
-        verify_file_schema(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
+        key = (path, hash(tuple(sorted(df.inputFiles()))))
+        if key not in _VERIFIED:
+            verify_file_schema(spark, path, schema)
+            _VERIFIED.add(key)
+    return df
 
 
 class Sources:
