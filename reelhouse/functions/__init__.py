@@ -1,0 +1 @@
+"""Column expressions: day arithmetic, fees, text normalisation and title matching."""

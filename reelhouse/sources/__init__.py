@@ -1,0 +1 @@
+"""Declared source schemas, reading with schema checks, and warehouse storage."""
