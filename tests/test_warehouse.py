@@ -216,3 +216,13 @@ def test_create_and_reset_give_empty_typed_tables(spark):
         again = storage.warehouse_reset(spark, f"{root}/{layout}", layout)
         assert all(df.count() == 0 for df in again.values())
         assert storage.committed_batches(spark, f"{root}/{layout}") == [0]  # the old one is left as it was
+
+
+def test_missing_values_are_counted_per_layout(spark):
+    shop = _clean_shop()
+    shop["address"][0]["city"] = None   # made-up gap: store 1's address has no city
+    shop["film_actor"][2]["last_name"] = None
+    got = {(r["layout"], r["table_name"], r["column_name"]): r["n_rows"]
+           for r in R.warehouse_missing_values(sources(spark, **shop)).collect()}
+    assert got == {("snowflake", "dim_store", "city"): 1, ("star", "dim_store", "city"): 1,
+                   ("snowflake", "bridge_actor", "last_name"): 1, ("star", "bridge_actor", "last_name"): 1}
