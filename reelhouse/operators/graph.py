@@ -1,7 +1,7 @@
 """Graph algorithms as iterated joins: reachability, shortest hops and connected components.
 
-Every loop runs a bounded number of join rounds (at most the graph's diameter)
-and checkpoints each round to the shared checkpoint folder, so the plan stays
+Every loop runs until a round changes nothing, after at most as many rounds as
+the graph's diameter, and checkpoints each round to the shared checkpoint folder, so the plan stays
 small and a lost executor only recomputes the last round. No vertex's edges
 are ever gathered into one task.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelhouse.session import checkpoint_root
 
 
-def reachability(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:
+def reachability(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """All (src, dst, hops) where dst is reachable from src by a path of one or more edges.
 
     hops is the fewest edges on such a path. Pairs with src == dst are cycles.
@@ -26,7 +26,7 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst", max_round
     seen = e.select("a", "b", F.lit(1).alias("hops")).checkpoint()
     frontier = seen
     hops = 1
-    while hops < max_rounds:
+    while True:
         hops += 1
         step = (
             frontier.select("a", F.col("b").alias("m"))
@@ -43,8 +43,7 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst", max_round
     return seen.select(F.col("a").alias(src), F.col("b").alias(dst), "hops")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, vid: str = "id",
-                         max_rounds: int = 10_000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, vid: str = "id") -> DataFrame:
     """Label every vertex with the smallest vertex id of its connected component.
 
     Min-label propagation over undirected edges with pointer jumping: each round
@@ -57,7 +56,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vid: str = "id",
     und = edges.select(F.col("a"), F.col("b")).where(F.col("a") != F.col("b"))
     und = und.unionByName(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = vertices.select(F.col(vid).alias("v")).distinct().select("v", F.col("v").alias("c")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         via_edges = und.join(labels.select(F.col("v").alias("b"), F.col("c").alias("nc")), "b").groupBy(
             F.col("a").alias("v")).agg(F.min("nc").alias("nc"))
         stepped = labels.join(via_edges, "v", "left").select(

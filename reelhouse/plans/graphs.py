@@ -8,6 +8,8 @@ Components and distances are computed by iterated joins (reelhouse.operators.gra
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def actor_collaboration_components(film_actor: DataFrame) -> DataFrame:
         F.col("id").alias("actor_id"), F.col("component").alias("component_id"), "component_size")
 
 
-def actor_separation_degrees(film_actor: DataFrame, source_actor: int, max_rounds: int = 10_000) -> DataFrame:
+def actor_separation_degrees(film_actor: DataFrame, source_actor: int) -> DataFrame:
     """Fewest shared-film steps from one actor to every reachable actor (the source at 0).
 
     Breadth-first over the bipartite credit graph: each round moves from the
@@ -55,7 +57,7 @@ def actor_separation_degrees(film_actor: DataFrame, source_actor: int, max_round
         "actor_id", F.lit(0).alias("degree")).checkpoint()
     seen_films = credits.limit(0).select("film_id")
     frontier = seen
-    for degree in range(1, max_rounds):
+    for degree in itertools.count(1):
         films = (frontier.join(credits, "actor_id").select("film_id").distinct()
                  .join(seen_films, "film_id", "left_anti").checkpoint())
         if films.limit(1).count() == 0:
