@@ -74,6 +74,24 @@ def prepared_term(term: Column) -> dict[str, Column]:
     }
 
 
+PIECE = 3
+
+
+def term_piece(term: Column) -> Column:
+    """Up to three characters that every title matching the term must hold; empty if it has no plain text."""
+    runs = F.split(F.lower(_marked(term)), "(?<!" + _ESC + ")[%_]")
+    plain = F.transform(runs, lambda x: F.regexp_replace(x, _ESC, ""))
+    longest = F.array_max(F.transform(plain, lambda x: F.struct(F.length(x).alias("n"), x.alias("text"))))
+    return F.substring(longest["text"], 1, PIECE)
+
+
+def title_pieces(title_lower: Column) -> Column:
+    """Every distinct stretch of up to three characters of a lower-cased title, and the empty one."""
+    places = F.sequence(F.lit(1), F.greatest(F.length(title_lower), F.lit(1)))
+    stretches = [F.transform(places, lambda i, n=n: F.substr(title_lower, i, F.lit(n))) for n in range(PIECE + 1)]
+    return F.array_distinct(F.concat(*stretches))
+
+
 def matches_prepared(title_lower: Column, usable: Column, wild: Column, pattern: Column,
                      literal: Column) -> Column:
     """Title match from a lower-cased title and the parts of prepared_term.

@@ -16,12 +16,16 @@ MICROS_PER_HOUR = 3_600_000_000.0
 
 def whole_days(start: Column, end: Column) -> Column:
     """Whole days from start to end, truncated toward zero (negative when end < start)."""
-    return F.timestamp_diff("DAY", start, end).cast("int")
+    return F.date_part(F.lit("DAY"), end - start).cast("int")
 
 
 def hours_between(start: Column, end: Column) -> Column:
     """Exact hours from start to end as a double."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(MICROS_PER_HOUR)
+    gap = end - start  # timestamps without a zone: no clock change can shorten or stretch it
+    part = lambda unit: F.date_part(F.lit(unit), gap).cast("long")
+    seconds = (part("DAY") * 24 + part("HOUR")) * 3600 + part("MINUTE") * 60
+    micros = seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), gap) * 1_000_000).cast("long")
+    return micros / F.lit(MICROS_PER_HOUR)
 
 
 def days_late(rented_at: Column, returned_at: Column, grace_days: int = GRACE_DAYS) -> Column:

@@ -136,13 +136,14 @@ def register_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def onboard_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply every sign-up call, then append addresses and patrons; returns the outcomes."""
+    """Apply every sign-up call and write the rows it adds: addresses, patrons and countries; returns the outcomes."""
     src = _src(spark, base_dir)
     out = scratch_path(spark, "onboard-customers")
-    outcomes, addresses, patrons = ops.onboard_customers(src)
+    outcomes, addresses, patrons, countries = ops.onboard_customers(src)
     decided = storage.save_table(outcomes, f"{out}/outcomes")
-    storage.save_table(src.address.unionByName(addresses), f"{out}/address")
-    storage.save_table(src.patron.unionByName(patrons), f"{out}/patron")
+    storage.save_table(addresses, f"{out}/address")
+    storage.save_table(patrons, f"{out}/patron")
+    storage.save_table(countries, f"{out}/country")
     return decided
 
 

@@ -28,7 +28,7 @@ MONEY_SUM = "decimal(15,2)"
 
 
 def _ts(value: dt.datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _rented_copies(src: Sources) -> DataFrame:

@@ -33,7 +33,7 @@ _PRIOR_WEIGHT = 5.0
 
 
 def _ts(value: dt.datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 # Late returns ------------------------------------------------------------------------------

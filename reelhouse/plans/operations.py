@@ -13,9 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import timing
-from reelhouse.functions.text import matches_prepared, norm_name, prepared_term, title_matches
+from reelhouse.functions.text import (
+    matches_prepared,
+    norm_name,
+    prepared_term,
+    term_piece,
+    title_matches,
+    title_pieces,
+)
 from reelhouse.operators.current import current_rentals
-from reelhouse.operators.sizing import broadcast_if_small
 from reelhouse.operators.writes import assign_keys, get_or_create, update_by_key
 from reelhouse.sources.tables import Sources
 
@@ -183,10 +189,12 @@ def new_rental_rows(registered: DataFrame) -> DataFrame:
         F.col("called_at").alias("last_update"))
 
 
-def onboard_customers(src: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
+def onboard_customers(src: Sources, countries: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Apply sign-up calls: get or create country and city, add an address and an active customer.
 
-    Returns (outcomes, new address rows, new patron rows). Names match exactly
+    Returns (outcomes, new address rows, new patron rows, new countries). A new
+    country named only with a known city is in no address, so pass the countries
+    that earlier batches created as ``countries`` (country_id, country). Names match exactly
     and the lowest id wins among equal names. The country is resolved before
     the city, so an unknown city belongs to the (possibly new) country of the
     first call naming it; a known city keeps its country.
@@ -201,9 +209,11 @@ def onboard_customers(src: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
     top_address = addr.agg(F.max("address_id")).first()[0] or 0
     top_customer = src.patron.agg(F.max("customer_id")).first()[0] or 0
 
-    with_country, _ = get_or_create(
-        ok, addr.select(F.col("country").alias("country_name"), "country_id"), "country_name", "country_id",
-        "call_id")
+    known = addr.select("country_id", "country")
+    if countries is not None:
+        known = known.unionByName(countries.select("country_id", "country"))
+    with_country, new_countries = get_or_create(
+        ok, known.withColumnRenamed("country", "country_name"), "country_name", "country_id", "call_id")
     with_city, new_cities = get_or_create(
         with_country, addr.select(F.col("city").alias("city_name"), "city_id"), "city_name", "city_id", "call_id")
     # The country an address is filed under: a known city's own, or that of the first call naming a new city.
@@ -232,7 +242,7 @@ def onboard_customers(src: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
         "customer_id", "store_id", "first_name", "last_name", "email", "address_id",
         F.lit(1).alias("active"), F.to_date("called_at").alias("create_date"),
         F.col("called_at").alias("last_update"))
-    return outcomes, addresses, patrons
+    return outcomes, addresses, patrons, new_countries.select("country_id", F.col("country_name").alias("country"))
 
 
 def search_films(film: DataFrame, term: str | Column | None) -> DataFrame:
@@ -241,27 +251,24 @@ def search_films(film: DataFrame, term: str | Column | None) -> DataFrame:
     return film.where(title_matches(F.col("title"), t)).select("film_id", "title", "description", "release_year")
 
 
-def search_calls_results(src: Sources, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def search_calls_results(src: Sources) -> DataFrame:
     """Every logged title search paired with every film its term matches.
 
     Distinct terms are prepared once (pattern, wildcard flag, plain text) and
     matched against the lower-cased titles; the matches are joined back to the
-    calls by term. The match is a pattern test, so one side is broadcast: the
-    film list, a reference table whose size is checked here, or else the
-    distinct terms when they are the smaller side.
+    calls by term. A term meets only titles that share a short piece of its
+    plain text; terms without any meet every title.
     """
     calls = src.routine_calls.where(F.col("routine") == F.lit("search_movie")).select(
         "call_id", "search_term").where(F.col("search_term").isNotNull()).distinct()
     parts = prepared_term(F.col("search_term"))
     terms = calls.select("search_term").distinct().select(
         "search_term", *[c.alias(f"_{name}") for name, c in parts.items()])
-    films = src.film.select("film_id", F.lower("title").alias("_title"))
-    if films.count() <= max_broadcast_rows:
-        films = F.broadcast(films)
-    else:
-        terms = broadcast_if_small(terms, max_broadcast_rows, strict=True)
+    terms = terms.withColumn("_piece", term_piece(F.col("search_term")))
+    films = src.film.select("film_id", F.lower("title").alias("_title")).withColumn(
+        "_piece", F.explode(title_pieces(F.col("_title"))))
     hit = matches_prepared(F.col("_title"), F.col("_usable"), F.col("_wild"), F.col("_pattern"), F.col("_literal"))
-    matches = terms.join(films, hit).select("search_term", "film_id")
+    matches = terms.join(films, "_piece").where(hit).select("search_term", "film_id")
     return calls.join(matches, "search_term").select("call_id", "film_id")
 
 

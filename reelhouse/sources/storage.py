@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +22,7 @@ from reelhouse.operators.writes import conform
 from reelhouse.plans.layouts import TABLES
 
 _COMMITS = "_commits"
+_RESET = "_reset"  # in a commit record: readers ignore this batch and all before it
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType(), False),
     T.StructField("committed_at", T.TimestampNTZType(), False),
@@ -37,7 +39,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.schema(_COMMIT_SCHEMA).parquet(path).limit(0).collect()
         return True
-    except Exception:  # the folder is absent
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # only an absent folder counts as empty
+            raise
         return False
 
 
@@ -45,7 +49,9 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
     path = _table_dir(root, _COMMITS)
     if not _exists(spark, path):
         return []
-    return sorted({r[0] for r in spark.read.schema(_COMMIT_SCHEMA).parquet(path).select("batch_id").collect()})
+    commits = spark.read.schema(_COMMIT_SCHEMA).parquet(path).select("batch_id", "table_name").distinct().collect()
+    emptied = max((r[0] for r in commits if r[1] == _RESET), default=-1)
+    return sorted({r[0] for r in commits if r[0] > emptied})
 
 
 _ATTEMPTS = "_attempts"
@@ -71,18 +77,23 @@ def _record_attempt(spark: SparkSession, root: str, batch_id: int) -> None:
 
 
 def warehouse_create(spark: SparkSession, root: str, layout: str) -> dict[str, DataFrame]:
-    """Create the empty tables of a layout (batch 0) and return them."""
+    """Create the empty tables of a layout and return them."""
     specs = TABLES[layout]
     if committed_batches(spark, root):
         raise FileExistsError(f"{root} already holds a warehouse")
-    _write_batch(spark, root, layout, {s.name: spark.createDataFrame([], s.schema) for s in specs}, 0)
+    _write_batch(spark, root, layout, {s.name: spark.createDataFrame([], s.schema) for s in specs},
+                 next_batch_id(spark, root, layout))
     return read_warehouse(spark, root, layout)
 
 
 def warehouse_reset(spark: SparkSession, root: str, layout: str) -> dict[str, DataFrame]:
-    """Start over: a new empty warehouse in a new folder next to the old one, which is left untouched."""
-    stamp = _dt.datetime.now().strftime("%Y%m%d%H%M%S%f")
-    return warehouse_create(spark, f"{root.rstrip('/')}-{stamp}", layout)
+    """Empty a warehouse in place: a record hides all earlier batches from readers; no file is deleted."""
+    batch_id = next_batch_id(spark, root, layout)
+    _record_attempt(spark, root, batch_id)
+    now = _dt.datetime.now().replace(microsecond=0)
+    spark.createDataFrame([(batch_id, now, _RESET, 0)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        _table_dir(root, _COMMITS))
+    return read_warehouse(spark, root, layout)
 
 
 def read_warehouse(spark: SparkSession, root: str, layout: str) -> dict[str, DataFrame]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -44,7 +46,7 @@ _VERIFIED: set[tuple[str, int]] = set()
 def read_source(spark: SparkSession, base_dir: str, name: str, verify: bool = True) -> DataFrame:
     """Read one raw table under its declared schema.
 
-    The file schema is checked once per set of files: a table whose listing
+    The schema of every file is checked once per set of files: a table whose listing
     changes (new or rewritten part files) is checked again.
     """
     path = table_path(base_dir, name)
@@ -53,7 +55,8 @@ def read_source(spark: SparkSession, base_dir: str, name: str, verify: bool = Tr
     if verify:
         key = (path, hash(tuple(sorted(df.inputFiles()))))
         if key not in _VERIFIED:
-            verify_file_schema(spark, path, schema)
+            with ThreadPoolExecutor(16) as pool:  # each look reads one footer
+                list(pool.map(lambda file: verify_file_schema(spark, file, schema), df.inputFiles()))
             _VERIFIED.add(key)
     return df
 

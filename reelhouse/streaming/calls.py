@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +18,11 @@ from reelhouse.streaming.landing import file_stream, land, latest_updates, read_
 _CALLS = SOURCE_SCHEMAS["routine_calls"]
 
 
+def _hour(at: Column) -> Column:
+    """The hour a zoneless timestamp lies in, whatever the session's time zone."""
+    return F.concat(F.substring(at.cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+
+
 def start_calls_per_hour(spark: SparkSession, calls_path: str, work_dir: str,
                          available_now: bool = True) -> StreamingQuery:
     """Stateful hourly counts per routine, emitted in update mode as calls arrive.
@@ -27,7 +32,7 @@ def start_calls_per_hour(spark: SparkSession, calls_path: str, work_dir: str,
     hour) plus the call ids seen.
     """
     calls = file_stream(spark, calls_path, _CALLS).dropDuplicates(["call_id"])
-    hourly = calls.groupBy("routine", F.date_trunc("hour", "called_at").alias("hour")).agg(
+    hourly = calls.groupBy("routine", _hour(F.col("called_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.size(F.collect_set(norm_name(F.col("db_user")))).cast("bigint").alias("n_users"))
     log = f"{work_dir}/hourly_updates"
@@ -55,22 +60,18 @@ def streaming_calls_per_hour(spark: SparkSession, calls_path: str, work_dir: str
 
 
 def start_unauthorized_alerts(spark: SparkSession, calls_path: str, grants: DataFrame, work_dir: str,
-                              available_now: bool = True, max_rights: int = 10_000_000) -> StreamingQuery:
+                              available_now: bool = True) -> StreamingQuery:
     """Alert once per call made without execute rights.
 
-    The rights table comes from the declared grants (batch, checked in size and
-    broadcast); each streamed call is joined to it without a shuffle. Alerts go
-    to an exactly-once Parquet log, so a restart never repeats one.
+    The rights table comes from the declared grants (batch); each
+    streamed call is joined to it, however large it is. Alerts go to an exactly-once Parquet log, so a restart never repeats one.
     """
     rights = access.execute_rights(grants).select(
         F.col("principal").alias("db_user"), "routine").distinct().withColumn("_allowed", F.lit(True))
-    n = rights.count()
-    if n > max_rights:
-        raise ValueError(f"{n} execute rights exceed the broadcast bound {max_rights}")
     calls = file_stream(spark, calls_path, _CALLS).dropDuplicates(["call_id"]).select(
         "call_id", norm_name(F.col("db_user")).alias("db_user"), norm_name(F.col("routine")).alias("routine"),
         "called_at")
-    denied = calls.join(F.broadcast(rights), ["db_user", "routine"], "left").where(
+    denied = calls.join(rights, ["db_user", "routine"], "left").where(
         F.col("_allowed").isNull()).drop("_allowed")
     return land(denied, f"{work_dir}/alerts", f"{work_dir}/_checkpoints/alerts", available_now)
 

@@ -23,42 +23,38 @@ def _grants(spark, rows):
     return spark.createDataFrame(full, GRANT_SCHEMA)
 
 
-def _shop_grants(spark):
-    """Two roles and three logins, granted as the rental desk's setup script does."""
-    catalog = [("postgres", "OWNER", "function", "public", f) for f in ("register_rental", "register_return",
-                                                                       "search_movie")]
-    catalog += [("postgres", "OWNER", "procedure", "public", "insert_customer")]
-    catalog += [("postgres", "OWNER", "table", "public", t) for t in ("rental", "film")]
-    grants = [
-        ("EMP", "EXECUTE", "function", "public", "register_rental"),
-        ("emp", "EXECUTE", "function", "public", "register_return"),
-        ("emp", "EXECUTE", "function", "public", "search_movie"),
-        ("ADMIN", "MEMBER", "role", None, "emp"),
-        ("admin", "EXECUTE", "procedure", "public", "insert_customer"),
-        ("video", "ALL", "table", "public", "*"),
-        ("video", "ALL", "function", "public", "*"),
-        ("video", "EXECUTE", "procedure", "public", "insert_customer"),
-        ("empleado1", "MEMBER", "role", None, "EMP "),
-        ("administrador1", "MEMBER", "role", None, "admin"),
-        ("administrador1", "MEMBER", "role", None, "admin"),
-    ]
-    return _grants(spark, catalog + grants)
+def _depot_grants(spark):
+    """A parcel depot: three roles, one inside another, and two people."""
+    owned = [("root", "OWNER", "function", "depot", f) for f in ("count_bins", "find_bin", "move_bin")]
+    owned += [("root", "OWNER", "procedure", "depot", "close_day")]
+    owned += [("root", "OWNER", "table", "depot", t) for t in ("bins", "moves")]
+    return _grants(spark, owned + [
+        ("packer", "EXECUTE", "function", "depot", "count_bins"),
+        ("Foreman", "MEMBER", "role", None, "PACKER"),
+        ("foreman", "EXECUTE", "procedure", "depot", "close_day"),
+        ("foreman", "EXECUTE", "function", "depot", "move_bin"),
+        ("checker", "ALL", "table", "depot", "*"),
+        ("checker", "ALL", "function", "depot", "*"),
+        ("nora", "MEMBER", "role", None, " packer"),
+        ("nora", "MEMBER", "role", None, "checker"),
+        ("sam", "MEMBER", "role", None, "foreman"),
+        ("sam", "MEMBER", "role", None, "foreman"),
+        ("visitor", "EXECUTE", "function", "depot", "find_bin"),
+    ])
 
 
 def test_effective_roles_and_execute_rights(spark):
-    g = _shop_grants(spark)
+    g = _depot_grants(spark)
     roles = {(r["principal"], r["role"]) for r in access.effective_roles(g).collect()}
-    assert roles == {("admin", "emp"), ("empleado1", "emp"), ("administrador1", "admin"), ("administrador1", "emp")}
-    execute = access.effective_privileges(g).where(F.col("privilege") == "EXECUTE").collect()
+    assert roles == {("foreman", "packer"), ("nora", "packer"), ("nora", "checker"), ("sam", "foreman"), ("sam", "packer")}
     per = {}
-    for r in execute:
+    for r in access.effective_privileges(g).where(F.col("privilege") == "EXECUTE").collect():
         per.setdefault(r["principal"], set()).add(r["object_name"])
-    assert {p: len(v) for p, v in per.items()} == {"emp": 3, "admin": 4, "video": 4, "empleado1": 3,
-                                                    "administrador1": 4}
-    assert len(execute) == 18
-    table_rights = access.effective_privileges(g).where(
-        (F.col("principal") == "video") & (F.col("object_type") == "table")).count()
-    assert table_rights == 2 * 7
+    functions, foreman = {"count_bins", "find_bin", "move_bin"}, {"count_bins", "move_bin", "close_day"}
+    assert per == {"packer": {"count_bins"}, "foreman": foreman, "checker": functions, "nora": functions, "sam": foreman,
+                   "visitor": {"find_bin"}}
+    tables = access.effective_privileges(g).where((F.col("principal") == "checker") & (F.col("object_type") == "table"))
+    assert tables.count() == 2 * 7
 
 
 def test_all_functions_excludes_procedures(spark):
@@ -79,16 +75,15 @@ def test_membership_cycles_end(spark):
 
 
 def test_audit_and_stale_logins(spark):
-    g = _shop_grants(spark)
+    g = _depot_grants(spark)
     calls = spark.createDataFrame(
-        [(1, "EMPLEADO1 ", "register_rental"), (2, "empleado1", "insert_customer"), (3, "ghost", "search_movie"),
-         (3, "ghost", "search_movie")],
+        [(1, "NORA ", "count_bins"), (2, "nora", "close_day"), (3, "ghost", "find_bin"), (3, "ghost", "find_bin")],
         "call_id long, db_user string, routine string").withColumn("called_at", F.lit(None).cast("timestamp_ntz"))
     got = {r["call_id"]: r["allowed"] for r in access.audit_calls(calls, g).collect()}
     assert got == {1: True, 2: False, 3: False}
-    staff = spark.createDataFrame([("Empleado1", 1), ("administrador1", 0)], "username string, active int")
+    staff = spark.createDataFrame([("Nora", 1), ("sam", 0)], "username string, active int")
     stale = {(r["login"], r["reason"]) for r in access.stale_logins(g, staff).collect()}
-    assert stale == {("administrador1", "inactive_staff"), ("video", "no_staff")}
+    assert stale == {("sam", "inactive_staff"), ("visitor", "no_staff")}
 
 
 def _components_brute(edges, vertices):

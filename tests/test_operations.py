@@ -162,7 +162,7 @@ def test_onboarding_creates_city_and_country_once(spark):
         _signup(3, "Springfield", "Lemuria"),   # known city, new country
         _signup(4, None, "Atlantis"),
     ]
-    outcomes, addresses, patrons = ops.onboard_customers(sources(spark, **shop))
+    outcomes, addresses, patrons, _ = ops.onboard_customers(sources(spark, **shop))
     got = {r["call_id"]: (r["status"], r["country_id"], r["city_id"], r["address_id"], r["customer_id"])
            for r in outcomes.collect()}
     assert got[1] == ("ok", 101, 12, 3, 2)
@@ -174,6 +174,16 @@ def test_onboarding_creates_city_and_country_once(spark):
     assert {r["active"] for r in patrons.collect()} == {1}
 
 
+def test_countries_created_with_known_cities_keep_their_ids(spark):
+    shop = base_shop()
+    calls = [_signup(1, "Springfield", "Lemuria"), _signup(2, "Ogdenville", "Atlantis")]
+    whole = {r["call_id"]: r["country_id"] for r in ops.onboard_customers(sources(spark, **shop | {"routine_calls": calls}))[0].collect()}
+    _, _, _, countries = ops.onboard_customers(sources(spark, **shop | {"routine_calls": calls[:1]}))
+    assert [tuple(r) for r in countries.collect()] == [(whole[1], "Lemuria")]
+    later = ops.onboard_customers(sources(spark, **shop | {"routine_calls": calls[1:]}), countries)[0].first()
+    assert later["country_id"] == whole[2]
+
+
 def _like_reference(title: str, term: str | None) -> bool:
     """Brute force: translate the term to a regular expression by hand."""
     if term is None:
@@ -275,7 +285,7 @@ def test_onboarding_batch_equals_one_by_one(spark):
     shop["routine_calls"] = [
         _signup(cid, rng.choice(city_pool), rng.choice(country_pool)) for cid in rng.sample(range(1, 500), 80)]
     expected = _onboard_one_by_one(shop["address"], shop["routine_calls"], 1)
-    outcomes, _, _ = ops.onboard_customers(sources(spark, **shop))
+    outcomes, _, _, _ = ops.onboard_customers(sources(spark, **shop))
     got = {r["call_id"]: (r["status"], r["country_id"], r["city_id"], r["address_id"], r["customer_id"])
            for r in outcomes.collect()}
     assert got == expected

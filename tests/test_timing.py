@@ -31,3 +31,15 @@ def test_whole_days_and_days_late_match_python(spark, pairs):
         due = a + dt.timedelta(days=3)
         assert r["late"] == (_days(b - due) if b > due else 0)
         assert abs(r["h"] - (b - a).total_seconds() / 3600) < 1e-6
+
+
+def test_differences_ignore_the_session_time_zone(spark):
+    # New York clocks skipped the hour from 02:00 on this day.
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 1, 30), dt.datetime(2024, 3, 10, 3, 0))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert df.select(timing.hours_between(F.col("a"), F.col("b"))).first()[0] == 1.5
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

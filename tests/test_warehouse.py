@@ -7,6 +7,10 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+
+import pytest
+from reelhouse.sources.schemas import SOURCE_SCHEMAS
+from reelhouse.sources.tables import SchemaMismatch, read_source
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -215,7 +219,9 @@ def test_create_and_reset_give_empty_typed_tables(spark):
         assert made["fact_rental"].schema["amount"].dataType.simpleString() == "decimal(5,2)"
         again = storage.warehouse_reset(spark, f"{root}/{layout}", layout)
         assert all(df.count() == 0 for df in again.values())
-        assert storage.committed_batches(spark, f"{root}/{layout}") == [0]  # the old one is left as it was
+        assert storage.committed_batches(spark, f"{root}/{layout}") == []
+        storage.append_batch(spark, f"{root}/{layout}", layout, made)
+        assert len(storage.committed_batches(spark, f"{root}/{layout}")) == 1
 
 
 def test_missing_values_are_counted_per_layout(spark):
@@ -226,3 +232,16 @@ def test_missing_values_are_counted_per_layout(spark):
            for r in R.warehouse_missing_values(sources(spark, **shop)).collect()}
     assert got == {("snowflake", "dim_store", "city"): 1, ("star", "dim_store", "city"): 1,
                    ("snowflake", "bridge_actor", "last_name"): 1, ("star", "bridge_actor", "last_name"): 1}
+
+
+def test_every_part_of_a_table_is_checked(spark):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    good = spark.createDataFrame([(1, 1, 1, None)], SOURCE_SCHEMAS["store"])
+    changed = {"retyped": good.withColumn("store_id", F.col("store_id").cast("string")),
+               "extra": good.withColumn("more", F.lit(1)), "missing": good.drop("address_id")}
+    for name, second in changed.items():
+        path = f"{folder}/{name}/store.parquet"
+        good.write.parquet(path)
+        second.write.mode("append").parquet(path)
+        with pytest.raises(SchemaMismatch):
+            read_source(spark, f"{folder}/{name}", "store")
