@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 
 #: The split pattern that the rank files are made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A space after a character that isn't white space always starts a new match.
-_CUT = regex.compile(r"(?<=\S) ")
-_ODD_SPACE = regex.compile(r"\s ")
+#: White space other than single spaces and line ends between words, or a zero.
+_ODD = regex.compile(r"\s\s|[^\S \n]|^\s|\s$|\0")
+_CUT = regex.compile(r"(?<=\S)(?=\s)")
 
 _NONE = 1 << 60
 _SIDE_BY_SIDE = 32
-_CACHED = 600_000
+_CACHED = 400_000
 _TOGETHER = 4_000_000
 
 
@@ -74,37 +74,54 @@ class Encoder:
         """Look up all stretches, after merging those that are new in one go."""
         if len(self._known) > _CACHED:
             self._known.clear()
-        missing = set().union(*group).difference(self._known)
-        if missing:
-            self._learn(list(missing))
+        self._learn(set().union(*group).difference(self._known))
         return [b"".join(map(self._known.__getitem__, parts)) for parts in group]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self._tokens.__getitem__, array("I", ids)))
 
     def _stretches(self, text: str) -> list[str]:
-        """``text`` in parts that can be split by the pattern separately."""
-        if not text or not self._default:
-            return [text]
-        if _ODD_SPACE.search(text):
-            first, *rest = _CUT.split(text)
-        else:
-            first, *rest = text.split(" ")
-        return [first, *[" " + x for x in rest]]
-
-    def _learn(self, parts: list[str]) -> None:
-        pieces = [[p.encode() for p in self._find(x)] for x in parts]
-        distinct = list({p for x in pieces for p in x})
-        ids: dict[bytes, bytes] = {}
+        """Keys of parts of ``text`` that the pattern splits separately, as it never looks back.
+
+        A match always begins at white space after another character. The key of
+        a word after a space is the word; any other part has a zero before it.
+        """
+        if not self._default or _ODD.search(text):
+            return ["\0" + x for x in (_CUT.split(text) if self._default else [text])]
+        first, *lines = text.split("\n")
+        keys = first.split(" ")
+        keys[0] = "\0" + keys[0]
+        for line in lines:
+            keys.append("\0\n")
+            at = len(keys)
+            keys += line.split(" ")
+            keys[at] = "\0" + keys[at]
+        return keys
+
+    def _learn(self, keys: set[str]) -> None:
+        """Merge the pieces of new parts, those that are new themselves, and remember both."""
+        known = self._known
+        parts = {}
+        new = set()
+        for key in keys:
+            pieces = self._find(key[1:] if key[:1] == "\0" else " " + key)
+            parts[key] = pieces = ["\0" + p if p[0] != " " or p[1:2] in ("", "\0") else p[1:] for p in pieces]
+            new.update(pieces)
+        new.difference_update(known)
+        content = {k: (k[1:] if k[0] == "\0" else " " + k).encode() for k in new}
+        short = sorted((k for k in new if len(content[k]) <= _SIDE_BY_SIDE), key=lambda k: len(content[k]))
         width = 2
-        short = sorted((p for p in distinct if len(p) <= _SIDE_BY_SIDE), key=len)
         while short:
-            n = next((i for i, p in enumerate(short) if len(p) > width), len(short))
+            n = next((i for i, k in enumerate(short) if len(content[k]) > width), len(short))
             if n:
-                ids.update(zip(short[:n], self._merge_rows(short[:n], width), strict=True))
+                known.update(zip(short[:n], self._merge_rows([content[k] for k in short[:n]], width), strict=True))
             short, width = short[n:], width * 2
-        ids.update((p, self._merge_one(p)) for p in distinct if len(p) > _SIDE_BY_SIDE)
-        self._known.update((x, b"".join([ids[p] for p in ps])) for x, ps in zip(parts, pieces, strict=True))
+        for k in new:
+            if len(content[k]) > _SIDE_BY_SIDE:
+                known[k] = self._merge_one(content[k])
+        for key, pieces in parts.items():
+            if len(pieces) != 1 or pieces[0] != key:
+                known[key] = b"".join([known[p] for p in pieces])
 
     def _lookup(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, _NONE where a side is missing (-1) or the pair never merges."""
@@ -235,18 +252,31 @@ def decode(ids: Column, ranks_path: str | None = None) -> Column:
     return content(ids)
 
 
+def encode_and_decode(text: Column, ranks_path: str | None = None) -> Column:
+    """A struct of the ids of a string column and the bytes they decode to, from one pass through Python."""
+    lines = _vocabulary(ranks_path)
+
+    @F.arrow_udf("struct<ids:binary,decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(lines)
+        ids = encoder.encode_batch(x.as_py() for x in texts)
+        decoded = pa.array((encoder.decode(x) for x in ids), type=pa.binary())
+        return pa.StructArray.from_arrays([pa.array(ids, type=pa.binary()), decoded], ["ids", "decoded"])
+
+    return both(text)
+
+
 def encode_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """doc_id, n_tokens, ids, and ``exact``: whether the ids decode to the document's text."""
-    coded = docs.select("doc_id", "text", encode(F.col("text"), ranks_path).alias("ids"))
+    coded = docs.select("doc_id", "text", encode_and_decode(F.col("text"), ranks_path).alias("c"))
     return coded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-        (decode(F.col("ids"), ranks_path) == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"))
+        "doc_id", (F.octet_length("c.ids") / 4).cast("long").alias("n_tokens"), "c.ids",
+        (F.col("c.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"))
 
 
 def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Encode every document and decode the ids again: doc_id, the number of ids, and digests of both."""
-    coded = docs.select("doc_id", encode(F.col("text"), ranks_path).alias("ids"))
-    both = coded.select("doc_id", "ids", decode(F.col("ids"), ranks_path).alias("decoded"))
-    return both.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = docs.select("doc_id", encode_and_decode(F.col("text"), ranks_path).alias("c"))
+    return coded.select(
+        "doc_id", (F.octet_length("c.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("c.ids", 256).alias("ids_sha256"), F.sha2("c.decoded", 256).alias("decoded_sha256"))
