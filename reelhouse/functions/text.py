@@ -88,8 +88,11 @@ def term_piece(term: Column) -> Column:
 def title_pieces(title_lower: Column) -> Column:
     """Every distinct stretch of up to three characters of a lower-cased title, and the empty one."""
     places = F.sequence(F.lit(1), F.greatest(F.length(title_lower), F.lit(1)))
-    stretches = [F.transform(places, lambda i, n=n: F.substr(title_lower, i, F.lit(n))) for n in range(PIECE + 1)]
-    return F.array_distinct(F.concat(*stretches))
+
+    def of_length(n: int) -> Column:
+        return F.transform(places, lambda i: F.substr(title_lower, i, F.lit(n)))
+
+    return F.array_distinct(F.concat(*[of_length(n) for n in range(PIECE + 1)]))
 
 
 def matches_prepared(title_lower: Column, usable: Column, wild: Column, pattern: Column,
