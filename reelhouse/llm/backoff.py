@@ -10,7 +10,9 @@ its longest frequent ending. Where a state has no arc for the next word, its
 failure arc leads to a shorter context and costs the weight left over there.
 
 Documents are read from left to right, many side by side: each carries its
-state and adds up log-probabilities. Words without an arc anywhere are looked
+state and adds up log-probabilities. A long text is read in stretches; as a
+state depends on the last words only, each stretch takes it up from the words
+before it. Words without an arc anywhere are looked
 up in the full word counts by a join. A word that training texts lack has the
 probability that discounting left for all such words together.
 
@@ -38,6 +40,8 @@ DISCOUNT = 0.5
 #: Stands for the end of a text among the word hashes.
 END = np.int64(-1)
 _SHIFT = np.int64(1 << 31)
+#: Tokens that are read in one go, so that a long text doesn't keep a batch waiting.
+STRETCH = 256
 
 
 def held_out(doc_id: Column) -> Column:
@@ -68,6 +72,7 @@ class Automaton:
         self.fails = np.zeros(1 + len(words), dtype=np.int64)
         self.left = np.ones(1 + len(words))
         self.seen = np.concatenate(([total], counts))
+        self.reach = 0  # how many words a state depends on
 
     def word_index(self, tokens: np.ndarray) -> np.ndarray:
         return _find(self.words, tokens)
@@ -91,6 +96,7 @@ class Automaton:
         self.probability = np.concatenate((self.probability, share + self.left[state] * below))
         self.left = np.concatenate((self.left, np.ones(len(keys))))
         self.seen = np.concatenate((self.seen, counts))
+        self.reach += 1
 
     def grams(self, tokens: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
         """Keys of all n-grams of ``order`` whose first words make a state and whose last word is frequent."""
@@ -109,12 +115,17 @@ class Automaton:
 
     def score(self, word: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The log10-probability of each text, without those of words that have no arc (-1 in ``word``)."""
-        scores = np.zeros(len(sizes))
-        order = np.argsort(-sizes, kind="stable")
-        begins = (np.cumsum(sizes) - sizes)[order]
-        longest_first = sizes[order]
-        running = np.searchsorted(-longest_first, -np.arange(longest_first[0] if len(sizes) else 0), side="left")
-        state = np.zeros(len(sizes), dtype=np.int64)
+        parts = -(-sizes // STRETCH)
+        text = np.repeat(np.arange(len(sizes)), parts)
+        skipped = STRETCH * (np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts))
+        lead = np.where(skipped > 0, self.reach, 0)  # words that only set the state
+        lengths = np.minimum(STRETCH, sizes[text] - skipped) + lead
+        order = np.argsort(-lengths, kind="stable")
+        begins = ((np.cumsum(sizes) - sizes)[text] + skipped - lead)[order]
+        lead, longest_first = lead[order], lengths[order]
+        running = np.searchsorted(-longest_first, -np.arange(longest_first[0] if len(text) else 0), side="left")
+        scores = np.zeros(len(text))
+        state = np.zeros(len(text), dtype=np.int64)
         fail_cost = np.log10(np.maximum(self.left, 1e-12))
         arc_score, word_score = np.log10(self.probability), np.log10(self.word_score)
         for step, n in enumerate(running.tolist()):
@@ -134,8 +145,8 @@ class Automaton:
                 waiting = waiting[~found & ~start]
                 gained[waiting] += fail_cost[state[waiting]]
                 state[waiting] = self.fails[state[waiting]]
-            scores[order[:n]] += gained
-        return scores
+            scores[order[:n]] += np.where(lead[:n] > step, 0, gained)
+        return np.bincount(text, scores, len(sizes))
 
 
 def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
