@@ -30,6 +30,7 @@ MAGIC = b"\x1f\x8b\x08"
 SPLIT = 8 << 20
 SMALLEST_REVISIT = 100
 _PIECE = 1 << 14
+_VERSION = b"WARC/"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _ID = "urn:page:"
 RECORD = ("record_type string, record_id string, refers_to string, target_uri string, "
@@ -95,28 +96,26 @@ def _open(path: str) -> io.BufferedReader:
     return io.BufferedReader(store.open_input_file(inner), 1 << 20)
 
 
-def _content(file: io.BufferedReader, at: int, least: int | None = None) -> tuple[bytes, int] | None:
-    """What the gzip member at ``at`` holds, and where it ends; with ``least``, only its first bytes.
+def _record(file: io.BufferedReader, at: int) -> tuple[bytes, int] | None:
+    """The WARC record in the gzip member at ``at``, and where the member ends.
 
-    None if no gzip member starts there.
+    None if no gzip member starts there, or as soon as it proves to hold something else.
     """
     file.seek(at)
     unpacker = zlib.decompressobj(31)
-    parts: list[bytes] = []
-    size = 0
+    content = bytearray()
     while not unpacker.eof:
         piece = file.read(_PIECE)
         if not piece:
             return None
         at += len(piece)
         try:
-            parts.append(unpacker.decompress(piece))
+            content += unpacker.decompress(piece)
         except zlib.error:
             return None
-        size += len(parts[-1])
-        if least is not None and size >= least:
-            break
-    return b"".join(parts), at - len(unpacker.unused_data)
+        if not _VERSION.startswith(content[:len(_VERSION)]):
+            return None
+    return (bytes(content), at - len(unpacker.unused_data)) if content else None
 
 
 def read_range(path: str, start: int, end: int) -> Iterator[dict]:
@@ -133,13 +132,12 @@ def read_range(path: str, start: int, end: int) -> Iterator[dict]:
             at += found
             if at >= end:
                 return
-            head = _content(file, at, least=5)
-            whole = _content(file, at) if head and head[0].startswith(b"WARC/") else None
-            if whole is None:
+            record = _record(file, at)
+            if record is None:
                 at += 1
                 continue
-            yield _parse(whole[0])
-            at = whole[1]
+            yield _parse(record[0])
+            at = record[1]
 
 
 def _parse(content: bytes) -> dict:
