@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.current import current_rentals, rental_state
-from reelhouse.plans import access, approx, graphs, layouts, models, quality, refresh, reports
+from reelhouse.plans import access, approx, graphs, layouts, models, quality, refresh, reports, upkeep
 from reelhouse.plans import analytics as A
 from reelhouse.plans import operations as ops
 from reelhouse.plans import warehouse as W
@@ -248,6 +248,27 @@ actor_revenue = _analytics(A.actor_revenue)
 payment_rental_mismatches = _analytics(A.payment_rental_mismatches)
 
 
+# Upkeep ------------------------------------------------------------------------------------
+
+rental_settlement = _analytics(upkeep.rental_settlement)
+film_stockouts = _analytics(upkeep.film_stockouts)
+
+
+def customer_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write patron, rental and payment with repeated customers merged into one; returns who was merged."""
+    src = _src(spark, base_dir)
+    out = scratch_path(spark, "customer-merge")
+    merged = storage.save_table(upkeep.merged_customers(src.patron), f"{out}/merged")
+    storage.save_table(src.patron.join(merged, "customer_id", "left_anti"), f"{out}/patron")
+    storage.save_table(upkeep.move_to_survivors(src.rental, merged), f"{out}/rental")
+    storage.save_table(upkeep.move_to_survivors(src.payment, merged), f"{out}/payment")
+    return upkeep.merge_report(src, merged)
+
+
+def warehouse_refresh_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return upkeep.refresh_history(spark.read.parquet(table_path(base_dir, "warehouse_log")))
+
+
 # Source quality ----------------------------------------------------------------------------
 
 def source_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

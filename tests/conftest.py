@@ -56,7 +56,7 @@ def odd_dir() -> str:
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in SOURCE_SCHEMAS:
+    for name in (*SOURCE_SCHEMAS, "warehouse_log"):
         path = f"{base_dir}/{name}.parquet"
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

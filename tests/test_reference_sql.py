@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same
 from reelhouse import jobs
-from reelhouse.plans import access, analytics, approx, graphs, operations, quality, refresh, reports
+from reelhouse.plans import access, analytics, approx, graphs, operations, quality, refresh, reports, upkeep
 from reelhouse.plans import warehouse as W
 from reelhouse.streaming import calls as stream_calls
 
@@ -70,6 +70,10 @@ CASES = {
     "category_monthly_revenue": (jobs.category_monthly_revenue, analytics.CATEGORY_MONTHLY_REVENUE_SQL),
     "actor_revenue": (jobs.actor_revenue, analytics.ACTOR_REVENUE_SQL),
     "payment_rental_mismatches": (jobs.payment_rental_mismatches, analytics.PAYMENT_RENTAL_MISMATCHES_SQL),
+    "rental_settlement": (jobs.rental_settlement, upkeep.RENTAL_SETTLEMENT_SQL),
+    "film_stockouts": (jobs.film_stockouts, upkeep.FILM_STOCKOUTS_SQL),
+    "customer_merge": (jobs.customer_merge, upkeep.CUSTOMER_MERGE_SQL),
+    "warehouse_refresh_history": (jobs.warehouse_refresh_history, upkeep.WAREHOUSE_REFRESH_HISTORY_SQL),
     "source_ingest": (jobs.source_ingest, quality.SOURCE_INGEST_SQL),
     "source_key_violations": (jobs.source_key_violations, quality.SOURCE_KEY_VIOLATIONS_SQL),
     "source_orphan_references": (jobs.source_orphan_references, quality.SOURCE_ORPHAN_REFERENCES_SQL),
