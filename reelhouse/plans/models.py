@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import timing
 from reelhouse.operators.current import current_rentals, distinct_payments
+from reelhouse.operators.writes import assign_keys
 from reelhouse.session import checkpoint_root
 from reelhouse.sources.tables import Sources
 
@@ -111,66 +112,75 @@ def late_return_model(src: Sources, test_from: dt.datetime = TEST_FROM) -> DataF
 
 # Recommendations ---------------------------------------------------------------------------
 
-def _top_unrented(items: np.ndarray, factors: np.ndarray, k: int, chunk: int = 1024):
-    """Per task: score customers against every film, mask rented films, keep the k best."""
-
-    def score(batches):
-        for pdf in batches:
-            for lo in range(0, len(pdf), chunk):
-                part = pdf.iloc[lo:lo + chunk]
-                users = np.vstack(part["features"].to_numpy()).astype(np.float32)
-                scores = users @ factors.T
+def _best_of_tile(k: int, chunk: int = 256):
+    """Scores a block of customers against a tile of films, and keeps each customer's k best unrented ones."""
+
+    def score(customers: pd.DataFrame, films: pd.DataFrame) -> pd.DataFrame:
+        films = films.sort_values("item")
+        items = films["item"].to_numpy()
+        parts = [pd.DataFrame({"user": [], "item": [], "score": []})]
+        if len(films):
+            factors = np.vstack(films["features"].to_numpy()).astype(np.float32)
+            for lo in range(0, len(customers), chunk):
+                part = customers.iloc[lo:lo + chunk]
+                scores = np.vstack(part["features"].to_numpy()).astype(np.float32) @ factors.T
                 for row, rented in enumerate(part["rented"]):
-                    if rented is not None and len(rented):
-                        scores[row, np.searchsorted(items, np.asarray(rented, dtype=np.int64))] = -np.inf
-                kk = min(k, scores.shape[1])
-                top = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-                ids = items[top]
-                by_id = np.argsort(ids, axis=1, kind="stable")
-                top = np.take_along_axis(top, by_id, axis=1)
-                vals = np.take_along_axis(scores, top, axis=1)
-                by_score = np.argsort(-vals, axis=1, kind="stable")
-                top = np.take_along_axis(top, by_score, axis=1)
-                vals = np.take_along_axis(vals, by_score, axis=1)
-                keep = np.isfinite(vals)
-                ranks = np.broadcast_to(np.arange(1, kk + 1), vals.shape)
-                customers = np.broadcast_to(part["customer_id"].to_numpy()[:, None], vals.shape)
-                yield pd.DataFrame({"customer_id": customers[keep].astype(np.int64),
-                                    "rank": ranks[keep].astype(np.int32),
-                                    "film_id": items[top][keep].astype(np.int64),
-                                    "score": vals[keep].astype(np.float64)})
+                    scores[row, np.isin(items, rented)] = -np.inf
+                # Stable, so that of equal scores the lower film comes first.
+                top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                best = np.take_along_axis(scores, top, axis=1)
+                keep = np.isfinite(best)
+                users = np.broadcast_to(part["user"].to_numpy()[:, None], best.shape)
+                parts.append(pd.DataFrame({"user": users[keep], "item": items[top][keep], "score": best[keep]}))
+        return pd.concat(parts).astype({"user": "int32", "item": "int32", "score": "float64"})
 
     return score
 
 
-def film_recommendations(src: Sources, k: int = 10, rank: int = 16, seed: int = 7,
-                         max_films: int = 2_000_000) -> DataFrame:
+def best_unrented(customers: DataFrame, films: DataFrame, k: int, block: int = 16_384, tile: int = 32_768) -> DataFrame:
+    """The k films of highest score that each customer has not rented: user, item, score and rank.
+
+    ``customers`` holds user, features and rented (items), ``films`` item and
+    features; both are numbered from 0. Customers are dealt into blocks and
+    films into tiles; each pair of a block and a tile is one group, which
+    multiplies their factors and keeps the k best. The best of all tiles are
+    then ranked per customer (ties: lower item).
+    """
+    def numbers(df: DataFrame, key: str, size: int):
+        last = df.agg(F.max(key)).first()[0] or 0
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last // size).cast("long")))
+
+    dealt = customers.select("user", "features", "rented", F.floor(F.col("user") / block).alias("block"),
+                             numbers(films, "item", tile).alias("tile"))
+    tiles = films.select("item", "features", F.floor(F.col("item") / tile).alias("tile"),
+                         numbers(customers, "user", block).alias("block"))
+    scored = dealt.groupBy("block", "tile").cogroup(tiles.groupBy("block", "tile")).applyInPandas(
+        _best_of_tile(k), "user int, item int, score double")
+    place = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
+    return scored.withColumn("rank", place).where(F.col("rank") <= k)
+
+
+def film_recommendations(src: Sources, k: int = 10, rank: int = 16, seed: int = 7) -> DataFrame:
     """Top-k films each customer has not rented, from implicit-feedback ALS on rental counts.
 
-    Every film is scored for every customer: the film factor matrix (films are
-    reference data; its size is checked against max_films) travels with the
-    task code, and each task multiplies a block of customer factors by it with
-    numpy, masks the customer's rented films and keeps the k best (ties: lower
-    film_id). Exact, with no candidate cap, and no customer's history is
-    gathered beyond its own list of rented films.
+    Every film is scored for every customer. Customers and films get
+    consecutive numbers first, as ALS takes 32-bit ids only.
     """
     rented = current_rentals(src.rental).where(F.col("customer_id").isNotNull()).join(
         src.inventory.select("inventory_id", "film_id"), "inventory_id")
     checkpoint_root(src.spark)
     counts = rented.groupBy("customer_id", "film_id").agg(F.count(F.lit(1)).cast("float").alias("n")).checkpoint()
-    als = ALS(userCol="customer_id", itemCol="film_id", ratingCol="n", implicitPrefs=True, rank=rank,
+    users = assign_keys(counts.select("customer_id").distinct(), "user", ["customer_id"], start=0)
+    items = assign_keys(counts.select("film_id").distinct(), "item", ["film_id"], start=0)
+    ratings = counts.join(users, "customer_id").join(items, "film_id").select(
+        F.col("user").cast("int"), F.col("item").cast("int"), "n").checkpoint()
+    als = ALS(userCol="user", itemCol="item", ratingCol="n", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop")
-    model = als.fit(counts)
-    n_films = model.itemFactors.count()
-    if n_films > max_films:
-        raise ValueError(f"{n_films} films exceed the scoring bound {max_films}")
-    film_rows = model.itemFactors.orderBy("id").collect()
-    items = np.array([r["id"] for r in film_rows], dtype=np.int64)
-    factors = np.array([r["features"] for r in film_rows], dtype=np.float32).reshape(len(film_rows), rank)
-    histories = counts.groupBy("customer_id").agg(F.collect_list("film_id").alias("rented"))
-    users = model.userFactors.select(F.col("id").alias("customer_id"), "features").join(histories, "customer_id")
-    return users.mapInPandas(_top_unrented(items, factors, k),
-                             "customer_id long, rank int, film_id long, score double")
+    model = als.fit(ratings)
+    histories = ratings.groupBy("user").agg(F.collect_list("item").alias("rented"))
+    customers = model.userFactors.withColumnRenamed("id", "user").join(histories, "user")
+    best = best_unrented(customers, model.itemFactors.withColumnRenamed("id", "item"), k)
+    return best.join(users, "user").join(items, "item").select("customer_id", "rank", "film_id", "score")
 
 
 # Segments ----------------------------------------------------------------------------------

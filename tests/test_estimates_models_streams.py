@@ -126,6 +126,20 @@ def test_ingest_rejects_a_drifted_file(spark, sf_small):
     shutil.rmtree(work)
 
 
+@pytest.mark.parametrize("block, tile", [(3, 4), (100, 100)])
+def test_best_films_are_the_same_in_any_tiling(spark, block, tile):
+    # Made-up factors; items 2 and 3 are alike, so their scores tie.
+    films = [(i, [float(i * i % 7 if i != 3 else 4), 1.0]) for i in range(11)]
+    customers = [(u, [1.0 if u % 2 else -1.0, 0.5], [u, 10]) for u in range(8)]
+    got = models.best_unrented(spark.createDataFrame(customers, "user int, features array<float>, rented array<int>"),
+                               spark.createDataFrame(films, "item int, features array<float>"), 3, block, tile)
+    want = set()
+    for user, (a, b), rented in customers:
+        ranked = sorted((-(a * x + b * y), i) for i, (x, y) in films if i not in rented)
+        want |= {(user, i, -s, n) for n, (s, i) in enumerate(ranked[:3], 1)}
+    assert set(map(tuple, got.select("user", "item", "score", "rank").collect())) == want
+
+
 def test_late_return_model_learns_a_real_signal(spark):
     import datetime as dt
 
