@@ -99,10 +99,12 @@ def profile(text: Column) -> Column:
 
 
 def _shares(p: Column) -> dict[str, Column]:
+    """What the limits apply to. One line said twice, with its words, is no sign of junk and counts as none."""
+    once = p.n_dup_lines == 1
     return {
         "symbol_share": p.n_symbols / F.greatest(p.word_chars, F.lit(1)),
-        "dup_line_share": p.n_dup_lines / F.greatest(p.n_lines, F.lit(1)),
-        "repeat_share": p.n_repeat_words / F.greatest(p.n_words, F.lit(1)),
+        "dup_line_share": F.when(once, 0.0).otherwise(p.n_dup_lines / F.greatest(p.n_lines, F.lit(1))),
+        "repeat_share": F.when(once, 0.0).otherwise(p.n_repeat_words / F.greatest(p.n_words, F.lit(1))),
     }
 
 

@@ -76,6 +76,8 @@ def test_adaptive_limits_follow_each_source(spark):
     plain = [(i, _text(rng, 50), "en", "prose") for i in range(220)]
     marked = [(1000 + i, " ".join(w + "%" for w in _text(rng, 50).split()), "en", "tables") for i in range(220)]
     odd = [(5000, marked[0][1], "en", "prose")]
+    line = _text(rng, 6)
+    plain.append((6000, f"{line}\n{_text(rng, 100)}\n{line}", "en", "prose"))
     kept = {r.doc_id for r in quality.report(spark.createDataFrame(plain + marked + odd, "doc_id long, text string, lang string, source string")).where("kept").collect()}
     assert kept == {r[0] for r in plain + marked}
 
