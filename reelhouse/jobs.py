@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators.current import current_rentals, rental_state
+from reelhouse.operators.current import rental_state
 from reelhouse.plans import access, approx, graphs, layouts, models, quality, refresh, reports, upkeep
 from reelhouse.plans import analytics as A
 from reelhouse.plans import operations as ops
@@ -106,32 +106,30 @@ def late_fees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def register_returns(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decide every return call, then write the updated rentals and inventory; returns the outcomes."""
+    """Decide every return call, then write the rental and inventory rows it changes; returns the outcomes."""
     src = _src(spark, base_dir)
     out = scratch_path(spark, "register-returns")
     decided = storage.save_table(ops.return_outcomes(src), f"{out}/outcomes")
-    rentals, inventory = ops.apply_returns(current_rentals(src.rental), src.inventory, decided)
+    rentals, inventory = ops.apply_returns(src.rental, src.inventory, decided)
     storage.save_table(rentals, f"{out}/rental")
     storage.save_table(inventory, f"{out}/inventory")
     return decided.select(*ops.OUTCOME_COLUMNS)
 
 
 def late_fee_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Payments for the positive fees of accepted returns, appended to a copy of the payment table."""
+    """Write a payment for each positive fee of an accepted return, to be appended to the payment table."""
     src = _src(spark, base_dir)
     out = scratch_path(spark, "late-fee-payments")
     decided = storage.save_table(ops.return_outcomes(src), f"{out}/outcomes")
-    new = storage.save_table(ops.late_fee_payments(src, decided), f"{out}/new_payments")
-    storage.save_table(src.payment.unionByName(new), f"{out}/payment")
-    return new
+    return storage.save_table(ops.late_fee_payments(src, decided), f"{out}/payment")
 
 
 def register_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decide every rental call, then append the accepted rentals; returns the outcomes."""
+    """Decide every rental call, then write the accepted rentals as new rows; returns the outcomes."""
     src = _src(spark, base_dir)
     out = scratch_path(spark, "register-rentals")
     decided = storage.save_table(ops.register_rentals(src), f"{out}/outcomes")
-    storage.save_table(src.rental.unionByName(ops.new_rental_rows(decided)), f"{out}/rental")
+    storage.save_table(ops.new_rental_rows(decided), f"{out}/rental")
     return decided.drop("called_at")
 
 

@@ -51,10 +51,14 @@ def late_return_features(src: Sources) -> DataFrame:
         r.join(copies, "inventory_id").join(films, "film_id", "left").join(patrons, "customer_id", "left")
         .withColumn("label", late.cast("double")).withColumn("_month", F.trunc("rental_date", "month"))
     )
-    # The customer's rentals and late returns in earlier months. Summarised per
-    # (customer, month) first, so even the walk-in account is a few dozen rows.
-    monthly = base.groupBy("customer_id", "_month").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_late"))
+    # The customer's rentals that came back in earlier months, and the late ones
+    # among them: loans still out say nothing yet. Summarised per (customer,
+    # month) first, so even the walk-in account is a few dozen rows.
+    returned = base.select("customer_id", F.trunc("return_date", "month").alias("_month"), F.lit(1).alias("_n"),
+                           F.col("label").alias("_late"))
+    rented = base.select("customer_id", "_month", F.lit(0).alias("_n"), F.lit(0.0).alias("_late"))
+    monthly = returned.unionByName(rented).groupBy("customer_id", "_month").agg(
+        F.sum("_n").alias("_n"), F.sum("_late").alias("_late"))
     earlier = Window.partitionBy("customer_id").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
     history = monthly.select(
         "customer_id", "_month",

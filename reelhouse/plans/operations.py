@@ -110,37 +110,47 @@ OUTCOME_COLUMNS = ("call_id", "rental_id", "status", "returned_at", "fee")
 
 
 def apply_returns(rentals: DataFrame, inventory: DataFrame, outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Current rentals and inventory after the accepted returns.
+    """The new rows of the rentals and copies that accepted returns change, and no others.
 
-    Each accepted rental takes its call time as return_date and last_update; each
-    copy's last_update becomes its latest accepted return time.
+    A rental takes its call time as return_date. Its last_update is the call
+    time too, or just after the stored one where that is later, so the new row
+    is the newest version wherever it is appended, also when old extracts are
+    merged again. A copy's last_update becomes its latest accepted return time.
     """
     ok = outcomes.where(F.col("status") == OK)
-    closed = ok.select("rental_id", F.col("returned_at").alias("return_date"),
-                       F.col("returned_at").alias("last_update"))
-    new_rentals = update_by_key(rentals, closed, "rental_id", ["return_date", "last_update"])
+    closed = ok.select("rental_id", F.col("returned_at").alias("_returned_at"))
+    after_stored = F.col("last_update") + F.expr("INTERVAL '0.000001' SECOND")
+    new_rentals = current_rentals(rentals.join(closed, "rental_id")).withColumns({
+        "return_date": F.col("_returned_at"),
+        "last_update": F.greatest("_returned_at", after_stored),
+    }).select(*rentals.columns)
     touched = ok.groupBy(F.col("_inventory_id").alias("inventory_id")).agg(
         F.max("returned_at").alias("last_update"))
-    new_inventory = update_by_key(inventory, touched, "inventory_id", ["last_update"])
-    return new_rentals, new_inventory
+    copies = inventory.join(touched.select("inventory_id"), "inventory_id", "left_semi")
+    return new_rentals, update_by_key(copies, touched, "inventory_id", ["last_update"])
 
 
 def late_fee_payments(src: Sources, outcomes: DataFrame) -> DataFrame:
     """One new payment per accepted return with a positive fee, numbered after the stored payments.
 
     The payment is booked to the staff member logged in for the call when the
-    login is a staff username, else to the member who served the rental.
+    login is a staff username, else to the member who served the rental, else
+    to the lowest-numbered member of the copy's store.
     """
     due = outcomes.where((F.col("status") == OK) & (F.col("fee") > 0))
     logins = src.staff.select(norm_name(F.col("username")).alias("_login"), F.col("staff_id").alias("_desk"))
     logins = logins.groupBy("_login").agg(F.min("_desk").alias("_desk"))
     callers = calls_of(src.routine_calls, "register_return", "db_user").select(
         "call_id", norm_name(F.col("db_user")).alias("_login"))
+    members = src.staff.select(F.col("staff_id").alias("_staff_id"), F.lit(True).alias("_member")).distinct()
+    stores = src.staff.groupBy("store_id").agg(F.min("staff_id").alias("_local"))
+    copies = src.inventory.groupBy(F.col("inventory_id").alias("_inventory_id")).agg(F.min("store_id").alias("store_id"))
     top = src.payment.agg(F.max("payment_id")).first()[0] or 0
     rows = (
         due.join(callers, "call_id", "left").join(logins, "_login", "left")
+        .join(members, "_staff_id", "left").join(copies, "_inventory_id", "left").join(stores, "store_id", "left")
         .select("call_id", "rental_id", F.col("_customer_id").alias("customer_id"),
-                F.coalesce("_desk", "_staff_id").alias("staff_id"),
+                F.coalesce("_desk", F.when(F.col("_member"), F.col("_staff_id")), "_local").alias("staff_id"),
                 F.col("fee").cast("decimal(5,2)").alias("amount"),
                 F.col("returned_at").alias("payment_date"))
     )
@@ -334,9 +344,12 @@ LATE_FEE_PAYMENTS_SQL = _OUTCOMES_SQL + """,
 login AS (SELECT lower(trim(username)) AS login, min(staff_id) AS desk FROM staff GROUP BY 1),
 caller AS (SELECT DISTINCT call_id, lower(trim(db_user)) AS login FROM routine_calls WHERE routine = 'register_return'),
 due AS (
-  SELECT o.call_id, o.rental_id, o.customer_id, coalesce(l.desk, r.staff_id) AS staff_id, o.fee, o.called_at
+  SELECT o.call_id, o.rental_id, o.customer_id, coalesce(l.desk, m.staff_id, s.first_id) AS staff_id, o.fee, o.called_at
   FROM outcome o JOIN current_rental r ON o.rental_id = r.rental_id
   LEFT JOIN caller c ON o.call_id = c.call_id LEFT JOIN login l ON c.login = l.login
+  LEFT JOIN (SELECT DISTINCT staff_id FROM staff) m ON r.staff_id = m.staff_id
+  LEFT JOIN (SELECT inventory_id, min(store_id) AS store_id FROM inventory GROUP BY 1) i ON r.inventory_id = i.inventory_id
+  LEFT JOIN (SELECT store_id, min(staff_id) AS first_id FROM staff GROUP BY 1) s ON i.store_id = s.store_id
   WHERE o.status = 'ok' AND o.fee > 0)
 SELECT (SELECT max(payment_id) FROM payment) + row_number() OVER (ORDER BY call_id) AS payment_id,
        customer_id, staff_id, rental_id, CAST(fee AS DECIMAL(5,2)) AS amount, called_at AS payment_date

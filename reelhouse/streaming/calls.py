@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.functions.text import norm_name
-from reelhouse.operators.current import current_rentals
 from reelhouse.plans import access
 from reelhouse.plans import operations as ops
 from reelhouse.sources import storage
@@ -117,10 +116,10 @@ def start_return_calls(spark: SparkSession, calls_path: str, src: Sources, work_
 
 
 def returns_now(spark: SparkSession, src: Sources, work_dir: str, applied_dir: str) -> DataFrame:
-    """Newest outcome of every return call so far; writes the updated rentals and inventory to applied_dir."""
+    """Newest outcome of every return call so far; writes the rental and inventory rows they change to applied_dir."""
     updates = spark.read.schema(_OUTCOME_SCHEMA).parquet(f"{work_dir}/return_outcomes")
     decided = storage.save_table(latest_updates(updates, ["call_id"]), f"{applied_dir}/outcomes")
-    rentals, inventory = ops.apply_returns(current_rentals(src.rental), src.inventory, decided)
+    rentals, inventory = ops.apply_returns(src.rental, src.inventory, decided)
     storage.save_table(rentals, f"{applied_dir}/rental")
     storage.save_table(inventory, f"{applied_dir}/inventory")
     return decided.select(*ops.OUTCOME_COLUMNS)

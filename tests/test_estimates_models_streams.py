@@ -140,6 +140,22 @@ def test_best_films_are_the_same_in_any_tiling(spark, block, tile):
     assert set(map(tuple, got.select("user", "item", "score", "rank").collect())) == want
 
 
+def test_late_return_history_counts_only_loans_that_are_back(spark):
+    import datetime as dt
+
+    from builders import base_shop, sources
+
+    # Made-up loans: the first is back, late, in March; the others are each back the next day.
+    shop = base_shop()
+    loans = [(dt.datetime(2024, 1, 5), dt.datetime(2024, 3, 20))] + [
+        (dt.datetime(2024, m, 10), dt.datetime(2024, m, 11)) for m in (2, 3, 4)]
+    shop["rental"] = [{"rental_id": i, "rental_date": a, "inventory_id": 11, "customer_id": 1, "return_date": b,
+                       "staff_id": 1, "last_update": b} for i, (a, b) in enumerate(loans, 1)]
+    rows = models.late_return_features(sources(spark, **shop)).collect()
+    assert {r["rental_id"]: (r["prior_rentals"], r["prior_late"]) for r in rows} == {
+        1: (0, 0), 2: (0, 0), 3: (1, 0), 4: (3, 1)}
+
+
 def test_late_return_model_learns_a_real_signal(spark):
     import datetime as dt
 

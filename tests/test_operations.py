@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from builders import T0, base_shop, money, sources
+from reelhouse.operators.current import current_rentals
 from reelhouse.plans import operations as ops
 
 
@@ -121,6 +122,28 @@ def test_accepted_returns_update_rental_and_copy(spark):
     assert copy[11] == T0 + dt.timedelta(days=2)
 
 
+def test_returns_write_only_changed_rows_that_stay_newest(spark):
+    shop = base_shop()
+    seen = T0 + dt.timedelta(days=9)
+    shop["rental"] = [_rental(1, 11, T0), _rental(1, 11, T0, version=seen), _rental(2, 12, T0)]
+    shop["routine_calls"] = [_return_call(1, 1, T0 + dt.timedelta(days=1)), _return_call(2, 99, T0)]
+    src = sources(spark, **shop)
+    rentals, inventory = ops.apply_returns(src.rental, src.inventory, ops.return_outcomes(src))
+    assert [(r["rental_id"], r["return_date"]) for r in rentals.collect()] == [(1, T0 + dt.timedelta(days=1))]
+    assert [r["inventory_id"] for r in inventory.collect()] == [11]
+    merged = current_rentals(src.rental.unionByName(rentals).unionByName(src.rental))
+    assert {r["rental_id"]: r["return_date"] for r in merged.collect()} == {1: T0 + dt.timedelta(days=1), 2: None}
+
+
+def test_late_fees_are_always_booked_to_a_staff_member(spark):
+    shop = base_shop()
+    shop["rental"] = [_rental(1, 11, T0, staff=None), _rental(2, 11, T0, staff=77), _rental(3, 11, T0, staff=1)]
+    shop["routine_calls"] = [_return_call(i, i, T0 + dt.timedelta(days=5), user="nobody") for i in (1, 2, 3)]
+    src = sources(spark, **shop)
+    new = ops.late_fee_payments(src, ops.return_outcomes(src)).collect()
+    assert {r["rental_id"]: r["staff_id"] for r in new} == {1: 2, 2: 2, 3: 1}
+
+
 def test_late_fee_payments_only_for_positive_fees(spark):
     shop = base_shop()
     shop["rental"] = [_rental(1, 11, T0), _rental(2, 11, T0)]
