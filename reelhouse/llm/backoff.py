@@ -1,20 +1,17 @@
-"""Scoring texts with a weighted backoff automaton of word n-grams.
+"""Scoring texts with a weighted backoff model of word n-grams.
 
 Words, word pairs and word triples of the training texts are counted over the
-whole corpus. An n-gram becomes part of the automaton if it makes up at least
-one in 2^22 of the tokens, so the automaton is at most a few million arcs
-however large the corpus is; a longer n-gram can only be that frequent if its
-parts are, which keeps the counting small. Each frequent n-gram is an arc with
-an interpolated, absolutely discounted probability and leads to the state of
-its longest frequent ending. Where a state has no arc for the next word, its
-failure arc leads to a shorter context and costs the weight left over there.
-
-Documents are read from left to right, many side by side: each carries its
-state and adds up log-probabilities. A long text is read in stretches; as a
-state depends on the last words only, each stretch takes it up from the words
-before it. Words without an arc anywhere are looked
-up in the full word counts by a join. A word that training texts lack has the
-probability that discounting left for all such words together.
+whole corpus, and every pair and triple that occurs at least twice belongs to
+the model, however large the corpus is. It has an interpolated, absolutely
+discounted probability; what discounting leaves over in a context goes to the
+next shorter one. A word that training texts lack has the probability that
+discounting left for all such words together.
+
+The model is never in one place. Texts are packed into chunks, and the n-grams
+are dealt out in parts by their hashes. Each chunk sends every different n-gram
+once to its part and is told the sum over all chunks: first how often the
+n-gram occurs, then how much weight is left over in it as a context. So a
+common n-gram costs one entry a chunk, not one for each time it occurs.
 
 Tokens are words, with A-Z in lower case, and one end per text. Defined
 results: a null text has only its end; a null id counts as the text "null"
@@ -30,18 +27,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelhouse.llm.staging import staged
-from reelhouse.llm.words import hash_words
+from reelhouse.llm.words import hash_words, mix
 
 ORDER = 3
-LEAST_SHARE = 2.0**-22
+#: How often a pair or triple must occur to have a probability of its own.
+LEAST = 2
 DISCOUNT = 0.5
 #: Stands for the end of a text among the word hashes.
 END = np.int64(-1)
-_SHIFT = np.int64(1 << 31)
-#: Tokens that are read in one go, so that a long text doesn't keep a batch waiting.
-STRETCH = 256
+#: Tokens of a chunk, unless one text alone has more, and those whose n-grams share a part.
+CHUNK = 1 << 20
+PART = 1 << 20
+
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_ASKED = "chunk string, part int, grams binary, amounts binary"
+_TOLD = "chunk string, part int, sums binary"
 
 
 def held_out(doc_id: Column) -> Column:
@@ -56,177 +59,184 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, counts + 1
 
 
-class Automaton:
-    """States are numbered: 0 is the empty context, then the frequent words, then longer n-grams by order.
-
-    ``words`` and ``counts`` hold the frequent words in order of their hashes.
-    ``arcs`` are keyed by state and word; arc i leads to state ``1 + len(words) + i``
-    or, if nothing continues from there, to that state's shorter endings.
+def _squeezed(values: np.ndarray) -> bytes:
+    """Values with their first bytes together, then their second ones and so on, as most of the upper bytes are alike."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _restored(data: bytes, kind: type) -> np.ndarray:
+    n, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], n * width, codec="zstd"), np.uint8).reshape(width, n)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
+
+
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of texts: each word's hash once, and the tokens as places among them."""
+    for batch in batches:
+        ids, held, texts = batch.columns
+        tokens, sizes = _tokens(texts)
+        ends = np.cumsum(sizes)
+        breaks = (np.flatnonzero(np.diff((ends - 1) // CHUNK)) + 1).tolist()
+        for low, high in zip([0, *breaks], [*breaks, len(sizes)], strict=True):
+            if low == high:
+                continue
+            words, places = np.unique(tokens[ends[low] - sizes[low]:ends[high - 1]], return_inverse=True)
+            bounds = pa.array([0, high - low], pa.int32())
+            yield pa.record_batch({
+                "doc_ids": pa.ListArray.from_arrays(bounds, ids[low:high]),
+                "held": pa.ListArray.from_arrays(bounds, held[low:high]),
+                "n_tokens": pa.array([len(places)], pa.int64()),
+                "sizes": pa.ListArray.from_arrays(bounds, pa.array(sizes[low:high], pa.int64())),
+                "words": pa.array([words.tobytes()], pa.binary()),
+                "places": pa.array([_squeezed(places.astype(np.int32))], pa.binary())})
+
+
+class Chunk:
+    """The n-grams of a chunk.
+
+    ``grams`` are the different ones in order of their hashes; the first, 0, is
+    the empty n-gram. ``at[n]`` tells which one of n words ends at each token
+    (-1: none), and ``context`` which one each n-gram is without its last word.
     """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int):
-        self.words, self.counts, self.total = words, counts, total
-        self.word_score = (counts - DISCOUNT) / max(total, 1)
-        self.arcs = np.zeros(0, dtype=np.int64)
-        self.probability = np.zeros(0)
-        self.fails = np.zeros(1 + len(words), dtype=np.int64)
-        self.left = np.ones(1 + len(words))
-        self.seen = np.concatenate(([total], counts))
-        self.reach = 0  # how many words a state depends on
-
-    def word_index(self, tokens: np.ndarray) -> np.ndarray:
-        return _find(self.words, tokens)
-
-    def follow(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The arc from each state with each word, or -1."""
-        arcs = _find(self.arcs, states * _SHIFT + words)
-        arcs[(states < 1) | (words < 0)] = -1
-        return arcs
-
-    def add_order(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Add the arcs of the next longer n-grams; ``keys`` are sorted and lie above all present ones."""
-        state, word = keys // _SHIFT, keys % _SHIFT
-        share = (counts - DISCOUNT) / self.seen[state]
-        self.left -= np.bincount(state, share, len(self.left))
-        shorter = self.fails[state]
-        lower = self.follow(shorter, word)
-        below = np.where(lower >= 0, self.probability[lower] if len(self.arcs) else 0.0, self.word_score[word])
-        self.fails = np.concatenate((self.fails, np.where(lower >= 0, 1 + len(self.words) + lower, 1 + word)))
-        self.arcs = np.concatenate((self.arcs, keys))
-        self.probability = np.concatenate((self.probability, share + self.left[state] * below))
-        self.left = np.concatenate((self.left, np.ones(len(keys))))
-        self.seen = np.concatenate((self.seen, counts))
-        self.reach += 1
-
-    def grams(self, tokens: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
-        """Keys of all n-grams of ``order`` whose first words make a state and whose last word is frequent."""
-        word = self.word_index(tokens)
-        place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        state = word + 1
-        for k in range(1, order):
-            before = np.concatenate(([0], state[:-1]))
-            before[place < k] = 0
-            if k == order - 1:
-                usable = (before > 0) & (word >= 0)
-                return before[usable] * _SHIFT + word[usable]
-            arcs = self.follow(before, word)
-            state = np.where(arcs >= 0, 1 + len(self.words) + arcs, 0)
-        return word[word >= 0]
-
-    def score(self, word: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The log10-probability of each text, without those of words that have no arc (-1 in ``word``)."""
-        parts = -(-sizes // STRETCH)
-        text = np.repeat(np.arange(len(sizes)), parts)
-        skipped = STRETCH * (np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts))
-        lead = np.where(skipped > 0, self.reach, 0)  # words that only set the state
-        lengths = np.minimum(STRETCH, sizes[text] - skipped) + lead
-        order = np.argsort(-lengths, kind="stable")
-        begins = ((np.cumsum(sizes) - sizes)[text] + skipped - lead)[order]
-        lead, longest_first = lead[order], lengths[order]
-        running = np.searchsorted(-longest_first, -np.arange(longest_first[0] if len(text) else 0), side="left")
-        scores = np.zeros(len(text))
-        state = np.zeros(len(text), dtype=np.int64)
-        fail_cost = np.log10(np.maximum(self.left, 1e-12))
-        arc_score, word_score = np.log10(self.probability), np.log10(self.word_score)
-        for step, n in enumerate(running.tolist()):
-            next_word = word[begins[:n] + step]
-            waiting = np.arange(n)
-            gained = np.zeros(n)
-            while len(waiting):
-                at, to = state[waiting], next_word[waiting]
-                arcs = self.follow(at, to)
-                found = arcs >= 0
-                gained[waiting[found]] += arc_score[arcs[found]]
-                state[waiting[found]] = 1 + len(self.words) + arcs[found]
-                start = at == 0
-                known = start & (to >= 0)
-                gained[waiting[known]] += word_score[to[known]]
-                state[waiting[start]] = 1 + to[start]  # the empty context after an unknown word
-                waiting = waiting[~found & ~start]
-                gained[waiting] += fail_cost[state[waiting]]
-                state[waiting] = self.fails[state[waiting]]
-            scores[order[:n]] += np.where(lead[:n] > step, 0, gained)
-        return np.bincount(text, scores, len(sizes))
-
-
-def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
-    if not len(ordered):
-        return np.full(len(values), -1, dtype=np.int64)
-    at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-    return np.where(ordered[at] == values, at, -1)
-
-
-def _count(texts: DataFrame, keys) -> DataFrame:
-    """How often each key that ``keys(tokens, sizes)`` gives occurs in all texts."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, n = np.unique(keys(*_tokens(batch.column(0))), return_counts=True)
-            for k in range(0, len(found), 1 << 18):
-                yield pa.record_batch({"gram": found[k:k + (1 << 18)], "n": n[k:k + (1 << 18)].astype(np.int64)})
-
-    return texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of at least ``least`` occurrences: at most 1 / LEAST_SHARE, so they fit on the driver."""
-    table = counts.where(F.col("n") >= least).toArrow()
-    grams, n = table.column("gram").to_numpy(), table.column("n").to_numpy()
-    order = np.argsort(grams)
-    return grams[order], n[order]
-
-
-def train(texts: DataFrame, order: int = ORDER, least_share: float = LEAST_SHARE) -> tuple[Automaton, DataFrame, int]:
-    """The automaton of a one-column table of texts, the counts of all words, and how many words there are."""
-    counts = staged(_count(texts, lambda tokens, sizes: tokens), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(2.0, total * least_share)
-    model = Automaton(*_frequent(counts, least), total)
-    for n in range(2, order + 1):
-        shared = texts.sparkSession.sparkContext.broadcast(model)
-        found = _count(texts, lambda tokens, sizes, n=n, shared=shared: shared.value.grams(tokens, sizes, n))
-        model.add_order(*_frequent(found, least))
-    return model, counts, distinct
-
-
-def score_documents(docs: DataFrame, order: int = ORDER, least_share: float = LEAST_SHARE) -> DataFrame:
+    def __init__(self, row: pa.Table, order: int):
+        self.row, self.order = row, order
+        self.sizes = row.column("sizes")[0].values.to_numpy()
+        tokens = np.frombuffer(row.column("words")[0].as_py(), np.uint64)[_restored(row.column("places")[0].as_py(), np.int32)]
+        place = np.arange(len(tokens)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        ending, found = tokens, [np.zeros(1, np.uint64), tokens]
+        for n in range(2, order + 1):
+            ending = mix(np.concatenate((ending[:1], ending[:-1])) * _STEP + tokens)
+            found.append(ending[place >= n - 1])
+        self.grams, which = np.unique(np.concatenate(found), return_inverse=True)
+        self.at = np.full((order + 1, len(tokens)), -1)
+        self.at[0] = which[0]
+        self.context = np.zeros(len(self.grams), np.int64)
+        low = 1
+        for n in range(1, order + 1):
+            ends = np.flatnonzero(place >= n - 1)
+            self.at[n, ends] = which[low:low + len(ends)]
+            self.context[self.at[n, ends]] = self.at[n - 1, ends - (n > 1)]
+            low += len(ends)
+
+    def trained(self) -> np.ndarray:
+        """How often each n-gram occurs in this chunk's training texts."""
+        learnt = np.repeat(~self.row.column("held")[0].values.to_numpy(zero_copy_only=False), self.sizes)
+        ends = self.at[1:, learnt]
+        counts = np.bincount(ends[ends >= 0], minlength=len(self.grams))
+        counts[0] = learnt.sum()
+        return counts
+
+    def contexts(self, counts: np.ndarray) -> np.ndarray:
+        """The n-grams that others continue here and whose left-over weight isn't known to be all: always the empty one."""
+        found = np.unique(self.context)
+        return found[(counts[found] >= LEAST) | (found == 0)]
+
+    def left_over(self, counts: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """This chunk's part in what each context has left over, as a count; for the empty one, in the number of words.
+
+        An n-gram below the least count leaves all its occurrences, any other
+        the discount, which the ``first`` chunk that holds it adds.
+        """
+        left = np.where(counts < LEAST, self.trained(), np.where(first, DISCOUNT, 0.0))
+        left[0] = 0
+        sums = np.bincount(self.context, left, len(self.grams))
+        words = np.unique(self.at[1])
+        sums[0] = (first[words] & (counts[words] > 0)).sum()
+        return sums
+
+    def score(self, counts: np.ndarray, left: np.ndarray, distinct: int) -> pa.Table:
+        """The result rows of the chunk's texts; ``left`` is the share of weight left over in each context."""
+        total = int(counts[0])
+        n = counts[self.at[1]]
+        chance = np.where(n > 0, n - DISCOUNT, max(DISCOUNT * distinct, 1.0)) / max(total, 1)
+        for k in range(2, self.order + 1):
+            ends = np.flatnonzero(self.at[k] >= 0)
+            gram = self.at[k, ends]
+            context = self.context[gram]
+            share = np.where(counts[gram] >= LEAST, (counts[gram] - DISCOUNT) / np.maximum(counts[context], 1), 0.0)
+            chance[ends] = share + left[context] * chance[ends]
+        text = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
+        return pa.table({
+            "doc_id": self.row.column("doc_ids")[0].values, "held_out": self.row.column("held")[0].values,
+            "n_tokens": self.sizes, "n_known": np.bincount(text, n > 0).astype(np.int64),
+            "train_tokens": np.full(len(self.sizes), total), "base_score": np.bincount(text, base),
+            "score": np.bincount(text, np.log10(chance))})
+
+
+def _ask(chunk: str, grams: np.ndarray, amounts: np.ndarray, parts: int) -> pa.Table:
+    """An n-gram's part follows from its upper bits, so that parts keep the order of the hashes; they are sent as differences."""
+    part = (grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    used, low = np.unique(part, return_index=True)
+    bounds = list(zip(low, [*low[1:], len(grams)], strict=True))
+    return pa.table({
+        "chunk": pa.array([chunk] * len(used), pa.string()), "part": used.astype(np.int32),
+        "grams": pa.array([_squeezed(np.diff(grams[a:b], prepend=np.uint64(0))) for a, b in bounds], pa.binary()),
+        "amounts": pa.array([_squeezed(amounts[a:b].astype(np.float64)) for a, b in bounds], pa.binary())})
+
+
+def _sum_up(asked: pa.Table) -> pa.Table:
+    """Tell each chunk the sum of all amounts for its n-grams, as a negative number where it is the first to hold one."""
+    grams = [np.cumsum(_restored(x.as_py(), np.uint64), dtype=np.uint64) for x in asked.column("grams")]
+    amounts = np.concatenate([_restored(x.as_py(), np.float64) for x in asked.column("amounts")])
+    _, first, which = np.unique(np.concatenate(grams), return_index=True, return_inverse=True)
+    sums = np.bincount(which, amounts)[which]
+    sums[first] *= -1
+    told = np.split(sums, np.cumsum([len(x) for x in grams])[:-1])
+    return pa.table({"chunk": asked.column("chunk"), "part": asked.column("part"),
+                     "sums": pa.array([_squeezed(x) for x in told], pa.binary())})
+
+
+def _told(answers: pa.Table, turn: int) -> np.ndarray:
+    rows = sorted((r["part"], r["sums"]) for r in answers.to_pylist() if r["turn"] == turn)
+    return np.concatenate([_restored(sums, np.float64) for _, sums in rows])
+
+
+def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Score all documents with a model of those that aren't held out.
 
     base_score is that of single words with 0.1 added to each count.
     """
-    texts = docs.where(~held_out(F.col("doc_id"))).select("text")
-    model, counts, distinct = train(texts, order, least_share)
-    total = model.total
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    room = total + 0.1 * (distinct + 1)
-
-    @F.arrow_udf("struct<n_tokens:long,n_known:long,base:double,score:double,rare:array<bigint>>")
-    def read(texts: pa.Array) -> pa.Array:
-        model = shared.value
-        base = np.log10((model.counts + 0.1) / room)
-        rows: list[dict] = []
-        for k in range(0, len(texts), 4096):
-            tokens, sizes = _tokens(texts[k:k + 4096])
-            word = model.word_index(tokens)
-            text = np.repeat(np.arange(len(sizes)), sizes)
-            known = word >= 0
-            n_known = np.bincount(text[known], minlength=len(sizes))
-            bases = np.bincount(text[known], base[word[known]], minlength=len(sizes))
-            rare = np.split(tokens[~known], np.cumsum(sizes - n_known)[:-1])
-            rows += [dict(zip(("n_tokens", "n_known", "base", "score", "rare"), r, strict=True))
-                     for r in zip(sizes.tolist(), n_known.tolist(), bases.tolist(), model.score(word, sizes).tolist(), rare, strict=True)]
-        return pa.array(rows, type=pa.struct([
-            ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
-            ("rare", pa.list_(pa.int64()))]))
-
-    scored = staged(docs.select(F.uuid().alias("row"), "doc_id", read("text").alias("s")), "scored-texts")
-    n = F.coalesce("n", F.lit(0))
-    unknown = max(DISCOUNT * distinct, 1.0) / max(total, 1)
-    rare = scored.select("row", F.explode("s.rare").alias("gram")).join(counts, "gram", "left").groupBy("row").agg(
-        F.count("n").alias("n_known"), F.sum(F.log10((n + 0.1) / F.lit(room))).alias("base"),
-        F.sum(F.log10(F.when(n > 0, (n - DISCOUNT) / F.lit(float(max(total, 1)))).otherwise(F.lit(unknown)))).alias("score"))
-    none = F.lit(0)
-    return scored.alias("a").join(rare.alias("b"), "row", "left").select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("a.s.n_tokens").alias("n_tokens"),
-        (F.col("a.s.n_known") + F.coalesce("b.n_known", none)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("a.s.base") + F.coalesce("b.base", none)).alias("base_score"),
-        (F.col("a.s.score") + F.coalesce("b.score", none)).alias("score"))
+    id_type = docs.schema["doc_id"].dataType
+    packed = T.StructType([
+        T.StructField("doc_ids", T.ArrayType(id_type)), T.StructField("held", T.ArrayType(T.BooleanType())),
+        T.StructField("n_tokens", T.LongType()), T.StructField("sizes", T.ArrayType(T.LongType())), T.StructField("words", T.BinaryType()),
+        T.StructField("places", T.BinaryType())])
+    chunks = staged(docs.select("doc_id", held_out(F.col("doc_id")).alias("held"), "text").mapInArrow(_pack, packed).select(
+        F.uuid().alias("chunk"), "*"), "text-chunks")
+    tokens = chunks.agg(F.sum("n_tokens")).first()[0] or 0
+    parts = int(tokens // PART) + 1
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                row = pa.Table.from_batches([batch.slice(k, 1)])
+                chunk = Chunk(row, order)
+                yield from _ask(row.column("chunk")[0].as_py(), chunk.grams, chunk.trained(), parts).to_batches()
+
+    def weigh(row: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk, told = Chunk(row, order), _told(answers, 1)
+        counts = np.abs(told)
+        contexts = chunk.contexts(counts)
+        left = chunk.left_over(counts, np.signbit(told))
+        return _ask(row.column("chunk")[0].as_py(), chunk.grams[contexts], left[contexts], parts)
+
+    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk, counts, sums = Chunk(row, order), np.abs(_told(answers, 1)), np.abs(_told(answers, 2))
+        contexts = chunk.contexts(counts)
+        left = np.ones(len(counts))
+        left[contexts[1:]] = sums[1:] / counts[contexts[1:]]
+        return chunk.score(counts, left, int(sums[0]))
+
+    counted = staged(chunks.mapInArrow(count, _ASKED).groupBy("part").applyInArrow(
+        lambda t: _sum_up(t), _TOLD).withColumn("turn", F.lit(1)), "gram-counts")
+    weighed = chunks.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(
+        lambda a, b: weigh(a, b), _ASKED).groupBy("part").applyInArrow(lambda t: _sum_up(t), _TOLD).withColumn("turn", F.lit(2))
+    result = T.StructType([
+        T.StructField("doc_id", id_type), T.StructField("held_out", T.BooleanType()), T.StructField("n_tokens", T.LongType()),
+        T.StructField("n_known", T.LongType()), T.StructField("train_tokens", T.LongType()),
+        T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
+    return chunks.groupBy("chunk").cogroup(counted.unionByName(weighed).groupBy("chunk")).applyInArrow(
+        lambda a, b: score(a, b), result)

@@ -99,7 +99,7 @@ def test_chat_examples_hold_each_turn_and_train_each_reply_once(spark):
 
 def test_language_model_counts_and_beats_single_words(spark, texts):
     docs = _docs(spark, texts + [_text(random.Random(9), 300).replace("a", "A")] * 12)
-    rows = {r.doc_id: r for r in backoff.score_documents(docs, least_share=1e-3).collect()}
+    rows = {r.doc_id: r for r in backoff.score_documents(docs).collect()}
     tokens = {r.doc_id: [w.lower() for w in WORD.findall(r.text or "")] + [None] for r in docs.select("doc_id", "text").collect()}
     counts = collections.Counter(w for i, ws in tokens.items() if zlib.crc32(str(i).encode()) % 10 for w in ws)
     total, room = sum(counts.values()), sum(counts.values()) + 0.1 * (len(counts) + 1)
@@ -110,23 +110,40 @@ def test_language_model_counts_and_beats_single_words(spark, texts):
     assert backoff.score_documents(_docs(spark, [])).count() == 0
 
 
-def test_automaton_probabilities_sum_to_one(spark):
-    docs = spark.createDataFrame([("a b a b a c b a",)] * 4, "text string")
-    model, counts, distinct = backoff.train(docs, least_share=1e-9)
-    n = len(model.words)
-    assert distinct == n == 4
-    for state in range(len(model.left)):
-        total = 0.0
-        for word in range(n):
-            p, at = 1.0, state
-            while at and model.follow(backoff.np.array([at]), backoff.np.array([word]))[0] < 0:
-                p, at = p * model.left[at], model.fails[at]
-            arc = model.follow(backoff.np.array([at]), backoff.np.array([word]))[0] if at else -1
-            total += p * (model.probability[arc] if at else model.word_score[word])
-        unknown, at = backoff.DISCOUNT * distinct / model.total, state
-        while at:
-            unknown, at = unknown * model.left[at], model.fails[at]
-        assert math.isclose(total + unknown, 1, rel_tol=1e-9)
+def test_scores_follow_every_repeated_pair_and_triple(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choice("abcdefghijkl") for _ in range(rng.randrange(30))) for _ in range(80)] + [None, "a zz b"]
+    monkeypatch.setattr(backoff, "PART", 128)  # so that the n-grams are dealt out over many parts
+    tokens = {i: [*(t or "").split(), None] for i, t in enumerate(texts)}
+    counts = collections.Counter(tuple(ws[k:k + n]) for i, ws in tokens.items() if zlib.crc32(str(i).encode()) % 10
+                                 for n in (1, 2, 3) for k in range(len(ws) - n + 1))
+    words = [g[0] for g in counts if len(g) == 1]
+    total = sum(counts[w,] for w in words)
+
+    def chance(context, word):
+        if not context:
+            return (counts[word,] - 0.5 if counts[word,] else 0.5 * len(words)) / total
+        lower = chance(context[1:], word)
+        if not counts[context]:
+            return lower
+        kept = {w: counts[*context, w] - 0.5 for w in words if counts[*context, w] >= 2}
+        return kept.get(word, 0) / counts[context] + (1 - sum(kept.values()) / counts[context]) * lower
+
+    for context in [(), ("a",), ("b", "c"), ("zz", "a")]:
+        assert math.isclose(sum(chance(context, w) for w in [*words, "unknown"]), 1, rel_tol=1e-9)
+    rows = backoff.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        ws = tokens[r.doc_id]
+        assert math.isclose(r.score, sum(math.log10(chance(tuple(ws[max(k - 2, 0):k]), w)) for k, w in enumerate(ws)), rel_tol=1e-9)
+
+
+def test_a_pair_said_twice_counts_in_a_large_corpus(spark):
+    large = spark.range(100, 120).select(F.col("id").alias("doc_id"), F.expr("repeat('x ', 1000000)").alias("text"))
+    docs = large.unionByName(spark.createDataFrame([(1, "p q"), (2, "p q"), (3, "p q")], "doc_id long, text string"))
+    row = backoff.score_documents(docs).where("doc_id = 1").first()
+    assert row.train_tokens > 3 * 2**22
+    assert row.score > math.log10(1.5 / row.train_tokens) + 2 * math.log10(0.75)
 
 
 def test_licences_are_found_and_inherited_from_the_nearest_directory(spark):
