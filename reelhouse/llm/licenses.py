@@ -1,9 +1,11 @@
 """Which licence covers each file of a source tree.
 
-Every line of a file is compared with sentences that licences and licence
-headers are known by, as sparse TF-IDF vectors: the terms of the templates are
-weighted by how few files hold them, counted over all files, and a line is
-taken for the template with the highest cosine. A file without a licence line
+Files are compared with full licence texts, standard headers and sentences
+that licences are known by, as sparse TF-IDF vectors: the terms of the
+templates are weighted by how few files hold them, counted over all files. Each
+template is held against every window of as many words, across line ends,
+against every line and against the whole file, and the highest cosine decides.
+Marks that stand alone, as those of comments, are no words. A file without a licence line
 inherits from the nearest directory above it that has a licence file, found by
 joining paths.
 
@@ -17,6 +19,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +30,26 @@ from pyspark.sql import functions as F
 from reelhouse.llm.staging import staged
 from reelhouse.llm.words import hash_words
 
-#: Sentences that name a licence or are part of its text, by SPDX identifier.
-TEMPLATES = [
+_GNU = ("This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1}General Public License "
+        "as published by the Free Software Foundation, either version {2} of the License, or (at your option) any later version.")
+_CC = ("By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this "
+       "Creative Commons {} 4.0 International Public License")
+
+#: Sentences that name a licence or are part of its text or header, by SPDX identifier.
+SENTENCES = [
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("AGPL-3.0", _GNU.format("program", "Affero ", "3")),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+                   "with the License. You may obtain a copy of the License at"),
+    ("CC-BY-4.0", _CC.format("Attribution")),
+    ("CC-BY-NC-4.0", _CC.format("Attribution-NonCommercial")),
+    ("CC-BY-SA-4.0", _CC.format("Attribution-ShareAlike")),
+    ("GPL-2.0", _GNU.format("program", "", "2")),
+    ("GPL-3.0", _GNU.format("program", "", "3")),
+    ("LGPL-2.1", _GNU.format("library", "Lesser ", "2.1")),
+    ("LGPL-3.0", _GNU.format("library", "Lesser ", "3")),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at"),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "You may not use this file except in compliance with the License."),
@@ -46,6 +68,9 @@ TEMPLATES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."),
     ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, version 2.0."),
 ]
+#: The sentences, and the full text of each licence whose text is at hand.
+TEMPLATES = SENTENCES + sorted((file.name.removesuffix(".txt"), file.read_text("utf-8"))
+                               for file in resources.files("reelhouse.llm").joinpath("license_texts").iterdir())
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 LEAST_COSINE = 0.8
 
@@ -53,8 +78,15 @@ _FOUND = "struct<license:string,cosine:double>"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The folded word hashes of all texts, and the number of each text's words, without marks that stand alone."""
+    hashes, counts = hash_words(texts, fold=True)
+    text = np.repeat(np.arange(len(texts)), counts)[hashes != 0]
+    return hashes[hashes != 0], np.bincount(text, minlength=len(texts))
+
+
 def _ids(texts: list[str]) -> list[np.ndarray]:
-    hashes, counts = hash_words(pa.array(texts, pa.string()), fold=True)
+    hashes, counts = _words(pa.array(texts, pa.string()))
     return np.split(hashes, np.cumsum(counts)[:-1])
 
 
@@ -66,56 +98,81 @@ def term_weights(texts: DataFrame) -> tuple[np.ndarray, float]:
     """The inverse document frequency of every template term over all texts, and that of an unseen term."""
     terms = _vocabulary()
 
-    @F.arrow_udf("array<int>")
-    def held(column: pa.Array) -> pa.Array:
-        hashes, counts = hash_words(column, fold=True)
-        at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
-        hit = terms[at] == hashes
-        text = np.repeat(np.arange(len(column)), counts)[hit]
-        pairs = np.unique(text * len(terms) + at[hit])
-        bounds = np.searchsorted(pairs, np.arange(len(column) + 1) * len(terms))
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(pairs % len(terms), pa.int32()))
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, counts = _words(batch.column(0))
+            at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
+            hit = terms[at] == hashes
+            pairs = np.unique(np.repeat(np.arange(len(batch)), counts)[hit] * len(terms) + at[hit])
+            held = np.bincount(pairs % len(terms), minlength=len(terms))
+            yield pa.record_batch({"term": np.arange(-1, len(terms)), "n": np.concatenate(([len(batch)], held))})
 
     holding = np.zeros(len(terms))
-    counted = texts.select(F.explode(F.concat(F.array(F.lit(-1)), held("text"))).alias("term")).groupBy("term").count()
     n = 0
+    counted = texts.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     for row in counted.collect():  # a row per template term at most, and the number of texts at -1
         if row["term"] < 0:
-            n = row["count"]
+            n = row["n"]
         else:
-            holding[row["term"]] = row["count"]
+            holding[row["term"]] = row["n"]
     return np.log((n + 1) / (holding + 1)) + 1e-3, float(np.log(n + 1)) + 1e-3
 
 
 class Matcher:
-    """Cosines of lines to the templates."""
+    """Cosines of lines, windows and whole texts to the templates."""
 
     def __init__(self, weights: np.ndarray, unseen: float):
         self._terms, self._weights, self._unseen = _vocabulary(), weights, unseen
         self._vectors = np.zeros((len(TEMPLATES), len(weights)))
-        for vector, words in zip(self._vectors, _ids([text for _, text in TEMPLATES]), strict=True):
+        templates = _ids([text for _, text in TEMPLATES])
+        self._lengths = [len(words) for words in templates]
+        for vector, words in zip(self._vectors, templates, strict=True):
             np.add.at(vector, np.searchsorted(self._terms, words), 1)
         self._vectors *= weights
         self._vectors /= np.linalg.norm(self._vectors, axis=1, keepdims=True)
 
     def best(self, texts: pa.Array) -> list[dict | None]:
-        """For each text, the licence whose template one of its lines is closest to, if close enough."""
-        hashes, counts = hash_words(texts, fold=True)
+        """For each text, the licence whose template it or a part of it is closest to, if close enough."""
+        hashes, counts = _words(texts)
         at = np.minimum(np.searchsorted(self._terms, hashes), len(self._terms) - 1)
         hit = self._terms[at] == hashes
         held = np.zeros((len(texts), len(self._terms)))
         held[np.repeat(np.arange(len(texts)), counts)[hit], at[hit]] = 1
         # A cosine is at most the length of the template's vector over the shared terms.
-        possible = (held @ (self._vectors**2).T).max(axis=1) >= LEAST_COSINE**2 - 1e-9
+        possible = held @ (self._vectors**2).T >= LEAST_COSINE**2 - 1e-9
+        ends = np.cumsum(counts)
         out: list[dict | None] = [None] * len(texts)
-        for i in np.flatnonzero(possible).tolist():
+        for i in np.flatnonzero(possible.any(axis=1)).tolist():
             lines = [x for x in texts[i].as_py().split("\n") if _WORD.search(x)]
-            found = [self._match(words) for words in _ids(lines)]
+            words = hashes[ends[i] - counts[i]:ends[i]]
+            found = [self._match(part) for part in [words, *_ids(lines)]]
+            found += [(self._slide(words, k), TEMPLATES[k][0]) for k in np.flatnonzero(possible[i]).tolist()]
             cosine, name = min((-c, n) for c, n in found)
             if -cosine >= LEAST_COSINE:
                 out[i] = {"license": name, "cosine": -cosine}
         return out
 
+    def _slide(self, words: np.ndarray, k: int) -> float:
+        """The highest cosine of template ``k`` to a window of as many words."""
+        size, n = self._lengths[k], len(words)
+        if n < size:
+            return 0.0
+        terms = np.minimum(np.searchsorted(self._terms, words), len(self._terms) - 1)
+        known = self._terms[terms] == words
+        weight = np.where(known, self._weights[terms], self._unseen)
+        dot = np.concatenate(([0.0], np.cumsum(np.where(known, self._vectors[k][terms] * weight, 0.0))))
+        # A word's c-th occurrence in a window adds c² - (c - 1)² times its squared weight, and leaving takes as much away.
+        _, which = np.unique(words, return_inverse=True)
+        key = which * (n + size) + np.arange(n)
+        ordered = np.sort(key)
+        at = np.searchsorted(ordered, key)
+        before = at - np.searchsorted(ordered, np.maximum(key - size + 1, which * (n + size))) + 1
+        after = np.searchsorted(ordered, key + size) - at
+        added = np.concatenate(([0.0], np.cumsum(weight**2 * (2 * before - 1))))
+        taken = np.concatenate(([0.0], np.cumsum(weight**2 * (2 * after - 1))))
+        square = added[size:] - taken[:n - size + 1]
+        return round(float(((dot[size:] - dot[:-size]) / np.sqrt(np.maximum(square, 1e-9))).max()), 9)
+
     def _match(self, words: np.ndarray) -> tuple[float, str]:
         terms = np.minimum(np.searchsorted(self._terms, words), len(self._terms) - 1)
         known = self._terms[terms] == words

@@ -157,6 +157,19 @@ def test_licences_are_found_and_inherited_from_the_nearest_directory(spark):
     assert licenses.license_files(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_full_licence_texts_headers_and_sentences_inside_lines_are_found(spark):
+    full = dict(licenses.TEMPLATES[len(licenses.SENTENCES):])
+    header = ("#!/bin/sh\n# This program is free software: you can redistribute it and/or modify\n"
+              "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either "
+              "version 3 of the License, or\n# (at your option) any later version.\nmake all\n")
+    inside = "Some words come first here. Released under the MIT License. And then many others follow after it."
+    rows = [(name, f"{name}/LICENSE", "Copyright (c) 2020 Some Body\n\n" + text) for name, text in full.items()]
+    rows += [("GPL-3.0", "h/run.sh", header), ("MIT", "i/a.txt", inside), ("MIT", "MIT/src/a.c", "int x;")]
+    rows += [(None, f"other/{i}", _text(random.Random(i), 60)) for i in range(200)]
+    got = licenses.license_files(spark.createDataFrame(rows, "doc_id string, path string, text string")).collect()
+    assert [(r.path, r.license) for r in got if r.license != r.doc_id] == []
+
+
 def test_archives_read_in_any_split_give_back_every_page(spark):
     big = "<p>é</p>" * 20
     rows = [(1, "u\r\nv", big), (2, None, big), (3, "c", None), (4, "d", "s"), (5, "d", "s"), (None, "e", big)]
