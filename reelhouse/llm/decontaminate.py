@@ -2,10 +2,11 @@
 
 Every window of three words of a benchmark item is a seed. Documents are
 searched for seeds against a bitmap of fixed size; each hit keeps the words
-around it. Joined with the items, a region and an item are compared if they
-share two seeds, or one rare seed: one that seldom turns up alone. A
-Smith-Waterman alignment of words then scores the copy, however its words were
-changed, dropped or added; a full verbatim copy scores 1.
+around it. Joined with the items, each different region is compared with every
+item that it shares a seed with. A Smith-Waterman alignment of words scores the
+copy, however its words were changed, dropped or added; a full verbatim copy
+scores 1. Pairs with too few words in common to reach the least score are not
+aligned.
 
 Case and punctuation at the end of words are ignored. Defined results: null or
 empty texts match nothing, nor do items of fewer than three words; repeated
@@ -14,6 +15,9 @@ items are compared once per id and text; empty tables give an empty result.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,12 +30,10 @@ from reelhouse.llm.words import hash_words, windows
 SEED = 3
 BITS = 1 << 26
 LEAST_SCORE = 0.5
-#: A seed that was met alone more often than once in so many documents is common language.
-RARE = 10_000
 
 _ALIGNED = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("begin", T.IntegerType()),
                          T.StructField("end", T.IntegerType())])
-_REGION = "array<struct<start:int,words:array<bigint>,seeds:array<bigint>>>"
+_REGION = "array<struct<region:string,start:int,words:array<bigint>,seeds:array<bigint>>>"
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -63,7 +65,10 @@ def _bitmap(seed_rows: DataFrame) -> bytes:
 
 
 def _regions(docs: DataFrame, bitmap: bytes, around: int) -> DataFrame:
-    """Stretches of each document that hold possible seeds, with ``around`` words on either side."""
+    """Stretches of each document that hold possible seeds, with ``around`` words on either side.
+
+    Regions of the same words have the same name.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     @F.arrow_udf(_REGION)
@@ -73,10 +78,10 @@ def _regions(docs: DataFrame, bitmap: bytes, around: int) -> DataFrame:
         for k in range(0, len(texts), 500):
             out += _search(texts[k:k + 500], bits, around)
         return pa.array(out, type=pa.list_(pa.struct([
-            ("start", pa.int32()), ("words", pa.list_(pa.int64())), ("seeds", pa.list_(pa.int64()))])))
+            ("region", pa.string()), ("start", pa.int32()), ("words", pa.list_(pa.int64())), ("seeds", pa.list_(pa.int64()))])))
 
     found = docs.select("doc_id", F.explode(find("text")).alias("r"))
-    return found.select(F.uuid().alias("region"), "doc_id", "r.start", "r.words", "r.seeds")
+    return found.select("r.region", "doc_id", "r.start", "r.words", "r.seeds")
 
 
 def _search(texts: pa.Array, bits: np.ndarray, around: int) -> list[list[dict]]:
@@ -93,7 +98,8 @@ def _search(texts: pa.Array, bits: np.ndarray, around: int) -> list[list[dict]]:
         begin = int(ends[t] - counts[t])
         low = max(begin, int(at[hit[group[0]]]) - around)
         high = min(int(ends[t]), int(at[hit[group[-1]]]) + SEED + around)
-        out[t].append({"start": low - begin, "words": hashes[low:high].view(np.int64),
+        name = hashlib.blake2b(hashes[low:high].tobytes(), digest_size=16).hexdigest()
+        out[t].append({"region": name, "start": low - begin, "words": hashes[low:high].view(np.int64),
                        "seeds": np.unique(found[hit[group]]).view(np.int64)})
     return out
 
@@ -125,11 +131,20 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
     return best / (2 * max(len(item), 1)), begin, end
 
 
-@F.arrow_udf(_ALIGNED)
-def alignment(items: pa.Array, texts: pa.Array) -> pa.Array:
-    pairs = (align(np.array(a.values), np.array(b.values)) for a, b in zip(items, texts, strict=True))
-    return pa.array([{"score": s, "begin": b, "end": e} for s, b, e in pairs],
-                    type=pa.struct([("score", pa.float64()), ("begin", pa.int32()), ("end", pa.int32())]))
+def alignment(least_score: float) -> Callable:
+    """Alignments of items and texts, with a score of 0 where ``least_score`` is out of reach."""
+    @F.arrow_udf(_ALIGNED)
+    def aligned(items: pa.Array, texts: pa.Array) -> pa.Array:
+        found = []
+        for a, b in zip(items, texts, strict=True):
+            item, text = a.values.to_numpy(), b.values.to_numpy()
+            # The score is at most the share of the item's words that the text holds.
+            reachable = np.isin(item, text).sum() >= least_score * len(item) - 1e-9
+            found.append(align(item, text) if reachable else (0.0, 0, 0))
+        return pa.array([{"score": s, "begin": b, "end": e} for s, b, e in found],
+                        type=pa.struct([("score", pa.float64()), ("begin", pa.int32()), ("end", pa.int32())]))
+
+    return aligned
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
@@ -142,16 +157,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST
     seed_rows = items.select("item", F.explode(F.array_distinct("seeds")).alias("seed"))
     longest = items.agg(F.max(F.size("item_words"))).first()[0] or 0
     regions = staged(_regions(docs.select("doc_id", "text"), _bitmap(seed_rows), longest), "seed-regions")
-    hits = regions.select("region", F.explode("seeds").alias("seed")).join(seed_rows, "seed")
-    pairs = staged(hits.groupBy("region", "item").agg(F.count("*").alias("n"), F.min("seed").alias("seed")), "seed-pairs")
-    alone = pairs.where("n = 1").groupBy("seed").agg(F.count("*").alias("times"))
-    common = alone.where(F.col("times") > F.greatest(F.lit(docs.count() / RARE), F.lit(2)))
-    likely = pairs.where("n > 1").select("region", "item").unionByName(
-        pairs.where("n = 1").join(common, "seed", "left_anti").select("region", "item"))
-    aligned = likely.join(regions.select("region", "doc_id", "start", "words"), "region").join(
+    # Copies of a region are aligned once, and their documents joined to the result.
+    distinct = staged(regions.select("region", "words", "seeds").dropDuplicates(["region"]), "distinct-regions")
+    pairs = distinct.select("region", F.explode("seeds").alias("seed")).join(seed_rows, "seed").select("region", "item").distinct()
+    aligned = pairs.join(distinct.select("region", "words"), "region").join(
         items.select("item", "item_id", "item_words"), "item").select(
-        "doc_id", "item_id", "start", alignment("item_words", "words").alias("a"))
-    good = aligned.where(F.col("a.score") >= least_score)
+        "region", "item_id", alignment(least_score)("item_words", "words").alias("a")).where(F.col("a.score") >= least_score)
+    good = aligned.join(regions.select("region", "doc_id", "start"), "region")
     best = good.groupBy("doc_id", "item_id").agg(F.max(F.struct(
         F.col("a.score").alias("score"), (F.col("start") + F.col("a.begin")).alias("first_word"),
         (F.col("start") + F.col("a.end") - 1).alias("last_word"))).alias("b"))

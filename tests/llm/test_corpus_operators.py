@@ -231,6 +231,15 @@ def test_edited_benchmark_items_are_found(spark):
     assert [r.doc_id for r in decontaminate.drop_leaks(_docs(spark, texts), benchmark).orderBy("doc_id").collect()] == [0, 3, 4]
 
 
+def test_an_edited_item_is_found_however_many_documents_hold_it(spark):
+    item = [f"w{k}" for k in range(18)]
+    edited = " ".join("other" if k > 2 and k % 3 == 0 else w for k, w in enumerate(item))
+    docs = [(i, f"{_text(random.Random(i % 6), 40)} {edited} {_text(random.Random(i % 6 + 50), 40)}") for i in range(12)]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, round(r.score, 2), r.first_word) for r in found) == [(i, 0.58, 40) for i in range(12)]
+
+
 def test_shards_are_even_and_grow_by_moving_little(spark, texts):
     docs = _docs(spark, [*texts, *[_text(random.Random(i), 40) for i in range(400)]])
     rows = shards.shard_documents(docs, 4).collect()
