@@ -5,8 +5,10 @@ arrivals of a Poisson process whose rate is its weight; each arrival falls on
 one of the signature's components, which keeps the shingle that reached it
 first. Once all components are taken, shingles whose next arrival comes later
 than the slowest component are done, so long texts stop early. Two texts agree
-in a component with their probability Jaccard similarity. Texts that agree in
-a whole band become candidates, and exact Jaccard similarity decides.
+in a component with their probability Jaccard similarity. A text that repeats
+shingles also gets a signature with equal weights, since passages that only one
+text repeats lower the weighted similarity. Texts that agree in a whole band
+become candidates, and exact Jaccard similarity decides.
 
 Exact copies are collapsed first. Candidate links are joined into candidate
 groups, and a group is verified as a whole, so a link between different texts
@@ -77,17 +79,20 @@ def _signature_bands(texts: pa.Array) -> list[list[int]]:
             out.append([])
             continue
         shingles, n = np.unique(found[low:high], return_counts=True)
-        rows = signature(shingles, 1 + np.log(n), BANDS * ROWS).reshape(BANDS, ROWS)
-        band = salt
-        for k in range(ROWS):
-            band = mix(band * _STEP + rows[:, k])
-        out.append(band.view(np.int64).tolist())
+        keys: set[int] = set()
+        for weights in [np.ones(len(n)), 1 + np.log(n)][:1 + int(n.max() > 1)]:
+            rows = signature(shingles, weights, BANDS * ROWS).reshape(BANDS, ROWS)
+            band = salt
+            for k in range(ROWS):
+                band = mix(band * _STEP + rows[:, k])
+            keys.update(band.view(np.int64).tolist())
+        out.append(sorted(keys))
     return out
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def bands(texts: pa.Array) -> pa.Array:
-    """Bucket keys of a text, one per band; none for texts without shingles."""
+    """Bucket keys of a text, one per band and signature; none for texts without shingles."""
     out: list[list[int]] = []
     for k in range(0, len(texts), 1000):
         out += _signature_bands(texts[k:k + 1000])

@@ -209,6 +209,16 @@ def test_near_duplicates_match_brute_force(spark, texts, block):
         assert minhash.report(_docs(spark, [])).count() == 0
 
 
+def test_similar_texts_meet_also_if_one_repeats_a_passage():
+    for seed in range(60):
+        words = _text(random.Random(seed), 204).split()
+        longer = words + words[:44] * 50 + _text(random.Random(seed + 1000), 24).split()
+        a, b = ({tuple(x[k:k + 5]) for k in range(len(x) - 4)} for x in (words, longer))
+        assert len(a & b) >= minhash.SIMILAR * len(a | b)
+        first, second = minhash._signature_bands(minhash.pa.array([" ".join(words), " ".join(longer)]))
+        assert set(first) & set(second)
+
+
 def test_token_counts_splice_to_the_whole_text():
     definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
     counter = token_counts.Counter(definition, chunk=60, overlap=8)
