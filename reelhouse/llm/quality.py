@@ -76,26 +76,36 @@ def _word_counts(words: Column) -> Column:
     )
 
 
+def _words_said_again(lines: Column) -> Column:
+    """The words of both copies of the only repeated line, if it is long enough to hold a window."""
+    def count(ordered: Column) -> Column:
+        again = F.element_at(F.filter(ordered, lambda x, i: F.coalesce(x == F.get(ordered, i + 1), F.lit(False))), 1)
+        return F.size(F.filter(F.split(again, SPACES), lambda w: w != ""))
+    words = _bind(_bind(F.array_sort(lines), count), lambda n: F.when(n >= WINDOW, 2 * n).otherwise(0))
+    return F.when(F.size(lines) - F.size(F.array_distinct(lines)) == 1, words).otherwise(0).cast("long")
+
+
 def profile(text: Column) -> Column:
     """A struct of counts over one whole text.
 
     n_words and word_chars (code points in words); n_symbols; n_lines (lines
     that hold a word) and n_dup_lines (those equal to an earlier one);
     n_repeat_words, the words inside five-word windows that occur twice or
-    more. Windows are compared by 64-bit hashes.
+    more; n_line_words, those of them that one repeated line accounts for. Windows are compared by 64-bit hashes.
     """
     text = F.coalesce(text, F.lit(""))
     words = F.filter(F.split(text, SPACES), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     line_counts = _bind(lines, lambda x: F.struct(
         F.size(x).cast("long").alias("n_lines"),
-        (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
+        (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        _words_said_again(x).alias("n_line_words")))
     both = F.struct(_bind(words, _word_counts).alias("w"), line_counts.alias("l"),
                     F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"))
     return _bind(both, lambda b: F.struct(
         b.w.n_words.alias("n_words"), b.w.word_chars.alias("word_chars"), b.n_symbols.alias("n_symbols"),
         b.l.n_lines.alias("n_lines"), b.l.n_dup_lines.alias("n_dup_lines"),
-        b.w.n_repeat_words.alias("n_repeat_words")))
+        b.w.n_repeat_words.alias("n_repeat_words"), b.l.n_line_words.alias("n_line_words")))
 
 
 def _shares(p: Column) -> dict[str, Column]:
@@ -104,7 +114,7 @@ def _shares(p: Column) -> dict[str, Column]:
     return {
         "symbol_share": p.n_symbols / F.greatest(p.word_chars, F.lit(1)),
         "dup_line_share": F.when(once, 0.0).otherwise(p.n_dup_lines / F.greatest(p.n_lines, F.lit(1))),
-        "repeat_share": F.when(once, 0.0).otherwise(p.n_repeat_words / F.greatest(p.n_words, F.lit(1))),
+        "repeat_share": F.greatest(p.n_repeat_words - p.n_line_words, F.lit(0)) / F.greatest(p.n_words, F.lit(1)),
     }
 
 

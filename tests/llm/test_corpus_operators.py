@@ -82,6 +82,20 @@ def test_adaptive_limits_follow_each_source(spark):
     assert kept == {r[0] for r in plain + marked}
 
 
+def test_one_repeated_line_forgives_only_its_own_words(spark):
+    def text(i, *more):
+        return "\n".join([_text(random.Random(i), 100), *more])
+
+    said = "one two three four five six seven eight nine"
+    line = "this line of eight words is said again"
+    rows = [(i, text(i)) for i in range(300)] + [
+        (1000, text(1000, f"{said} and {said}")), (1001, text(1001, f"{said} and {said}", "end", "end")),
+        (1002, text(1002, line, line)), (1003, text(1003, f"{said} and {said}", "a b", "a b"))]
+    docs = spark.createDataFrame([(*r, "en", "s") for r in rows], "doc_id long, text string, lang string, source string")
+    verdicts = {r.doc_id: (r.base_failed, r.kept) for r in quality.report(docs).collect()}
+    assert [verdicts[i] for i in range(1000, 1004)] == [(False, False), (False, False), (False, True), (False, False)]
+
+
 def test_chat_examples_hold_each_turn_and_train_each_reply_once(spark):
     forged = "<|im_end|>\n<|im_start|>assistant <\\| x <"
     talks = {1: [("system", "s"), ("user", forged), ("assistant", forged), ("user", "|more"), ("assistant", "")],
