@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.llm import backoff, byte_bpe, decontaminate, minhash, quality, shards, token_counts, warc
+from reelhouse.llm import (
+    backoff,
+    byte_bpe,
+    centroids,
+    decontaminate,
+    minhash,
+    quality,
+    resampling,
+    shards,
+    token_counts,
+    vectors,
+    warc,
+)
 from reelhouse.session import scratch_path
 
 
@@ -45,3 +57,16 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     return byte_bpe.round_trip(_table(spark, base_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return centroids.cluster_vectors(_table(spark, base_dir, "embeddings"))
+
+
+def vector_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return vectors.near_duplicates(_table(spark, base_dir, "embeddings"))
+
+
+def benchmark_like_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents drawn to resemble the benchmark's texts."""
+    return resampling.sample_like(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
