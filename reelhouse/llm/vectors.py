@@ -206,9 +206,10 @@ def _balls(distinct: DataFrame) -> DataFrame:
     chosen = met.groupBy("digest").agg(F.max_by("ball", F.struct("n", "ball")).alias("ball"))
     members = staged(distinct.drop("buckets").join(chosen, "digest"), "near-copies")
     kind = "float32" if dict(distinct.dtypes)["embedding"] == "array<float>" else "float64"
-    centres = members.groupBy("ball").agg(
+    # Stored, so that the join below reads plain shuffles, which adaptive execution splits for large groups.
+    centres = staged(members.groupBy("ball").agg(
         Summarizer.mean(array_to_vector(F.col("embedding").cast("array<double>"))).alias("mean"),
-        F.count("*").alias("n")).where("n > 1").select("ball", vector_to_array("mean", kind).alias("centre"))
+        F.count("*").alias("n")).where("n > 1").select("ball", vector_to_array("mean", kind).alias("centre")), "centres")
     inside = members.join(centres, "ball").withColumn("angle", _angle("embedding", "centre")).where(
         F.col("angle") <= math.acos(SIMILAR) / 2 - _SAFE)
     # A ball's name must differ from that of its first vector, which may lie outside.
