@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.current import rental_state
-from reelhouse.plans import access, approx, graphs, layouts, models, quality, refresh, reports, upkeep
+from reelhouse.plans import access, approx, desk, graphs, layouts, models, quality, refresh, reports, upkeep
 from reelhouse.plans import analytics as A
 from reelhouse.plans import operations as ops
 from reelhouse.plans import warehouse as W
@@ -105,44 +105,38 @@ def late_fees(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.late_fees(_src(spark, base_dir))
 
 
-def register_returns(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decide every return call, then write the rental and inventory rows it changes; returns the outcomes."""
-    src = _src(spark, base_dir)
-    out = scratch_path(spark, "register-returns")
-    decided = storage.save_table(ops.return_outcomes(src), f"{out}/outcomes")
-    rentals, inventory = ops.apply_returns(src.rental, src.inventory, decided)
-    storage.save_table(rentals, f"{out}/rental")
-    storage.save_table(inventory, f"{out}/inventory")
-    return decided.select(*ops.OUTCOME_COLUMNS)
+def _desk(spark: SparkSession, base_dir: str, store: str | None) -> desk.Desk:
+    return desk.Desk(_src(spark, base_dir), store or scratch_path(spark, "desk"))
 
 
-def late_fee_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write a payment for each positive fee of an accepted return, to be appended to the payment table."""
-    src = _src(spark, base_dir)
-    out = scratch_path(spark, "late-fee-payments")
-    decided = storage.save_table(ops.return_outcomes(src), f"{out}/outcomes")
-    return storage.save_table(ops.late_fee_payments(src, decided), f"{out}/payment")
+# These jobs commit what they do to ``store``, where later runs find it; without one they use a new folder.
 
+def register_returns(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Decide every return call and close the rentals that came back; returns the outcomes."""
+    return _desk(spark, base_dir, store).apply(desk.RETURN).select(
+        "call_id", "rental_id", "status", F.col("called_at").alias("returned_at"), "fee")
 
-def register_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decide every rental call, then write the accepted rentals as new rows; returns the outcomes."""
-    src = _src(spark, base_dir)
-    out = scratch_path(spark, "register-rentals")
-    decided = storage.save_table(ops.register_rentals(src), f"{out}/outcomes")
-    storage.save_table(ops.new_rental_rows(decided), f"{out}/rental")
-    return decided.drop("called_at")
 
+def late_fee_payments(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Register returns, then add a payment for each positive late fee; returns these payments."""
+    return _desk(spark, base_dir, store).charge_late_fees()
 
-def onboard_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply every sign-up call and write the rows it adds: addresses, patrons and countries; returns the outcomes."""
-    src = _src(spark, base_dir)
-    out = scratch_path(spark, "onboard-customers")
-    outcomes, addresses, patrons, countries = ops.onboard_customers(src)
-    decided = storage.save_table(outcomes, f"{out}/outcomes")
-    storage.save_table(addresses, f"{out}/address")
-    storage.save_table(patrons, f"{out}/patron")
-    storage.save_table(countries, f"{out}/country")
-    return decided
+
+def register_rentals(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Decide every rental call and add the accepted rentals; returns the outcomes."""
+    return _desk(spark, base_dir, store).apply(desk.RENT).select(
+        "call_id", "status", "rental_id", "rental_date", "inventory_id", "customer_id", "staff_id")
+
+
+def onboard_customers(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Apply every sign-up call, adding customers, addresses, cities and countries; returns the outcomes."""
+    return _desk(spark, base_dir, store).apply(desk.SIGN_UP).select(
+        "call_id", "status", "country_id", "city_id", "address_id", "customer_id")
+
+
+def call_log_replay(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Apply sign-ups, rentals and returns in the order of the log; returns the outcomes."""
+    return desk.call_log_replay(_desk(spark, base_dir, store))
 
 
 def staff_late_fee_collection(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
+from reelhouse.sources.schemas import SOURCE_SCHEMAS
+
 SNOWFLAKE = "snowflake"
 STAR = "star"
 LAYOUTS = (SNOWFLAKE, STAR)
@@ -89,10 +91,31 @@ FACT_STAR = TableSpec(
     ("rental_id",), ("rental_id",), {},
     (("film_id", "film", "film_id"),) + _FACT_REFERENCES)
 
+# What the rental desk's jobs have done since the extract: the outcome of each applied call, and new
+# rows for the raw tables. Countries are listed, as one without an address is in no raw table.
+DESK = "desk"
+
+CALL_OUTCOME = TableSpec(
+    "outcome",
+    (("call_id", _L, False), ("routine", _S, False), ("status", _S, False), ("called_at", T.TimestampNTZType(), True),
+     ("country_id", _L, True), ("city_id", _L, True), ("address_id", _L, True), ("customer_id", _L, True),
+     ("rental_id", _L, True), ("rental_date", T.TimestampNTZType(), True), ("inventory_id", _L, True),
+     ("staff_id", _L, True), ("fee", T.DecimalType(10, 2), True)),
+    ("call_id",), ("call_id",))
+
+COUNTRY = TableSpec("country", (("country_id", _L, False), ("country", _S, False)), ("country_id",), ("country_id",))
+
+
+def _raw(name: str, key: str) -> TableSpec:
+    return TableSpec(name, tuple((f.name, f.dataType, True) for f in SOURCE_SCHEMAS[name].fields), (key,), (key,))
+
+
 # Load order matters: parents before children.
 TABLES: dict[str, tuple[TableSpec, ...]] = {
     SNOWFLAKE: (DIM_CATEGORY, DIM_STORE, DIM_TIME, DIM_FILM_SNOWFLAKE, BRIDGE_SNOWFLAKE, FACT_SNOWFLAKE),
     STAR: (DIM_STORE, DIM_TIME, DIM_FILM_STAR, FACT_STAR, BRIDGE_STAR),
+    DESK: (CALL_OUTCOME, COUNTRY, _raw("address", "address_id"), _raw("patron", "customer_id"),
+           _raw("rental", "rental_id"), _raw("inventory", "inventory_id"), _raw("payment", "payment_id")),
 }
 
 

@@ -50,12 +50,21 @@ def _copy_rates(src: Sources) -> DataFrame:
         src.film.select("film_id", "rental_rate"), "film_id", "left").drop("film_id")
 
 
-def _return_calls_with_rentals(src: Sources, grace_days: int) -> DataFrame:
+def _return_calls_with_rentals(src: Sources, grace_days: int, made: DataFrame | None = None) -> DataFrame:
     returns = calls_of(src.routine_calls, "register_return", "rental_id", "called_at")
-    rentals = current_rentals(src.rental).select(
-        "rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id",
-        F.lit(True).alias("_found"))
-    joined = returns.join(rentals, "rental_id", "left").join(_copy_rates(src), "inventory_id", "left")
+    # Only rentals that a call names are ranked by version.
+    named = src.rental.join(returns.select("rental_id").distinct(), "rental_id", "left_semi")
+    rental_columns = ["rental_date", "inventory_id", "customer_id", "return_date", "staff_id"]
+    rentals = current_rentals(named).select("rental_id", *rental_columns, F.lit(True).alias("_found"))
+    if made is not None:
+        rentals = rentals.withColumn("_made_by", F.lit(None).cast("long")).unionByName(made.select(
+            "rental_id", "rental_date", "inventory_id", "customer_id", F.lit(None).cast("timestamp_ntz").alias("return_date"),
+            "staff_id", F.lit(True).alias("_found"), F.col("call_id").alias("_made_by")))
+    joined = returns.join(rentals, "rental_id", "left")
+    if made is not None:  # a rental is unknown to the calls before the one that made it
+        known = F.col("_made_by").isNull() | (F.col("_made_by") < F.col("call_id"))
+        joined = joined.withColumns({c: F.when(known, F.col(c)) for c in [*rental_columns, "_found"]}).drop("_made_by")
+    joined = joined.join(_copy_rates(src), "inventory_id", "left")
     late = timing.days_late(F.col("rental_date"), F.col("called_at"), grace_days)
     return joined.select(
         "*",
@@ -74,15 +83,18 @@ def late_fees(src: Sources, grace_days: int = timing.GRACE_DAYS) -> DataFrame:
     return rows.select("call_id", "rental_id", "rental_days", "days_late", F.col("fee").cast(FEE_TYPE))
 
 
-def return_outcomes(src: Sources, grace_days: int = timing.GRACE_DAYS) -> DataFrame:
+def return_outcomes(src: Sources, grace_days: int = timing.GRACE_DAYS, made: DataFrame | None = None) -> DataFrame:
     """Status and fee of every logged return call, as if applied one by one in call_id order.
 
+    ``made`` are accepted rows of register_rentals from the same log; calls
+    after them may return them.
+
     A rental open in the current state is closed by its first call whose fee fits
     the money type; its earlier calls overflowed and its later calls find it
     returned. The first accepted call per rental is an aggregate keyed by
     rental_id, so a rental with many calls is combined map-side.
     """
-    rows = _return_calls_with_rentals(src, grace_days)
+    rows = _return_calls_with_rentals(src, grace_days, made)
     overflow = F.coalesce(~timing.fits_money(F.col("fee")), F.lit(False))
     acceptable = F.col("_found") & F.col("return_date").isNull() & ~overflow
     first_ok = (
@@ -165,15 +177,20 @@ def staff_late_fee_collection(src: Sources) -> DataFrame:
         F.count(F.lit(1)).alias("n_fees"), F.sum("amount").cast("decimal(15,2)").alias("fees"))
 
 
-def register_rentals(src: Sources) -> DataFrame:
+def register_rentals(src: Sources, signed_up: DataFrame | None = None) -> DataFrame:
     """Validate every logged rental call and give accepted ones consecutive new rental ids.
 
     A copy already on loan, or requested twice in the batch, is still rented.
+    ``signed_up`` holds customers from the same log (customer_id, call_id);
+    calls after theirs may name them.
     """
     calls = calls_of(src.routine_calls, "register_rental", "called_at", "rental_date", "inventory_id",
                      "customer_id", "staff_id")
     copies = src.inventory.select("inventory_id", F.lit(True).alias("_copy")).dropDuplicates(["inventory_id"])
-    patrons = src.patron.select("customer_id", F.lit(True).alias("_patron")).dropDuplicates(["customer_id"])
+    patrons = src.patron.select("customer_id", F.lit(None).cast("long").alias("_signed_up_by")).dropDuplicates(["customer_id"])
+    if signed_up is not None:
+        patrons = patrons.unionByName(signed_up.select("customer_id", F.col("call_id").alias("_signed_up_by")))
+    patrons = patrons.withColumn("_patron", F.lit(True))
     staff = src.staff.select("staff_id", F.lit(True).alias("_staff")).dropDuplicates(["staff_id"])
     checked = (
         calls.join(copies, "inventory_id", "left").join(patrons, "customer_id", "left")
@@ -182,6 +199,7 @@ def register_rentals(src: Sources) -> DataFrame:
     valid = (
         F.col("rental_date").isNotNull() & F.col("_copy").isNotNull()
         & F.col("_patron").isNotNull() & F.col("_staff").isNotNull()
+        & (F.col("_signed_up_by").isNull() | (F.col("_signed_up_by") < F.col("call_id")))
     )
     checked = checked.withColumn("status", F.when(valid, F.lit(OK)).otherwise(F.lit(INVALID)))
     top = src.rental.agg(F.max("rental_id")).first()[0] or 0

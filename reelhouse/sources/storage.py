@@ -1,8 +1,8 @@
-"""Warehouse storage on plain Parquet with all-or-nothing batches.
+"""Table storage on plain Parquet with all-or-nothing batches, for warehouses and the rental desk.
 
-A warehouse folder holds one sub-folder per table, an ``_attempts`` table of
+A folder holds one sub-folder per table, an ``_attempts`` table of
 batch numbers started and a ``_commits`` table.
-Every refresh writes its new rows for each table under ``batch_id=<n>`` and,
+Every job writes its new rows for each table under ``batch_id=<n>`` and,
 only after all tables are written, appends one row for batch n to
 ``_commits``. Readers see only committed batches, so a run stopped mid-write
 leaves nothing visible, and a rerun takes a fresh batch number instead of
@@ -104,8 +104,11 @@ def read_warehouse(spark: SparkSession, root: str, layout: str) -> dict[str, Dat
         if not batches:
             out[s.name] = spark.createDataFrame([], s.schema)
             continue
-        schema = s.schema.add("batch_id", T.LongType())
-        df = spark.read.schema(schema).parquet(_table_dir(root, s.name))
+        path = _table_dir(root, s.name)
+        if not _exists(spark, path):  # no batch has had rows for it
+            out[s.name] = spark.createDataFrame([], s.schema)
+            continue
+        df = spark.read.schema(s.schema.add("batch_id", T.LongType())).parquet(path)
         out[s.name] = df.where(F.col("batch_id").isin(batches)).drop("batch_id")
     return out
 
@@ -124,13 +127,16 @@ def next_batch_id(spark: SparkSession, root: str, layout: str) -> int:
 
 def stage_batch(spark: SparkSession, root: str, layout: str, rows: dict[str, DataFrame],
                 batch_id: int) -> dict[str, DataFrame]:
-    """Write one batch of new rows to every table without committing it; return the staged rows.
+    """Write one batch of new rows without committing it; return the staged rows.
 
-    Readers of the warehouse do not see a staged batch until commit_batch runs.
+    Tables without an entry in ``rows`` get none. Readers do not see a staged
+    batch until commit_batch runs.
     """
     _record_attempt(spark, root, batch_id)
     staged: dict[str, DataFrame] = {}
     for s in TABLES[layout]:
+        if s.name not in rows:
+            continue
         target = f"{_table_dir(root, s.name)}/batch_id={batch_id}"
         conform(rows[s.name], s.schema).write.mode("errorifexists").parquet(target)
         staged[s.name] = spark.read.schema(s.schema).parquet(target)
