@@ -6,16 +6,18 @@ These are the entry points a scheduler calls; each returns a lazy DataFrame
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators.current import rental_state
-from reelhouse.plans import access, approx, desk, graphs, layouts, models, quality, refresh, reports, upkeep
+from reelhouse.plans import access, approx, desk, graphs, layouts, models, quality, rebuild, refresh, reports, upkeep
 from reelhouse.plans import analytics as A
 from reelhouse.plans import operations as ops
 from reelhouse.plans import warehouse as W
 from reelhouse.session import scratch_path
 from reelhouse.sources import storage
+from reelhouse.sources.replica import Replica
 from reelhouse.sources.tables import Sources, table_path
 from reelhouse.streaming import calls as stream_calls
 from reelhouse.streaming import landing
@@ -99,6 +101,11 @@ def star_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return _refresh(spark, base_dir, layouts.STAR)
 
 
+def warehouse_rebuild(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Load the snowflake warehouse at ``root``, or a new one, anew; returns what failed which check."""
+    return rebuild.rebuild(spark, _src(spark, base_dir), root or scratch_path(spark, "snowflake-warehouse")).drop("row")
+
+
 # Rental operations -------------------------------------------------------------------------
 
 def late_fees(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -276,16 +283,22 @@ def source_orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.source_orphan_references(_src(spark, base_dir))
 
 
-def rental_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the rental extract into new version and current-state tables under the checkpoint folder.
+def _replica(spark: SparkSession, store: str | None) -> Replica:
+    return quality.rental_replica(spark, store or scratch_path(spark, "rental-replica"))
 
-    The version table (one row per rental and last_update) is what later
-    extracts are merged into; the current-state table is written from it.
-    """
-    src = _src(spark, base_dir)
-    out = scratch_path(spark, "rental-current-state")
-    versions = storage.save_table(quality.merge_rental_versions(None, src.rental), f"{out}/versions")
-    return storage.save_table(rental_state(versions), f"{out}/current")
+
+def rental_current_state(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the rental extract into the replica in ``store``, or in a new one; returns all current rentals."""
+    return quality.rental_current_state(_src(spark, base_dir), _replica(spark, store))
+
+
+LAST_SYNC = dt.datetime(2024, 7, 1)
+
+
+def rental_replica_sync(spark: SparkSession, base_dir: str, store: str | None = None,
+                        since: dt.datetime = LAST_SYNC) -> DataFrame:
+    """Merge what was captured since the last synchronisation into the replica; returns the changes."""
+    return quality.rental_replica_sync(_src(spark, base_dir), _replica(spark, store), since)
 
 
 # Links -------------------------------------------------------------------------------------

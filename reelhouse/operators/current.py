@@ -26,17 +26,6 @@ def current_rentals(rental: DataFrame) -> DataFrame:
     )
 
 
-def rental_state(rental: DataFrame) -> DataFrame:
-    """Current row of every rental plus the number of distinct versions captured."""
-    versions = rental.select(*RENTAL_COLUMNS).dropDuplicates(["rental_id", "last_update"])
-    latest = F.max_by(F.struct(*[F.col(c) for c in RENTAL_COLUMNS]), F.col("last_update"))
-    return (
-        versions.groupBy("rental_id")
-        .agg(latest.alias("_row"), F.count(F.lit(1)).cast("int").alias("versions"))
-        .select(*[F.col("_row")[c].alias(c) for c in RENTAL_COLUMNS], "versions")
-    )
-
-
 def distinct_payments(payment: DataFrame) -> DataFrame:
     """One row per payment_id; repeated payment rows are exact copies."""
     return payment.dropDuplicates(["payment_id"])

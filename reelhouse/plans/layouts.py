@@ -91,6 +91,12 @@ FACT_STAR = TableSpec(
     ("rental_id",), ("rental_id",), {},
     (("film_id", "film", "film_id"),) + _FACT_REFERENCES)
 
+# A rebuilt snowflake warehouse also keeps the rows that it set aside, once per check they failed.
+REBUILT = "rebuilt"
+QUARANTINE = TableSpec(
+    "quarantine", (("check", _S, False), ("table_name", _S, False), ("column_name", _S, False), ("key_value", _S, True),
+                   ("row", _S, False)), (), ("key_value",))
+
 # What the rental desk's jobs have done since the extract: the outcome of each applied call, and new
 # rows for the raw tables. Countries are listed, as one without an address is in no raw table.
 DESK = "desk"
@@ -114,6 +120,7 @@ def _raw(name: str, key: str) -> TableSpec:
 TABLES: dict[str, tuple[TableSpec, ...]] = {
     SNOWFLAKE: (DIM_CATEGORY, DIM_STORE, DIM_TIME, DIM_FILM_SNOWFLAKE, BRIDGE_SNOWFLAKE, FACT_SNOWFLAKE),
     STAR: (DIM_STORE, DIM_TIME, DIM_FILM_STAR, FACT_STAR, BRIDGE_STAR),
+    REBUILT: (DIM_CATEGORY, DIM_STORE, DIM_TIME, DIM_FILM_SNOWFLAKE, BRIDGE_SNOWFLAKE, FACT_SNOWFLAKE, QUARANTINE),
     DESK: (CALL_OUTCOME, COUNTRY, _raw("address", "address_id"), _raw("patron", "customer_id"),
            _raw("rental", "rental_id"), _raw("inventory", "inventory_id"), _raw("payment", "payment_id")),
 }

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.checks import key_text
-from reelhouse.operators.current import RENTAL_COLUMNS, rental_state
+from reelhouse.operators.current import RENTAL_COLUMNS
 from reelhouse.sources import storage
+from reelhouse.sources.replica import BUCKET_KEYS, Replica
 from reelhouse.sources.schemas import SOURCE_KEYS, SOURCE_REFERENCES, SOURCE_SCHEMAS
 from reelhouse.sources.tables import Sources, read_source, table_path, verify_file_schema
 
@@ -66,21 +69,28 @@ def source_orphan_references(src: Sources) -> DataFrame:
     return out
 
 
-def merge_rental_versions(stored: DataFrame | None, extract: DataFrame) -> DataFrame:
-    """Upsert a change extract into the table of rental versions (one row per rental and last_update).
+def rental_replica(spark: SparkSession, root: str, bucket_keys: int = BUCKET_KEYS) -> Replica:
+    """The stored current state of all rentals."""
+    return Replica(spark, root, SOURCE_SCHEMAS["rental"], "rental_id", "last_update", bucket_keys)
 
-    Keeping every distinct version, not just the latest, makes the merge
-    idempotent and order-free: any split of the extract, in any order and
-    repeated, gives the same table.
-    """
-    fresh = extract.select(*RENTAL_COLUMNS)
-    both = fresh if stored is None else stored.select(*RENTAL_COLUMNS).unionByName(fresh)
-    return both.dropDuplicates(["rental_id", "last_update"])
 
+def rental_current_state(src: Sources, replica: Replica) -> DataFrame:
+    """Merge the extract into the replica; one row per rental with how many versions of it were captured."""
+    replica.merge(src.rental)
+    return replica.read().select(*RENTAL_COLUMNS, F.size("captured").alias("versions"))
 
-def rental_current_state(src: Sources, stored_versions: DataFrame | None = None) -> DataFrame:
-    """One row per rental: its latest version and how many distinct versions were captured."""
-    return rental_state(merge_rental_versions(stored_versions, src.rental))
+
+def rental_replica_sync(src: Sources, replica: Replica, since: dt.datetime) -> DataFrame:
+    """Bring the replica up to date with the rows captured at or after ``since``; one row per changed rental.
+
+    An empty replica is first filled with what was captured before.
+    """
+    is_new = F.col("last_update") >= F.lit(since.isoformat(" ")).cast("timestamp_ntz")
+    if replica.read().isEmpty():
+        replica.merge(src.rental.where(~is_new))
+    return replica.merge(src.rental.where(is_new)).select(
+        "rental_id", F.when(F.col("old").isNull(), F.lit("insert")).otherwise(F.lit("update")).alias("action"),
+        F.col("old.return_date").alias("old_return_date"), "return_date", "last_update")
 
 
 SOURCE_INGEST_SQL = " UNION ALL ".join(
@@ -108,3 +118,15 @@ SELECT * EXCLUDE (version_rank, n) , CAST(n AS INT) AS versions FROM (
          count(DISTINCT last_update) OVER (PARTITION BY rental_id) AS n
   FROM rental) WHERE version_rank = 1
 """
+
+RENTAL_REPLICA_SYNC_SQL = """
+WITH later AS (
+  SELECT * FROM rental WHERE last_update >= TIMESTAMP '2024-07-01'
+  QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1),
+held AS (
+  SELECT * FROM rental WHERE last_update < TIMESTAMP '2024-07-01'
+  QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1)
+SELECT l.rental_id, CASE WHEN h.rental_id IS NULL THEN 'insert' ELSE 'update' END AS action,
+       h.return_date AS old_return_date, l.return_date, l.last_update
+FROM later l LEFT JOIN held h ON l.rental_id = h.rental_id
+"""

@@ -51,14 +51,19 @@ def time_rows(returned: DataFrame) -> DataFrame:
         F.dayofmonth(d).alias("day"), F.month(d).alias("month"), F.year(d).alias("year"))
 
 
+def _returned(rental: DataFrame) -> DataFrame:
+    return current_rentals(rental).where(F.col("return_date").isNotNull())
+
+
 def returned_rentals(src: Sources) -> DataFrame:
-    return current_rentals(src.rental).where(F.col("return_date").isNotNull())
+    return _returned(src.rental)
 
 
 def warehouse_time(src: Sources, wh: Warehouse | None = None) -> DataFrame:
-    """One row per returned current rental not loaded yet."""
-    rows = time_rows(returned_rentals(src))
-    return conform(insert_if_absent(rows, _stored(wh, "dim_time"), ["time_id"]), L.DIM_TIME.schema)
+    """One row per returned current rental not loaded yet; loaded ones drop out before versions are ranked."""
+    stored = _stored(wh, "dim_time")
+    loaded = None if stored is None else stored.select(F.col("time_id").alias("rental_id"))
+    return conform(time_rows(_returned(insert_if_absent(src.rental, loaded, ["rental_id"]))), L.DIM_TIME.schema)
 
 
 def _film_ids(src: Sources) -> DataFrame:
@@ -109,14 +114,20 @@ def actor_bridge(src: Sources, wh: Warehouse | None = None, layout: str = L.SNOW
     return conform(numbered, bridge_spec.schema)
 
 
-def qualifying_payments(src: Sources) -> DataFrame:
+def qualifying_payments(src: Sources, loaded: DataFrame | None = None) -> DataFrame:
     """Payments of returned current rentals whose copy, film, staff member and store all exist.
 
     Carries the film of the copy, the store of the serving staff member and the
-    rental's return_date, one row per payment_id.
+    rental's return_date, one row per payment_id. ``loaded`` has one column of
+    keys already in the warehouse: their payments drop out first, and only
+    rentals that the others name are ranked and joined.
     """
-    rentals = returned_rentals(src).select("rental_id", "inventory_id", "staff_id", "return_date")
     payments = src.payment.select("payment_id", "rental_id", "amount").where(F.col("rental_id").isNotNull())
+    rental = src.rental
+    if loaded is not None:
+        payments = insert_if_absent(payments, loaded, loaded.columns)
+        rental = rental.join(payments.select("rental_id").distinct(), "rental_id", "left_semi")
+    rentals = _returned(rental).select("rental_id", "inventory_id", "staff_id", "return_date")
     copies = src.inventory.select("inventory_id", "film_id").join(_film_ids(src), "film_id", "left_semi")
     staff_store = src.staff.select("staff_id", "store_id").join(src.store.select("store_id"), "store_id",
                                                                  "left_semi")
@@ -133,14 +144,18 @@ def qualifying_payments(src: Sources) -> DataFrame:
 
 def snowflake_fact(src: Sources, wh: Warehouse | None = None) -> DataFrame:
     """One fact row per qualifying payment; stored payment_ids are skipped."""
-    rows = qualifying_payments(src)
-    return conform(insert_if_absent(rows, _stored(wh, "fact_rental"), ["payment_id"]), L.FACT_SNOWFLAKE.schema)
+    return conform(qualifying_payments(src, _loaded_facts(wh, "payment_id")), L.FACT_SNOWFLAKE.schema)
+
+
+def _loaded_facts(wh: Warehouse | None, key: str) -> DataFrame | None:
+    stored = _stored(wh, "fact_rental")
+    return None if stored is None else stored.select(key)
 
 
-def star_fact_rows(src: Sources) -> DataFrame:
+def star_fact_rows(src: Sources, loaded: DataFrame | None = None) -> DataFrame:
     """One row per returned rental with its lowest-numbered qualifying payment (keeps return_date)."""
     return (
-        qualifying_payments(src)
+        qualifying_payments(src, loaded)
         .groupBy("rental_id", "film_id", "store_id", "time_id", "return_date")
         .agg(F.min("payment_id").alias("payment_id"), F.min_by("amount", "payment_id").alias("amount"))
     )
@@ -148,8 +163,7 @@ def star_fact_rows(src: Sources) -> DataFrame:
 
 def star_fact(src: Sources, wh: Warehouse | None = None) -> DataFrame:
     """One fact row per returned rental; stored rentals never gain another payment."""
-    rows = star_fact_rows(src)
-    return conform(insert_if_absent(rows, _stored(wh, "fact_rental"), ["rental_id"]), L.FACT_STAR.schema)
+    return conform(star_fact_rows(src, _loaded_facts(wh, "rental_id")), L.FACT_STAR.schema)
 
 
 def dated_snowflake_fact(src: Sources) -> DataFrame:

@@ -35,7 +35,7 @@ def _table_dir(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.schema(_COMMIT_SCHEMA).parquet(path).limit(0).collect()
         return True
@@ -47,7 +47,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
     path = _table_dir(root, _COMMITS)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return []
     commits = spark.read.schema(_COMMIT_SCHEMA).parquet(path).select("batch_id", "table_name").distinct().collect()
     emptied = max((r[0] for r in commits if r[1] == _RESET), default=-1)
@@ -65,7 +65,7 @@ def _all_batches(spark: SparkSession, root: str) -> list[int]:
     """Batch numbers ever started in this warehouse, committed or not (two tiny tables, no data scan)."""
     seen: set[int] = set(committed_batches(spark, root))
     path = _table_dir(root, _ATTEMPTS)
-    if _exists(spark, path):
+    if path_exists(spark, path):
         seen |= {r[0] for r in spark.read.schema(_ATTEMPT_SCHEMA).parquet(path).select("batch_id").collect()}
     return sorted(seen)
 
@@ -105,7 +105,7 @@ def read_warehouse(spark: SparkSession, root: str, layout: str) -> dict[str, Dat
             out[s.name] = spark.createDataFrame([], s.schema)
             continue
         path = _table_dir(root, s.name)
-        if not _exists(spark, path):  # no batch has had rows for it
+        if not path_exists(spark, path):  # no batch has had rows for it
             out[s.name] = spark.createDataFrame([], s.schema)
             continue
         df = spark.read.schema(s.schema.add("batch_id", T.LongType())).parquet(path)
@@ -120,7 +120,7 @@ def next_batch_id(spark: SparkSession, root: str, layout: str) -> int:
     number is also probed directly and skipped while any table has its folder.
     """
     n = max(_all_batches(spark, root), default=0) + 1
-    while any(_exists(spark, f"{_table_dir(root, s.name)}/batch_id={n}") for s in TABLES[layout]):
+    while any(path_exists(spark, f"{_table_dir(root, s.name)}/batch_id={n}") for s in TABLES[layout]):
         n += 1
     return n
 
@@ -143,11 +143,18 @@ def stage_batch(spark: SparkSession, root: str, layout: str, rows: dict[str, Dat
     return staged
 
 
-def commit_batch(spark: SparkSession, root: str, batch_id: int, staged: dict[str, DataFrame]) -> dict[str, int]:
-    """Make a staged batch visible by appending its commit record."""
+def commit_batch(spark: SparkSession, root: str, batch_id: int, staged: dict[str, DataFrame],
+                 replace: bool = False) -> dict[str, int]:
+    """Make a staged batch visible by appending its commit record.
+
+    With ``replace``, the same record hides all earlier batches.
+    """
     counts = {name: df.count() for name, df in staged.items()}
     now = _dt.datetime.now().replace(microsecond=0)
-    marker = spark.createDataFrame([(batch_id, now, t, n) for t, n in counts.items()], _COMMIT_SCHEMA)
+    records = [(batch_id, now, t, n) for t, n in counts.items()]
+    if replace:
+        records.append((batch_id - 1, now, _RESET, 0))
+    marker = spark.createDataFrame(records, _COMMIT_SCHEMA)
     marker.coalesce(1).write.mode("append").parquet(_table_dir(root, _COMMITS))
     return counts
 

@@ -105,7 +105,7 @@ def test_stream_resumes_and_late_files_count_once(spark, sf_small):
     older.coalesce(1).write.parquet(f"{arriving}/part2")
     stream_rentals.rental_changes_stream(spark, f"{arriving}/*", f"{work}/state")
     again = stream_rentals.rental_changes_stream(spark, f"{arriving}/*", f"{work}/state")
-    batch = quality.rental_current_state(Sources(spark, sf_small))
+    batch = quality.rental_current_state(Sources(spark, sf_small), quality.rental_replica(spark, f"{work}/replica"))
     cols = batch.columns
     assert sorted(again.select(*cols).collect()) == sorted(batch.collect())
     shutil.rmtree(work)

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same
 from reelhouse import jobs
-from reelhouse.plans import access, analytics, approx, desk, graphs, operations, quality, refresh, reports, upkeep
+from reelhouse.plans import access, analytics, approx, desk, graphs, operations, quality, rebuild, refresh, reports, upkeep
 from reelhouse.plans import warehouse as W
 from reelhouse.streaming import calls as stream_calls
 
@@ -27,6 +27,8 @@ CASES = {
     "snowflake_refresh": (jobs.snowflake_refresh, refresh.SNOWFLAKE_REFRESH_SQL),
     "star_refresh": (jobs.star_refresh, refresh.STAR_REFRESH_SQL),
     "call_log_replay": (jobs.call_log_replay, desk.CALL_LOG_REPLAY_SQL),
+    "rental_replica_sync": (jobs.rental_replica_sync, quality.RENTAL_REPLICA_SYNC_SQL),
+    "warehouse_rebuild": (jobs.warehouse_rebuild, rebuild.WAREHOUSE_REBUILD_SQL),
     "late_fees": (jobs.late_fees, operations.LATE_FEES_SQL),
     "register_returns": (jobs.register_returns, operations.REGISTER_RETURNS_SQL),
     "late_fee_payments": (jobs.late_fee_payments, operations.LATE_FEE_PAYMENTS_SQL),
