@@ -12,7 +12,7 @@ from reelhouse.operators.current import RENTAL_COLUMNS
 from reelhouse.sources import storage
 from reelhouse.sources.replica import BUCKET_KEYS, Replica
 from reelhouse.sources.schemas import SOURCE_KEYS, SOURCE_REFERENCES, SOURCE_SCHEMAS
-from reelhouse.sources.tables import Sources, read_source, table_path, verify_file_schema
+from reelhouse.sources.tables import Sources, read_source, verify_schemas
 
 RAW_TABLES = tuple(SOURCE_SCHEMAS)
 
@@ -23,8 +23,7 @@ def source_ingest(spark: SparkSession, base_dir: str, staged_dir: str) -> DataFr
     All schemas are checked before anything is written, so one drifted file
     stops the whole ingest. Counts come from the staged copies.
     """
-    for name in RAW_TABLES:
-        verify_file_schema(spark, table_path(base_dir, name), SOURCE_SCHEMAS[name])
+    verify_schemas(spark, base_dir, RAW_TABLES)
     parts = []
     for name in RAW_TABLES:
         staged = storage.save_table(read_source(spark, base_dir, name, verify=False), f"{staged_dir}/{name}")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators.current import current_rentals
 from reelhouse.plans import analytics, approx, models, quality
 from reelhouse.sources.schemas import SOURCE_SCHEMAS
-from reelhouse.sources.tables import SchemaMismatch, Sources
+from reelhouse.sources.tables import SchemaMismatch, Sources, read_source
 from reelhouse.streaming import rentals as stream_rentals
 
 
@@ -123,6 +123,15 @@ def test_ingest_rejects_a_drifted_file(spark, sf_small):
     with pytest.raises(SchemaMismatch):
         quality.source_ingest(spark, raw, f"{work}/staged")
     assert not os.path.exists(f"{work}/staged")
+    # Nor may a later file of a table lack a column, have one more or another type.
+    store = spark.read.parquet(f"{sf_small}/store.parquet")
+    for n, other in enumerate((store.drop("address_id"), store.withColumn("extra", F.lit(1)),
+                               store.withColumn("address_id", F.col("address_id").cast("int")))):
+        path = f"{work}/more{n}/store.parquet"
+        store.coalesce(1).write.parquet(path)
+        other.coalesce(1).write.mode("append").parquet(path)
+        with pytest.raises(SchemaMismatch):
+            read_source(spark, f"{work}/more{n}", "store")
     shutil.rmtree(work)
 
 
