@@ -1,4 +1,4 @@
-"""Scoring texts with a weighted backoff model of word n-grams.
+"""Scoring texts with a weighted backoff automaton of word n-grams.
 
 Words, word pairs and word triples of the training texts are counted over the
 whole corpus, and every pair and triple that occurs at least twice belongs to
@@ -7,11 +7,17 @@ discounted probability; what discounting leaves over in a context goes to the
 next shorter one. A word that training texts lack has the probability that
 discounting left for all such words together.
 
-The model is never in one place. Texts are packed into chunks, and the n-grams
-are dealt out in parts by their hashes. Each chunk sends every different n-gram
-once to its part and is told the sum over all chunks: first how often the
-n-gram occurs, then how much weight is left over in it as a context. So a
-common n-gram costs one entry a chunk, not one for each time it occurs.
+As an automaton, contexts are states. A state has an arc for each word that the
+model knows after it, and a failure arc to the next shorter context that costs
+the weight left over. A text is scored in one pass from left to right: the
+current state follows the next word's arc, after as many failures as it takes.
+
+The whole automaton is never in one place. Texts are packed into chunks, and each
+chunk builds the states and arcs that its own texts can meet. It learns their
+weights in rounds: n-grams are dealt out in parts by their hashes, every chunk
+sends each of its different n-grams once to its part and is told the sum over
+all chunks. First come words and pairs; then triples, of which only those can
+occur twice whose pairs do; last, how much weight the contexts keep.
 
 Tokens are words, with A-Z in lower case, and one end per text. Defined
 results: a null text has only its end; a null id counts as the text "null"
@@ -21,7 +27,7 @@ training tokens all scores are those of an unknown word.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +38,6 @@ from pyspark.sql import types as T
 from reelhouse.llm.staging import staged
 from reelhouse.llm.words import hash_words, mix
 
-ORDER = 3
 #: How often a pair or triple must occur to have a probability of its own.
 LEAST = 2
 DISCOUNT = 0.5
@@ -40,7 +45,7 @@ DISCOUNT = 0.5
 END = np.int64(-1)
 #: Tokens of a chunk, unless one text alone has more, and those whose n-grams share a part.
 CHUNK = 1 << 20
-PART = 1 << 20
+PART = 1 << 21
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _ASKED = "chunk string, part int, grams binary, amounts binary"
@@ -93,88 +98,131 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Chunk:
-    """The n-grams of a chunk.
+    """The n-grams of a chunk, by length; the empty one is the only one without words.
 
-    ``grams`` are the different ones in order of their hashes; the first, 0, is
-    the empty n-gram. ``at[n]`` tells which one of n words ends at each token
-    (-1: none), and ``context`` which one each n-gram is without its last word.
+    ``grams[n]`` are the hashes of the different n-grams and ``at[n]`` tells which of
+    them ends at each token (-1: none). Without its last word an n-gram is its
+    ``context``, without its first its ``suffix``.
     """
 
-    def __init__(self, row: pa.Table, order: int):
-        self.row, self.order = row, order
+    def __init__(self, row: pa.Table):
+        self.row = row
         self.sizes = row.column("sizes")[0].values.to_numpy()
-        tokens = np.frombuffer(row.column("words")[0].as_py(), np.uint64)[_restored(row.column("places")[0].as_py(), np.int32)]
-        place = np.arange(len(tokens)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
-        ending, found = tokens, [np.zeros(1, np.uint64), tokens]
-        for n in range(2, order + 1):
-            ending = mix(np.concatenate((ending[:1], ending[:-1])) * _STEP + tokens)
-            found.append(ending[place >= n - 1])
-        self.grams, which = np.unique(np.concatenate(found), return_inverse=True)
-        self.at = np.full((order + 1, len(tokens)), -1)
-        self.at[0] = which[0]
-        self.context = np.zeros(len(self.grams), np.int64)
-        low = 1
-        for n in range(1, order + 1):
-            ends = np.flatnonzero(place >= n - 1)
-            self.at[n, ends] = which[low:low + len(ends)]
-            self.context[self.at[n, ends]] = self.at[n - 1, ends - (n > 1)]
-            low += len(ends)
-
-    def trained(self) -> np.ndarray:
+        self.words = np.frombuffer(row.column("words")[0].as_py(), np.uint64)
+        tokens = _restored(row.column("places")[0].as_py(), np.int32).astype(np.int64)
+        self.inside = np.arange(len(tokens)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        self.learnt = np.repeat(~row.column("held")[0].values.to_numpy(zero_copy_only=False), self.sizes)
+        none = np.zeros(len(self.words), np.int64)
+        self.grams, self.at = [np.zeros(1, np.uint64), self.words], [np.zeros(len(tokens), np.int64), tokens]
+        self.last, self.context, self.suffix = [none[:0], np.arange(len(none))], [none[:0], none], [none[:0], none]
+
+    def lengthen(self, counts: np.ndarray | None = None) -> None:
+        """Find the n-grams that are one word longer; with ``counts``, only where both their parts occur often enough."""
+        ends = self.at[-1]
+        before = np.concatenate(([-1], ends[:-1]))
+        found = np.flatnonzero((self.inside >= len(self.grams) - 1) & (before >= 0) & (ends >= 0))
+        if counts is not None:
+            found = found[(counts[before[found]] >= LEAST) & (counts[ends[found]] >= LEAST)]
+        keys, first, which = np.unique(
+            before[found] * len(self.words) + self.at[1][found], return_index=True, return_inverse=True)
+        context, last = np.divmod(keys, max(len(self.words), 1))
+        self.suffix.append(ends[found[first]])
+        self.context.append(context)
+        self.last.append(last)
+        self.grams.append(mix(self.grams[-1][context] * _STEP + self.words[last]))
+        at = np.full(len(ends), -1)
+        at[found] = which
+        self.at.append(at)
+
+    def trained(self, n: int) -> np.ndarray:
         """How often each n-gram occurs in this chunk's training texts."""
-        learnt = np.repeat(~self.row.column("held")[0].values.to_numpy(zero_copy_only=False), self.sizes)
-        ends = self.at[1:, learnt]
-        counts = np.bincount(ends[ends >= 0], minlength=len(self.grams))
-        counts[0] = learnt.sum()
-        return counts
-
-    def contexts(self, counts: np.ndarray) -> np.ndarray:
-        """The n-grams that others continue here and whose left-over weight isn't known to be all: always the empty one."""
-        found = np.unique(self.context)
-        return found[(counts[found] >= LEAST) | (found == 0)]
-
-    def left_over(self, counts: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """This chunk's part in what each context has left over, as a count; for the empty one, in the number of words.
-
-        An n-gram below the least count leaves all its occurrences, any other
-        the discount, which the ``first`` chunk that holds it adds.
+        ends = self.at[n][self.learnt]
+        return np.bincount(ends[ends >= 0], minlength=len(self.grams[n]))
+
+    def kept(self, n: int, counts: np.ndarray) -> np.ndarray:
+        """This chunk's part in the weight, as a count, that each context of n - 1 words keeps for known next words.
+
+        The discount is taken off by the first chunk that holds an n-gram; its count is negative.
         """
-        left = np.where(counts < LEAST, self.trained(), np.where(first, DISCOUNT, 0.0))
-        left[0] = 0
-        sums = np.bincount(self.context, left, len(self.grams))
-        words = np.unique(self.at[1])
-        sums[0] = (first[words] & (counts[words] > 0)).sum()
-        return sums
-
-    def score(self, counts: np.ndarray, left: np.ndarray, distinct: int) -> pa.Table:
-        """The result rows of the chunk's texts; ``left`` is the share of weight left over in each context."""
-        total = int(counts[0])
-        n = counts[self.at[1]]
-        chance = np.where(n > 0, n - DISCOUNT, max(DISCOUNT * distinct, 1.0)) / max(total, 1)
-        for k in range(2, self.order + 1):
-            ends = np.flatnonzero(self.at[k] >= 0)
-            gram = self.at[k, ends]
-            context = self.context[gram]
-            share = np.where(counts[gram] >= LEAST, (counts[gram] - DISCOUNT) / np.maximum(counts[context], 1), 0.0)
-            chance[ends] = share + left[context] * chance[ends]
+        amounts = np.where(np.abs(counts) >= LEAST, self.trained(n) - DISCOUNT * np.signbit(counts), 0.0)
+        return np.bincount(self.context[n], amounts, len(self.grams[n - 1]))
+
+    def automaton(self, counts: list[np.ndarray], kept: list[np.ndarray], distinct: int) -> Automaton:
+        """``counts`` and ``kept`` by length; ``distinct`` is the number of different words of all training texts."""
+        total = max(int(counts[0][0]), 1)
+        chance = [np.where(counts[1] > 0, counts[1] - DISCOUNT, max(DISCOUNT * distinct, 1.0)) / total]
+        left = [1 - k / np.maximum(c, 1) for k, c in zip(kept, counts[1:], strict=False)]
+        first = np.cumsum([0, *map(len, self.grams)])  # states and arcs are numbered through all lengths
+        keys = [self.last[1]]
+        for n in range(2, len(self.grams)):
+            share = (counts[n] - DISCOUNT) / np.maximum(counts[n - 1][self.context[n]], 1)
+            chance.append(share + left[n - 2][self.context[n]] * chance[-1][self.suffix[n]])
+            keys.append((first[n - 1] + self.context[n]) * len(self.words) + self.last[n])
+        known = [np.arange(len(self.words)), *[np.flatnonzero(c >= LEAST) for c in counts[2:]]]
+        arcs = np.concatenate([k[i] for k, i in zip(keys, known, strict=True)])
+        weight = np.log10(np.concatenate([c[i] for c, i in zip(chance, known, strict=True)]))
+        longest = len(self.grams) - 1
+        to = [first[n] + i if n < longest else first[n - 1] + self.suffix[n][i] for n, i in enumerate(known, 1)]
+        failure = [np.zeros(1, np.int64), *[first[n - 1] + self.suffix[n] for n in range(1, longest)]]
+        cost = np.log10(np.concatenate([np.ones(1), *left]))
+        return Automaton(len(self.words), arcs, weight, np.concatenate(to), np.concatenate(failure), cost)
+
+    def score(self, counts: list[np.ndarray], kept: list[np.ndarray], distinct: int) -> pa.Table:
+        """The result rows of the chunk's texts."""
+        total = int(counts[0][0])
+        n = counts[1][self.at[1]]
         text = np.repeat(np.arange(len(self.sizes)), self.sizes)
         base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
         return pa.table({
             "doc_id": self.row.column("doc_ids")[0].values, "held_out": self.row.column("held")[0].values,
             "n_tokens": self.sizes, "n_known": np.bincount(text, n > 0).astype(np.int64),
             "train_tokens": np.full(len(self.sizes), total), "base_score": np.bincount(text, base),
-            "score": np.bincount(text, np.log10(chance))})
+            "score": self.automaton(counts, kept, distinct).traverse(self.at[1], self.sizes)})
 
 
-def _ask(chunk: str, grams: np.ndarray, amounts: np.ndarray, parts: int) -> pa.Table:
+class Automaton:
+    """States and weighted arcs; state 0 is the empty context and has an arc for every word.
+
+    The arc for a word leaves a state under the key state * words + word.
+    """
+
+    def __init__(self, words: int, keys: np.ndarray, weight: np.ndarray, to: np.ndarray, failure: np.ndarray, cost: np.ndarray):
+        self.words = words
+        self.arcs = dict(zip(keys.tolist(), zip(weight.tolist(), to.tolist(), strict=True), strict=True))
+        self.failure, self.cost = failure.tolist(), cost.tolist()
+
+    def traverse(self, tokens: np.ndarray, sizes: np.ndarray) -> list[float]:
+        """The sum of log10 probabilities of each text."""
+        find, words, failure, cost = self.arcs.get, self.words, self.failure, self.cost
+        scores, at = [], 0
+        for size in sizes.tolist():
+            state, score = 0, 0.0
+            for low in range(at, at + size, CHUNK):
+                for word in tokens[low:min(low + CHUNK, at + size)].tolist():
+                    arc = find(state * words + word)
+                    while arc is None:
+                        score += cost[state]
+                        state = failure[state]
+                        arc = find(state * words + word)
+                    weight, state = arc
+                    score += weight
+            scores.append(score)
+            at += size
+        return scores
+
+
+def _ask(chunk: Chunk, grams: list[np.ndarray], amounts: list[np.ndarray], parts: int) -> pa.Table:
     """An n-gram's part follows from its upper bits, so that parts keep the order of the hashes; they are sent as differences."""
-    part = (grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    hashes, sent = np.concatenate(grams), np.concatenate(amounts).astype(np.float64)
+    order = np.argsort(hashes, kind="stable")
+    hashes, sent = hashes[order], sent[order]
+    part = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
     used, low = np.unique(part, return_index=True)
-    bounds = list(zip(low, [*low[1:], len(grams)], strict=True))
+    bounds = list(zip(low, np.append(low, len(hashes))[1:], strict=True))
     return pa.table({
-        "chunk": pa.array([chunk] * len(used), pa.string()), "part": used.astype(np.int32),
-        "grams": pa.array([_squeezed(np.diff(grams[a:b], prepend=np.uint64(0))) for a, b in bounds], pa.binary()),
-        "amounts": pa.array([_squeezed(amounts[a:b].astype(np.float64)) for a, b in bounds], pa.binary())})
+        "chunk": pa.array([chunk.row.column("chunk")[0].as_py()] * len(used), pa.string()), "part": used.astype(np.int32),
+        "grams": pa.array([_squeezed(np.diff(hashes[a:b], prepend=np.uint64(0))) for a, b in bounds], pa.binary()),
+        "amounts": pa.array([_squeezed(sent[a:b]) for a, b in bounds], pa.binary())})
 
 
 def _sum_up(asked: pa.Table) -> pa.Table:
@@ -189,12 +237,25 @@ def _sum_up(asked: pa.Table) -> pa.Table:
                      "sums": pa.array([_squeezed(x) for x in told], pa.binary())})
 
 
-def _told(answers: pa.Table, turn: int) -> np.ndarray:
+def _told(answers: pa.Table, turn: int, grams: list[np.ndarray]) -> list[np.ndarray]:
+    """The sums for the n-grams that were sent in a turn."""
     rows = sorted((r["part"], r["sums"]) for r in answers.to_pylist() if r["turn"] == turn)
-    return np.concatenate([_restored(sums, np.float64) for _, sums in rows])
+    hashes = np.concatenate(grams)
+    sums = np.empty(len(hashes))
+    sums[np.argsort(hashes, kind="stable")] = np.concatenate([_restored(x, np.float64) for _, x in rows] or [sums[:0]])
+    return np.split(sums, np.cumsum([len(g) for g in grams])[:-1])
 
 
-def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
+def _with_counts(row: pa.Table, answers: pa.Table, turn: int) -> tuple[Chunk, list[np.ndarray]]:
+    """A chunk's n-grams, with their counts as far as ``turn``, by length; negative where this chunk is the first to hold one."""
+    chunk = Chunk(row)
+    chunk.lengthen()
+    counts = _told(answers, 1, chunk.grams)
+    chunk.lengthen(np.abs(counts[2]))
+    return chunk, counts if turn == 1 else [*counts, *_told(answers, 2, chunk.grams[3:])]
+
+
+def score_documents(docs: DataFrame) -> DataFrame:
     """Score all documents with a model of those that aren't held out.
 
     base_score is that of single words with 0.1 added to each count.
@@ -209,34 +270,38 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     tokens = chunks.agg(F.sum("n_tokens")).first()[0] or 0
     parts = int(tokens // PART) + 1
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(len(batch)):
-                row = pa.Table.from_batches([batch.slice(k, 1)])
-                chunk = Chunk(row, order)
-                yield from _ask(row.column("chunk")[0].as_py(), chunk.grams, chunk.trained(), parts).to_batches()
+                chunk = Chunk(pa.Table.from_batches([batch.slice(k, 1)]))
+                chunk.lengthen()
+                amounts = [np.array([chunk.learnt.sum()]), chunk.trained(1), chunk.trained(2)]
+                yield from _ask(chunk, chunk.grams, amounts, parts).to_batches()
+
+    def ask_triples(row: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk, _ = _with_counts(row, answers, 1)
+        return _ask(chunk, chunk.grams[3:], [chunk.trained(3)], parts)
 
-    def weigh(row: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk, told = Chunk(row, order), _told(answers, 1)
-        counts = np.abs(told)
-        contexts = chunk.contexts(counts)
-        left = chunk.left_over(counts, np.signbit(told))
-        return _ask(row.column("chunk")[0].as_py(), chunk.grams[contexts], left[contexts], parts)
+    def ask_contexts(row: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk, counts = _with_counts(row, answers, 2)
+        new_words = np.array([(np.signbit(counts[1]) & (counts[1] != 0)).sum()])
+        return _ask(chunk, chunk.grams[:3], [new_words, chunk.kept(2, counts[2]), chunk.kept(3, counts[3])], parts)
 
     def score(row: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk, counts, sums = Chunk(row, order), np.abs(_told(answers, 1)), np.abs(_told(answers, 2))
-        contexts = chunk.contexts(counts)
-        left = np.ones(len(counts))
-        left[contexts[1:]] = sums[1:] / counts[contexts[1:]]
-        return chunk.score(counts, left, int(sums[0]))
-
-    counted = staged(chunks.mapInArrow(count, _ASKED).groupBy("part").applyInArrow(
-        lambda t: _sum_up(t), _TOLD).withColumn("turn", F.lit(1)), "gram-counts")
-    weighed = chunks.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(
-        lambda a, b: weigh(a, b), _ASKED).groupBy("part").applyInArrow(lambda t: _sum_up(t), _TOLD).withColumn("turn", F.lit(2))
-    result = T.StructType([
+        chunk, counts = _with_counts(row, answers, 2)
+        distinct, *kept = (np.abs(x) for x in _told(answers, 3, chunk.grams[:3]))
+        return chunk.score([np.abs(c) for c in counts], kept, int(distinct[0]))
+
+    def summed(asked: DataFrame, turn: int) -> DataFrame:
+        return asked.groupBy("part").applyInArrow(lambda t: _sum_up(t), _TOLD).withColumn("turn", F.lit(turn))
+
+    def with_answers(answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: T.StructType | str) -> DataFrame:
+        return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(lambda a, b: work(a, b), schema)
+
+    answers = staged(summed(chunks.mapInArrow(ask_pairs, _ASKED), 1), "pair-counts")
+    answers = answers.unionByName(staged(summed(with_answers(answers, ask_triples, _ASKED), 2), "triple-counts"))
+    answers = answers.unionByName(summed(with_answers(answers, ask_contexts, _ASKED), 3))
+    return with_answers(answers, score, T.StructType([
         T.StructField("doc_id", id_type), T.StructField("held_out", T.BooleanType()), T.StructField("n_tokens", T.LongType()),
         T.StructField("n_known", T.LongType()), T.StructField("train_tokens", T.LongType()),
-        T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
-    return chunks.groupBy("chunk").cogroup(counted.unionByName(weighed).groupBy("chunk")).applyInArrow(
-        lambda a, b: score(a, b), result)
+        T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())]))
