@@ -27,6 +27,7 @@ training tokens all scores are those of an unknown word.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -47,6 +48,7 @@ END = np.int64(-1)
 CHUNK = 1 << 20
 PART = 1 << 21
 
+_STRETCH = 1 << 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _ASKED = "chunk string, part int, grams binary, amounts binary"
 _TOLD = "chunk string, part int, sums binary"
@@ -93,7 +95,7 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "held": pa.ListArray.from_arrays(bounds, held[low:high]),
                 "n_tokens": pa.array([len(places)], pa.int64()),
                 "sizes": pa.ListArray.from_arrays(bounds, pa.array(sizes[low:high], pa.int64())),
-                "words": pa.array([words.tobytes()], pa.binary()),
+                "words": pa.array([_squeezed(np.diff(words, prepend=0))], pa.binary()),
                 "places": pa.array([_squeezed(places.astype(np.int32))], pa.binary())})
 
 
@@ -108,7 +110,7 @@ class Chunk:
     def __init__(self, row: pa.Table):
         self.row = row
         self.sizes = row.column("sizes")[0].values.to_numpy()
-        self.words = np.frombuffer(row.column("words")[0].as_py(), np.uint64)
+        self.words = np.cumsum(_restored(row.column("words")[0].as_py(), np.uint64), dtype=np.uint64)
         tokens = _restored(row.column("places")[0].as_py(), np.int32).astype(np.int64)
         self.inside = np.arange(len(tokens)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
         self.learnt = np.repeat(~row.column("held")[0].values.to_numpy(zero_copy_only=False), self.sizes)
@@ -139,6 +141,11 @@ class Chunk:
         ends = self.at[n][self.learnt]
         return np.bincount(ends[ends >= 0], minlength=len(self.grams[n]))
 
+    def contexts(self, counts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The empty n-gram and all words and pairs that others may continue twice, and where these stand in ``grams``."""
+        places = [np.flatnonzero(np.abs(counts[n]) >= LEAST) for n in (1, 2)]
+        return [self.grams[0], *[self.grams[n][at] for n, at in enumerate(places, 1)]], places
+
     def kept(self, n: int, counts: np.ndarray) -> np.ndarray:
         """This chunk's part in the weight, as a count, that each context of n - 1 words keeps for known next words.
 
@@ -183,29 +190,31 @@ class Chunk:
 class Automaton:
     """States and weighted arcs; state 0 is the empty context and has an arc for every word.
 
-    The arc for a word leaves a state under the key state * words + word.
+    Arcs are numbered. The first ones leave state 0, one for each word in order;
+    any other is found under the key state * words + word.
     """
 
     def __init__(self, words: int, keys: np.ndarray, weight: np.ndarray, to: np.ndarray, failure: np.ndarray, cost: np.ndarray):
         self.words = words
-        self.arcs = dict(zip(keys.tolist(), zip(weight.tolist(), to.tolist(), strict=True), strict=True))
-        self.failure, self.cost = failure.tolist(), cost.tolist()
+        self.arcs = dict(zip(keys[words:].tolist(), range(words, len(keys)), strict=True))
+        self.weight, self.cost = array("d", weight.tobytes()), array("d", cost.tobytes())
+        self.to, self.failure = array("q", to.tobytes()), array("q", failure.tobytes())
 
     def traverse(self, tokens: np.ndarray, sizes: np.ndarray) -> list[float]:
         """The sum of log10 probabilities of each text."""
-        find, words, failure, cost = self.arcs.get, self.words, self.failure, self.cost
+        find, words, weight, to, failure, cost = self.arcs.get, self.words, self.weight, self.to, self.failure, self.cost
         scores, at = [], 0
         for size in sizes.tolist():
             state, score = 0, 0.0
-            for low in range(at, at + size, CHUNK):
-                for word in tokens[low:min(low + CHUNK, at + size)].tolist():
-                    arc = find(state * words + word)
+            for low in range(at, at + size, _STRETCH):
+                for word in tokens[low:min(low + _STRETCH, at + size)].tolist():
+                    arc = find(state * words + word) if state else word
                     while arc is None:
                         score += cost[state]
                         state = failure[state]
-                        arc = find(state * words + word)
-                    weight, state = arc
-                    score += weight
+                        arc = find(state * words + word) if state else word
+                    score += weight[arc]
+                    state = to[arc]
             scores.append(score)
             at += size
         return scores
@@ -284,12 +293,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def ask_contexts(row: pa.Table, answers: pa.Table) -> pa.Table:
         chunk, counts = _with_counts(row, answers, 2)
+        grams, places = chunk.contexts(counts)
         new_words = np.array([(np.signbit(counts[1]) & (counts[1] != 0)).sum()])
-        return _ask(chunk, chunk.grams[:3], [new_words, chunk.kept(2, counts[2]), chunk.kept(3, counts[3])], parts)
+        kept = [chunk.kept(n, counts[n])[at] for n, at in enumerate(places, 2)]
+        return _ask(chunk, grams, [new_words, *kept], parts)
 
     def score(row: pa.Table, answers: pa.Table) -> pa.Table:
         chunk, counts = _with_counts(row, answers, 2)
-        distinct, *kept = (np.abs(x) for x in _told(answers, 3, chunk.grams[:3]))
+        grams, places = chunk.contexts(counts)
+        distinct, *found = (np.abs(x) for x in _told(answers, 3, grams))
+        kept = [np.zeros(len(g)) for g in chunk.grams[1:3]]
+        for amounts, at, sums in zip(kept, places, found, strict=True):
+            amounts[at] = sums
         return chunk.score([np.abs(c) for c in counts], kept, int(distinct[0]))
 
     def summed(asked: DataFrame, turn: int) -> DataFrame:
@@ -298,9 +313,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def with_answers(answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: T.StructType | str) -> DataFrame:
         return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(lambda a, b: work(a, b), schema)
 
-    answers = staged(summed(chunks.mapInArrow(ask_pairs, _ASKED), 1), "pair-counts")
-    answers = answers.unionByName(staged(summed(with_answers(answers, ask_triples, _ASKED), 2), "triple-counts"))
-    answers = answers.unionByName(summed(with_answers(answers, ask_contexts, _ASKED), 3))
+    answers = staged(summed(chunks.mapInArrow(ask_pairs, _ASKED), 1), "pair-counts", free_shuffles=True)
+    for turn, work in ((2, ask_triples), (3, ask_contexts)):
+        answers = answers.unionByName(
+            staged(summed(with_answers(answers, work, _ASKED), turn), "gram-sums", free_shuffles=True))
     return with_answers(answers, score, T.StructType([
         T.StructField("doc_id", id_type), T.StructField("held_out", T.BooleanType()), T.StructField("n_tokens", T.LongType()),
         T.StructField("n_known", T.LongType()), T.StructField("train_tokens", T.LongType()),
