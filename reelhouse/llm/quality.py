@@ -3,8 +3,8 @@
 Every document gets a profile: counts of words, symbols, repeated lines and
 repeated five-word windows. The shares derived from it are summarised per
 language and source in KLL quantile sketches, which merge across partitions,
-and source sketches merge into one per language for sources with few
-documents. A share beyond its group's upper fence marks a document as junk.
+and source sketches merge into one per language, to which sources lean the more
+the fewer documents they have. A share beyond its group's upper fence marks a document as junk.
 
 Defined results: a null text has no words and fails; an empty table gives an
 empty result; null languages or sources form groups of their own; repeated
@@ -33,7 +33,8 @@ MAX_REPEAT_PERCENT = 20
 #: line must not condemn a text in a spotless source.
 TOLERANCES = {"symbol_share": 0.05, "dup_line_share": 0.2, "repeat_share": 0.1}
 FENCE = 3.0
-MIN_GROUP = 200
+#: A source with so many documents goes half by its own quantiles and half by its language's.
+HALFWAY = 200
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -77,12 +78,12 @@ def _word_counts(words: Column) -> Column:
 
 
 def _words_said_again(lines: Column) -> Column:
-    """The words of both copies of the only repeated line, if it is long enough to hold a window."""
+    """The words of two copies of the first repeated line, if it is long enough to hold a window."""
     def count(ordered: Column) -> Column:
         again = F.element_at(F.filter(ordered, lambda x, i: F.coalesce(x == F.get(ordered, i + 1), F.lit(False))), 1)
         return F.size(F.filter(F.split(again, SPACES), lambda w: w != ""))
     words = _bind(_bind(F.array_sort(lines), count), lambda n: F.when(n >= WINDOW, 2 * n).otherwise(0))
-    return F.when(F.size(lines) - F.size(F.array_distinct(lines)) == 1, words).otherwise(0).cast("long")
+    return F.when(F.size(lines) > F.size(F.array_distinct(lines)), words).otherwise(0).cast("long")
 
 
 def profile(text: Column) -> Column:
@@ -91,7 +92,7 @@ def profile(text: Column) -> Column:
     n_words and word_chars (code points in words); n_symbols; n_lines (lines
     that hold a word) and n_dup_lines (those equal to an earlier one);
     n_repeat_words, the words inside five-word windows that occur twice or
-    more; n_line_words, those of them that one repeated line accounts for. Windows are compared by 64-bit hashes.
+    more; n_line_words, those of them that the first repeated line accounts for. Windows are compared by 64-bit hashes.
     """
     text = F.coalesce(text, F.lit(""))
     words = F.filter(F.split(text, SPACES), lambda w: w != "")
@@ -109,22 +110,22 @@ def profile(text: Column) -> Column:
 
 
 def _shares(p: Column) -> dict[str, Column]:
-    """What the limits apply to. One line said twice, with its words, is no sign of junk and counts as none."""
-    once = p.n_dup_lines == 1
+    """What the limits apply to. One line said twice, with its words, is no sign of junk and is always taken off."""
     return {
         "symbol_share": p.n_symbols / F.greatest(p.word_chars, F.lit(1)),
-        "dup_line_share": F.when(once, 0.0).otherwise(p.n_dup_lines / F.greatest(p.n_lines, F.lit(1))),
+        "dup_line_share": F.greatest(p.n_dup_lines - 1, F.lit(0)) / F.greatest(p.n_lines, F.lit(1)),
         "repeat_share": F.greatest(p.n_repeat_words - p.n_line_words, F.lit(0)) / F.greatest(p.n_words, F.lit(1)),
     }
 
 
-def adaptive_limits(shares: DataFrame, min_group: int = MIN_GROUP, fence: float = FENCE) -> DataFrame:
+def adaptive_limits(shares: DataFrame, halfway: int = HALFWAY, fence: float = FENCE) -> DataFrame:
     """Upper limits per language and source, from mergeable quantile sketches.
 
     ``shares`` holds lang, source and one column per share. A limit is the
     upper quartile plus ``fence`` times the spread between the median and the
-    upper quartile, and at least the upper quartile plus its tolerance. Sources
-    with fewer than ``min_group`` documents take the limits of their language.
+    upper quartile, and at least the upper quartile plus its tolerance. Quantiles
+    are weighted means of the source's own, with n / (n + ``halfway``) for n
+    documents, and the language's, so that one more document moves them little.
     """
     names = list(TOLERANCES)
     by_source = shares.groupBy("lang", "source").agg(
@@ -132,9 +133,11 @@ def adaptive_limits(shares: DataFrame, min_group: int = MIN_GROUP, fence: float
     by_lang = by_source.groupBy("lang").agg(*[F.kll_merge_agg_double(c).alias(f"{c}_all") for c in names])
 
     def limit(name: str) -> Column:
-        sketch = F.when(F.col("n") >= min_group, F.col(name)).otherwise(F.col(f"{name}_all"))
-        quartile = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
-        median = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
+        def quantile(rank: float) -> Column:
+            own, all_sources = (F.kll_sketch_get_quantile_double(c, F.lit(rank)) for c in (name, f"{name}_all"))
+            return all_sources + (own - all_sources) * F.col("n") / (F.col("n") + halfway)
+
+        quartile, median = quantile(0.75), quantile(0.5)
         return quartile + F.greatest(fence * (quartile - median), F.lit(TOLERANCES[name]))
 
     joined = by_source.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))

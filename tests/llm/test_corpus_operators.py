@@ -294,3 +294,23 @@ def test_encoding_equals_the_library_and_decodes_exactly(spark, texts):
         assert encoder.decode(ids) == text.encode()
     coded = byte_bpe.encode_documents(_docs(spark, texts))
     assert coded.where("exact").count() == len(texts)
+
+
+def test_limits_move_little_with_one_more_document(spark):
+    def limits(n):
+        rows = [("en", "large", 0.001 * (i % 100), 0.0, 0.0) for i in range(2000)]
+        rows += [("en", "small", 0.3 + 0.001 * (i % 100), 0.0, 0.0) for i in range(n)]
+        shares = spark.createDataFrame(rows, "lang string, source string, symbol_share double, dup_line_share double, repeat_share double")
+        return {r.source: r.max_symbol_share for r in quality.adaptive_limits(shares).collect()}
+    few, more, many = limits(199), limits(200), limits(4000)
+    assert abs(few["small"] - more["small"]) < 0.01
+    assert few["large"] < few["small"] < many["small"]
+
+
+def test_one_repeated_line_is_taken_off_however_many_there_are(spark):
+    line = "this very line stands here twice"
+    texts = ["\n".join(x) for x in ([line, line, "end"], [line, line, "a b c d e", "a b c d e"], ["x", "x", "y", "y", "y"])]
+    p = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", quality.profile(F.col("text")).alias("p"))
+    shares = p.select("i", *[c.alias(n) for n, c in quality._shares(F.col("p")).items()]).orderBy("i").collect()
+    assert [r.dup_line_share for r in shares] == [0, 1 / 4, 2 / 5]
+    assert shares[0].repeat_share == 0 and shares[1].repeat_share == 12 / 22
