@@ -77,12 +77,12 @@ def prepared_term(term: Column) -> dict[str, Column]:
 PIECE = 3
 
 
-def term_piece(term: Column) -> Column:
-    """Up to three characters that every title matching the term must hold; empty if it has no plain text."""
+def term_pieces(term: Column) -> Column:
+    """Stretches of up to three characters that every title matching the term must hold; an empty one if it has no plain text."""
     runs = F.split(F.lower(_marked(term)), "(?<!" + _ESC + ")[%_]")
     plain = F.transform(runs, lambda x: F.regexp_replace(x, _ESC, ""))
-    longest = F.array_max(F.transform(plain, lambda x: F.struct(F.length(x).alias("n"), x.alias("text"))))
-    return F.substring(longest["text"], 1, PIECE)
+    return F.array_distinct(F.flatten(F.transform(plain, lambda x: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(x) - (PIECE - 1), F.lit(1))), lambda i: F.substr(x, i, F.lit(PIECE))))))
 
 
 def title_pieces(title_lower: Column) -> Column:

@@ -146,6 +146,11 @@ def call_log_replay(spark: SparkSession, base_dir: str, store: str | None = None
     return desk.call_log_replay(_desk(spark, base_dir, store))
 
 
+def month_close(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Apply the whole log and book its late fees; returns the sales this adds per return date."""
+    return desk.month_close(_desk(spark, base_dir, store))
+
+
 def staff_late_fee_collection(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.staff_late_fee_collection(_src(spark, base_dir))
 

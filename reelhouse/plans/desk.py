@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators.writes import append_rows, update_by_key
 from reelhouse.plans import layouts as L
 from reelhouse.plans import operations as ops
+from reelhouse.plans import warehouse as W
 from reelhouse.session import checkpoint_root
 from reelhouse.sources import storage
 from reelhouse.sources.tables import Sources
@@ -122,6 +123,25 @@ def call_log_replay(desk: Desk) -> DataFrame:
         "rental_id", "fee")
 
 
+def month_close(desk: Desk) -> DataFrame:
+    """Apply the whole log and book its late fees; the sales that this has added per return date.
+
+    Every added sale is a payment for a rental that the log closed: none counted
+    while it was open. So only these rentals and their payments are joined.
+    """
+    desk.apply(SIGN_UP, RENT, RETURN)
+    fees = desk.charge_late_fees().select("payment_id", F.lit(True).alias("is_fee"))
+    closed = desk.outcomes(RETURN).where(F.col("status") == ops.OK).select("rental_id")
+    now = desk.tables()
+    added = W.qualifying_payments(now.override(
+        inventory=desk.src.inventory, rental=now.rental.join(closed, "rental_id", "left_semi"),
+        payment=now.payment.join(closed, "rental_id", "left_semi")))
+    fee = F.when(F.col("is_fee"), F.col("amount")).otherwise(F.lit(0).cast("decimal(5,2)"))
+    return added.join(fees, "payment_id", "left").groupBy(F.to_date("return_date").alias("date")).agg(
+        F.count("*").alias("n_sales"), F.sum("amount").cast("decimal(15,2)").alias("revenue"),
+        F.sum(fee).cast("decimal(15,2)").alias("late_fees"))
+
+
 # Reference SQL (DuckDB dialect): each routine over the log and what the one before it made.
 
 CALL_LOG_REPLAY_SQL = f"""
@@ -164,3 +184,25 @@ UNION ALL
 SELECT call_id, 'register_return', status, NULL, rental_id, CASE WHEN status IN ('ok', 'fee_overflow') THEN fee END
 FROM returned
 """
+
+MONTH_CLOSE_SQL = f"""
+WITH replay AS ({CALL_LOG_REPLAY_SQL}),
+call AS (SELECT DISTINCT call_id, called_at, inventory_id, staff_id FROM routine_calls),
+back AS (
+  SELECT r.rental_id, r.call_id, r.fee, CAST(c.called_at AS DATE) AS date FROM replay r JOIN call c USING (call_id)
+  WHERE r.routine = 'register_return' AND r.status = 'ok'),
+held AS (
+  SELECT rental_id, inventory_id, staff_id FROM rental
+  QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1
+  UNION ALL SELECT r.rental_id, c.inventory_id, c.staff_id FROM replay r JOIN call c USING (call_id)
+  WHERE r.routine = 'register_rental' AND r.status = 'ok'),
+paid AS (
+  SELECT payment_id, rental_id, amount, 0 AS late FROM (SELECT DISTINCT * FROM payment)
+  UNION ALL SELECT -call_id, rental_id, fee, fee FROM back WHERE fee > 0)
+SELECT b.date, count(*) AS n_sales, CAST(sum(p.amount) AS DECIMAL(15,2)) AS revenue,
+       CAST(sum(p.late) AS DECIMAL(15,2)) AS late_fees
+FROM back b JOIN held h ON b.rental_id = h.rental_id JOIN paid p ON b.rental_id = p.rental_id
+JOIN inventory i ON h.inventory_id = i.inventory_id JOIN film f ON i.film_id = f.film_id
+JOIN staff s ON h.staff_id = s.staff_id JOIN store t ON s.store_id = t.store_id
+GROUP BY b.date
+"""

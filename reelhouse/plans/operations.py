@@ -17,7 +17,7 @@ from reelhouse.functions.text import (
     matches_prepared,
     norm_name,
     prepared_term,
-    term_piece,
+    term_pieces,
     title_matches,
     title_pieces,
 )
@@ -284,17 +284,21 @@ def search_calls_results(src: Sources) -> DataFrame:
 
     Distinct terms are prepared once (pattern, wildcard flag, plain text) and
     matched against the lower-cased titles; the matches are joined back to the
-    calls by term. A term meets only titles that share a short piece of its
-    plain text; terms without any meet every title.
+    calls by term. A term meets only titles that hold a short piece of its plain
+    text, the one that the fewest titles hold; terms without any meet every title.
     """
     calls = src.routine_calls.where(F.col("routine") == F.lit("search_movie")).select(
         "call_id", "search_term").where(F.col("search_term").isNotNull()).distinct()
     parts = prepared_term(F.col("search_term"))
     terms = calls.select("search_term").distinct().select(
         "search_term", *[c.alias(f"_{name}") for name, c in parts.items()])
-    terms = terms.withColumn("_piece", term_piece(F.col("search_term")))
     films = src.film.select("film_id", F.lower("title").alias("_title")).withColumn(
         "_piece", F.explode(title_pieces(F.col("_title"))))
+    held = films.groupBy("_piece").agg(F.count("*").alias("_n"))
+    rarest = terms.select("search_term", F.explode(term_pieces(F.col("search_term"))).alias("_piece")).join(
+        held, "_piece", "left").groupBy("search_term").agg(
+        F.min(F.struct(F.coalesce("_n", F.lit(0)).alias("n"), "_piece")).alias("_rarest"))
+    terms = terms.join(rarest, "search_term").withColumn("_piece", F.col("_rarest._piece"))
     hit = matches_prepared(F.col("_title"), F.col("_usable"), F.col("_wild"), F.col("_pattern"), F.col("_literal"))
     matches = terms.join(films, "_piece").where(hit).select("search_term", "film_id")
     return calls.join(matches, "search_term").select("call_id", "film_id")

@@ -144,3 +144,16 @@ def test_late_fees_are_booked_once_and_copies_keep_their_latest_return(spark):
     assert books.charge_late_fees().count() == 2
     copies = {r["inventory_id"]: r["last_update"] for r in books.tables().inventory.collect()}
     assert copies == {11: _day(40), 12: _day(20)}
+
+
+def test_closing_a_month_counts_earlier_payments_once_the_rental_is_back(spark):
+    shop = _shop([_rent(1, 1), _return(20, 7), _return(30, 8), _return(31, 99)])
+    shop["payment"] = [{"payment_id": 5, "customer_id": 1, "staff_id": 1, "rental_id": 7, "amount": money("0.99"),
+                        "payment_date": T0}]
+    books, root = sources(spark, **shop), scratch_path(spark, "desk")
+    for _ in range(2):  # closing again adds nothing
+        got = {r["date"]: (r["n_sales"], r["revenue"], r["late_fees"])
+               for r in desk.month_close(desk.Desk(books, root)).collect()}
+        # Rental 7 is 17 days late at 0.99, rental 8 is 26 days late at 2.99.
+        assert got == {_day(20).date(): (2, money("17.82"), money("16.83")),
+                       _day(30).date(): (1, money("77.74"), money("77.74"))}

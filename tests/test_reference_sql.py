@@ -27,6 +27,7 @@ CASES = {
     "snowflake_refresh": (jobs.snowflake_refresh, refresh.SNOWFLAKE_REFRESH_SQL),
     "star_refresh": (jobs.star_refresh, refresh.STAR_REFRESH_SQL),
     "call_log_replay": (jobs.call_log_replay, desk.CALL_LOG_REPLAY_SQL),
+    "month_close": (jobs.month_close, desk.MONTH_CLOSE_SQL),
     "rental_replica_sync": (jobs.rental_replica_sync, quality.RENTAL_REPLICA_SYNC_SQL),
     "warehouse_rebuild": (jobs.warehouse_rebuild, rebuild.WAREHOUSE_REBUILD_SQL),
     "late_fees": (jobs.late_fees, operations.LATE_FEES_SQL),
