@@ -92,7 +92,7 @@ def _random_log(rng, n=120):
     return calls + calls[::9]  # repeated log rows
 
 
-@pytest.mark.parametrize("seed", [1, 2])
+@pytest.mark.parametrize("seed", [2, 3])
 def test_replay_equals_one_call_at_a_time_however_the_log_is_cut(spark, seed):
     rng = random.Random(seed)
     calls = _random_log(rng)
