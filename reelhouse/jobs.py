@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans import access, approx, desk, graphs, layouts, models, quality, rebuild, refresh, reports, upkeep
+from reelhouse.plans import access, approx, desk, graphs, layouts, models, quality, rebuild, reconciliation, refresh, reports, upkeep
 from reelhouse.plans import analytics as A
 from reelhouse.plans import operations as ops
 from reelhouse.plans import warehouse as W
@@ -269,10 +269,39 @@ def customer_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return upkeep.merge_report(src, merged)
 
 
+ERASE_BEFORE = dt.datetime(2024, 1, 1)
+
+
+def customer_erasure(spark: SparkSession, base_dir: str, cutoff: dt.datetime = ERASE_BEFORE) -> DataFrame:
+    """Write patron and address without the contact data of customers long gone; returns who was erased."""
+    src = _src(spark, base_dir)
+    out = scratch_path(spark, "customer-erasure")
+    erased = storage.save_table(upkeep.customers_to_erase(src, cutoff), f"{out}/erased")
+    deleted = storage.save_table(upkeep.addresses_to_delete(src, erased), f"{out}/deleted-addresses")
+    storage.save_table(upkeep.without_contacts(src.patron, erased), f"{out}/patron")
+    storage.save_table(src.address.join(deleted, "address_id", "left_anti"), f"{out}/address")
+    return upkeep.erasure_report(erased, deleted)
+
+
 def warehouse_refresh_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return upkeep.refresh_history(spark.read.parquet(table_path(base_dir, "warehouse_log")))
 
 
+# Reconciliation ----------------------------------------------------------------------------
+
+unreported_payments = _analytics(reconciliation.unreported_payments)
+sales_restatements = _analytics(reconciliation.sales_restatements)
+
+
+def stray_payment_matching(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write payment with the rentals found for stray payments; returns each of them with its rental."""
+    src = _src(spark, base_dir)
+    out = scratch_path(spark, "stray-payments")
+    matches = storage.save_table(reconciliation.match_stray_payments(src), f"{out}/matches")
+    storage.save_table(reconciliation.assign_rentals(src.payment, matches), f"{out}/payment")
+    return matches
+
+
 # Source quality ----------------------------------------------------------------------------
 
 def source_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

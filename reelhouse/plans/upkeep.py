@@ -1,8 +1,8 @@
 """Keeping the books and the customer list in order.
 
 What each rental should have brought against what was paid, when a store ran
-out of a film, customers registered more than once, and how the warehouse
-refreshes went.
+out of a film, customers registered more than once or long gone, and how the
+warehouse refreshes went.
 """
 
 from __future__ import annotations
@@ -82,6 +82,45 @@ def merge_report(src: Sources, merged: DataFrame) -> DataFrame:
         F.coalesce("n_payments", F.lit(0)).alias("n_payments"))
 
 
+def customers_to_erase(src: Sources, cutoff: dt.datetime) -> DataFrame:
+    """customer_id, address_id and last_rental of customers who joined before ``cutoff`` and have not rented since.
+
+    Customers with a rental still open stay.
+    """
+    rentals = current_rentals(src.rental).where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max("rental_date").alias("last_rental"), F.max(F.col("return_date").isNull()).alias("renting"))
+    return src.patron.where(F.col("create_date") < _ts(cutoff)).join(rentals, "customer_id", "left").where(
+        ~F.coalesce("renting", F.lit(False)) & (F.col("last_rental").isNull() | (F.col("last_rental") < _ts(cutoff)))).select(
+        "customer_id", "address_id", "last_rental")
+
+
+def addresses_to_delete(src: Sources, erased: DataFrame) -> DataFrame:
+    """address_id of the erased customers' addresses that no store and no other customer uses."""
+    kept = src.patron.join(erased, "customer_id", "left_anti").select("address_id").unionByName(src.store.select("address_id"))
+    return src.address.select("address_id").join(erased.where(F.col("address_id").isNotNull()), "address_id", "left_semi").join(
+        kept, "address_id", "left_anti")
+
+
+def without_contacts(patron: DataFrame, erased: DataFrame) -> DataFrame:
+    """``patron`` with empty names and neither e-mail nor address for erased customers."""
+    gone = F.col("gone").isNotNull()
+    marked = patron.join(erased.select("customer_id", F.lit(True).alias("gone")), "customer_id", "left")
+    for name in ("first_name", "last_name"):
+        marked = marked.withColumn(name, F.when(gone, "").otherwise(F.col(name)))
+    for name in ("email", "address_id"):
+        marked = marked.withColumn(name, F.when(~gone, F.col(name)))
+    return marked.select(*patron.columns)
+
+
+def erasure_report(erased: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Each erased customer, the last rental, and whether the address was deleted."""
+    # Customers without an address stay out of the join by address, where they would all meet in one task.
+    moved_out = erased.where(F.col("address_id").isNotNull()).join(deleted, "address_id", "left_semi").select(
+        "customer_id", F.lit(True).alias("address_deleted"))
+    return erased.join(moved_out, "customer_id", "left").select(
+        "customer_id", "last_rental", F.coalesce("address_deleted", F.lit(False)).alias("address_deleted"))
+
+
 def refresh_history(log: DataFrame) -> DataFrame:
     """Rows added per table by each committed refresh, and the violations that stopped each rejected one.
 
@@ -148,6 +187,21 @@ SELECT customer_id, merged_into,
 FROM mail JOIN first USING (m) WHERE customer_id <> merged_into
 """
 
+CUSTOMER_ERASURE_SQL = f"""
+WITH erased AS (
+  SELECT customer_id, address_id, (SELECT max(rental_date) FROM {_CURRENT} r WHERE r.customer_id = p.customer_id) AS last_rental
+  FROM patron p WHERE create_date < DATE '2024-01-01' AND NOT EXISTS (
+    SELECT 1 FROM {_CURRENT} r
+    WHERE r.customer_id = p.customer_id AND (r.return_date IS NULL OR r.rental_date >= TIMESTAMP '2024-01-01'))),
+used AS (
+  SELECT address_id FROM store UNION ALL
+  SELECT address_id FROM patron WHERE customer_id NOT IN (SELECT customer_id FROM erased))
+SELECT customer_id, last_rental,
+       EXISTS (SELECT 1 FROM address a WHERE a.address_id = e.address_id)
+       AND NOT EXISTS (SELECT 1 FROM used u WHERE u.address_id = e.address_id) AS address_deleted
+FROM erased e
+"""
+
 WAREHOUSE_REFRESH_HISTORY_SQL = """
 WITH entry AS (SELECT DISTINCT * FROM warehouse_log),
 run AS (

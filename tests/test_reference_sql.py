@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same
 from reelhouse import jobs
-from reelhouse.plans import access, analytics, approx, desk, graphs, operations, quality, rebuild, refresh, reports, upkeep
+from reelhouse.plans import access, analytics, approx, desk, graphs, operations, quality, rebuild, reconciliation, refresh, reports, upkeep
 from reelhouse.plans import warehouse as W
 from reelhouse.streaming import calls as stream_calls
 
@@ -77,6 +77,10 @@ CASES = {
     "rental_settlement": (jobs.rental_settlement, upkeep.RENTAL_SETTLEMENT_SQL),
     "film_stockouts": (jobs.film_stockouts, upkeep.FILM_STOCKOUTS_SQL),
     "customer_merge": (jobs.customer_merge, upkeep.CUSTOMER_MERGE_SQL),
+    "customer_erasure": (jobs.customer_erasure, upkeep.CUSTOMER_ERASURE_SQL),
+    "unreported_payments": (jobs.unreported_payments, reconciliation.UNREPORTED_PAYMENTS_SQL),
+    "sales_restatements": (jobs.sales_restatements, reconciliation.SALES_RESTATEMENTS_SQL),
+    "stray_payment_matching": (jobs.stray_payment_matching, reconciliation.STRAY_PAYMENT_MATCHING_SQL),
     "warehouse_refresh_history": (jobs.warehouse_refresh_history, upkeep.WAREHOUSE_REFRESH_HISTORY_SQL),
     "source_ingest": (jobs.source_ingest, quality.SOURCE_INGEST_SQL),
     "source_key_violations": (jobs.source_key_violations, quality.SOURCE_KEY_VIOLATIONS_SQL),
