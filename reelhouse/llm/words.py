@@ -34,10 +34,25 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(powers)
 
 
+def _after_marks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where each word begins behind its leading marks; words of marks alone keep their start."""
+    marks = np.zeros(256, dtype=bool)
+    marks[_MARKS] = True
+    marked = np.flatnonzero(marks[data[starts]])
+    if not len(marked):
+        return starts
+    letters = np.append(np.flatnonzero(~marks[data]), len(data))
+    # White space is no mark, so a word without letters finds a place at or behind its end.
+    after = letters[np.searchsorted(letters, starts[marked])]
+    anchors = starts.copy()
+    anchors[marked] = np.where(after < ends[marked], after, starts[marked])
+    return anchors
+
+
 def hash_words(texts: pa.Array, lower: bool = False, fold: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of every text in order, and the number of words of each text.
 
-    ``lower`` takes A-Z as a-z. ``fold`` also ignores punctuation at the end of
+    ``lower`` takes A-Z as a-z. ``fold`` also ignores punctuation at both ends of
     words. Null texts have no words.
     """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -56,6 +71,7 @@ def hash_words(texts: pa.Array, lower: bool = False, fold: bool = False) -> tupl
     first[inner] = filled[inner]
     last = np.append(~filled[1:] | first[1:], True) & filled
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    anchors = _after_marks(data, starts, ends) if fold else starts
     hashes = np.empty(len(starts), dtype=np.uint64)
     at, size = 0, 0
     while at < len(starts):
@@ -67,7 +83,7 @@ def hash_words(texts: pa.Array, lower: bool = False, fold: bool = False) -> tupl
         sums = np.zeros(high - low + 1, dtype=np.uint64)
         np.cumsum(values[data[low:high]] * powers[:high - low], out=sums[1:])
         begin = starts[at:upto] - low
-        hashes[at:upto] = (sums[ends[at:upto] - low] - sums[begin]) * inverse[begin]
+        hashes[at:upto] = (sums[ends[at:upto] - low] - sums[begin]) * inverse[anchors[at:upto] - low]
         at = upto
     return mix(hashes), np.diff(np.searchsorted(starts, bounds))
 

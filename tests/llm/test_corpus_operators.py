@@ -264,6 +264,54 @@ def test_an_edited_item_is_found_however_many_documents_hold_it(spark):
     assert sorted((r.doc_id, round(r.score, 2), r.first_word) for r in found) == [(i, 0.58, 40) for i in range(12)]
 
 
+def _align_all(item: list[str], text: list[str]) -> float:
+    """A plain Smith-Waterman score: 2 for a match, -1 for an edit, against a verbatim copy's."""
+    best, row = 0, [0] * (len(text) + 1)
+    for a in item:
+        new = [0]
+        for k, b in enumerate(text):
+            new.append(max(0, row[k] + (2 if a == b else -1), row[k + 1] - 1, new[k] - 1))
+        best, row = max(best, *new), new
+    return best / (2 * len(item))
+
+
+def test_leaks_equal_aligning_every_pair_down_to_the_limit(spark):
+    rng = random.Random(11)
+    common = ["one", "of", "the", "in", "and"]
+
+    def prose(n):
+        return [rng.choice(common) if rng.random() < 0.4 else f"w{rng.randrange(3000)}" for _ in range(n)]
+
+    items = [prose(rng.randrange(7, 40)) for _ in range(40)] + [["one", "of", "the", *prose(15)] for _ in range(10)]
+    docs = []
+    for k in range(400):
+        copy = []
+        for j, word in enumerate(rng.choice(items)):
+            change = rng.random() if k % 4 else (0.1 if j % 3 == 2 else 1)
+            limit = 0.1 * (k % 5)
+            copy += [f"x{j}"] if change < limit else [] if change < 1.3 * limit else [word, "y"] if change < 1.8 * limit else [word]
+        docs.append([*prose(rng.randrange(80)), *copy, *prose(rng.randrange(80))])
+    spread = [w for word in items[0] for w in (word, "between")]  # a word put behind each of the item's words
+    docs += [spread, prose(3000) + spread + prose(3000)]
+    expected = {(d, i): round(score, 9) for d, doc in enumerate(docs) for i, item in enumerate(items)
+                if len(set(item) & set(doc)) > len(set(item)) // 4 and (score := _align_all(item, doc)) >= 0.5}
+    marked = [" ".join(f'"{w}",' if j % 7 == 0 else w.upper() for j, w in enumerate(doc)) for doc in docs]
+    found = decontaminate.find_leaks(spark.createDataFrame(list(enumerate(marked)), "doc_id long, text string"), spark.createDataFrame(
+        [(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): round(r.score, 9) for r in found} == expected
+    assert sum(score < 0.6 for score in expected.values()) > 20
+
+
+def test_leaks_of_empty_tables_and_short_items(spark):
+    none = spark.createDataFrame([], "item_id long, text string")
+    docs = _docs(spark, ["one of the", None, ""])
+    assert decontaminate.find_leaks(docs, none).count() == 0
+    items = spark.createDataFrame([(1, "One of the."), (2, "one of"), (3, None), (4, "")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, items).collect()] == [(0, 1)]
+    assert decontaminate.find_leaks(docs.limit(0), items).count() == 0
+    assert decontaminate.drop_leaks(docs, none).count() == 3
+
+
 def test_shards_are_even_and_grow_by_moving_little(spark, texts):
     docs = _docs(spark, [*texts, *[_text(random.Random(i), 40) for i in range(400)]])
     rows = shards.shard_documents(docs, 4).collect()
