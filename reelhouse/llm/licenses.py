@@ -4,7 +4,9 @@ Files are compared with full licence texts, standard headers and sentences
 that licences are known by, as sparse TF-IDF vectors: the terms of the
 templates are weighted by how few files hold them, counted over all files. Each
 template is held against every window of as many words, across line ends,
-against every line and against the whole file, and the highest cosine decides.
+against every line and against the whole file. The full text with the highest
+cosine decides, or else the closest header or sentence. A licence is out of the
+question where the file names another version of it or has a clause that it lacks.
 Marks that stand alone, as those of comments, are no words. A file without a licence line
 inherits from the nearest directory above it that has a licence file, found by
 joining paths.
@@ -54,7 +56,7 @@ SENTENCES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "You may not use this file except in compliance with the License."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted."),
+    ("LicenseRef-BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -71,6 +73,29 @@ SENTENCES = [
 #: The sentences, and the full text of each licence whose text is at hand.
 TEMPLATES = SENTENCES + sorted((file.name.removesuffix(".txt"), file.read_text("utf-8"))
                                for file in resources.files("reelhouse.llm").joinpath("license_texts").iterdir())
+#: The name that each versioned licence is called by, and its version.
+VERSIONS = {
+    "AGPL-3.0": ("affero general public license", "3"),
+    "Apache-2.0": ("apache license", "2"),
+    "CC-BY-4.0": ("(?:creative commons|cc by)", "4"),
+    "CC-BY-NC-4.0": ("(?:creative commons|cc by)", "4"),
+    "CC-BY-SA-4.0": ("(?:creative commons|cc by)", "4"),
+    "GPL-2.0": ("gnu general public license", "2"),
+    "GPL-3.0": ("gnu general public license", "3"),
+    "LGPL-2.1": ("(?:lesser|library) general public license", "2.1"),
+    "LGPL-3.0": ("lesser general public license", "3"),
+    "MPL-2.0": ("mozilla public license", "2"),
+}
+#: Words that only licences close to the named one have.
+FOREIGN = {
+    "BSD-2-Clause": "neither the name|advertising materials",
+    "BSD-3-Clause": "advertising materials",
+    "CC-BY-4.0": "noncommercial|sharealike|noderivatives|noderivs|by (?:nc|sa|nd)",
+    "CC-BY-NC-4.0": "sharealike|noderivatives|noderivs|nc (?:sa|nd)",
+    "CC-BY-SA-4.0": "noncommercial|by nc",
+    "GPL-2.0": "affero general public license version",
+    "GPL-3.0": "affero general public license version",
+}
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 LEAST_COSINE = 0.8
 
@@ -90,6 +115,24 @@ def _ids(texts: list[str]) -> list[np.ndarray]:
     return np.split(hashes, np.cumsum(counts)[:-1])
 
 
+def _plain(text: str) -> str:
+    """Words in lower case and numbers, one space apart, without the .0 of versions."""
+    return re.sub(r"(\d)\.0\b", r"\1", " ".join(re.findall(r"[a-z]+|\d+(?:\.\d+)*", text.lower())))
+
+
+def _ruled_out(license: str, template: str, plain: str) -> bool:
+    """Whether a text names other versions of the licence only, holds words that it lacks, or lacks the name that its template has."""
+    if license in FOREIGN and re.search(rf"\b(?:{FOREIGN[license]})\b", plain):
+        return True
+    if license not in VERSIONS:
+        return False
+    name, version = VERSIONS[license]
+    if not re.search(rf"\b{name}\b", plain):
+        return re.search(rf"\b{name}\b", _plain(template)) is not None
+    named = re.findall(rf"\b{name}\b[a-z ]{{0,80}}?(\d+(?:\.\d+)?)", plain)
+    return bool(named) and version not in named
+
+
 def _vocabulary() -> np.ndarray:
     return np.unique(np.concatenate(_ids([text for _, text in TEMPLATES])))
 
@@ -145,10 +188,15 @@ class Matcher:
         for i in np.flatnonzero(possible.any(axis=1)).tolist():
             lines = [x for x in texts[i].as_py().split("\n") if _WORD.search(x)]
             words = hashes[ends[i] - counts[i]:ends[i]]
-            found = [self._match(part) for part in [words, *_ids(lines)]]
-            found += [(self._slide(words, k), TEMPLATES[k][0]) for k in np.flatnonzero(possible[i]).tolist()]
-            cosine, name = min((-c, n) for c, n in found)
-            if -cosine >= LEAST_COSINE:
+            cosines = np.max([self._cosines(part) for part in [words, *_ids(lines)]], axis=0)
+            for k in np.flatnonzero(possible[i]).tolist():
+                cosines[k] = max(cosines[k], self._slide(words, k))
+            close = np.flatnonzero(cosines >= LEAST_COSINE).tolist()
+            plain = _plain(texts[i].as_py()) if close else ""
+            # Full texts come before sentences, which several licences may share.
+            found = [(k < len(SENTENCES), -float(cosines[k]), TEMPLATES[k][0]) for k in close if not _ruled_out(*TEMPLATES[k], plain)]
+            if found:
+                _, cosine, name = min(found)
                 out[i] = {"license": name, "cosine": -cosine}
         return out
 
@@ -173,14 +221,12 @@ class Matcher:
         square = added[size:] - taken[:n - size + 1]
         return round(float(((dot[size:] - dot[:-size]) / np.sqrt(np.maximum(square, 1e-9))).max()), 9)
 
-    def _match(self, words: np.ndarray) -> tuple[float, str]:
+    def _cosines(self, words: np.ndarray) -> np.ndarray:
         terms = np.minimum(np.searchsorted(self._terms, words), len(self._terms) - 1)
         known = self._terms[terms] == words
         vector = np.bincount(terms[known], minlength=len(self._terms)) * self._weights
         other = sum(n * n for n in Counter(words[~known].tolist()).values()) * self._unseen**2
-        cosines = self._vectors @ vector / max(float(np.sqrt(vector @ vector + other)), 1e-12)
-        k = int(cosines.argmax())
-        return round(float(cosines[k]), 9), TEMPLATES[k][0]
+        return np.round(self._vectors @ vector / max(float(np.sqrt(vector @ vector + other)), 1e-12), 9)
 
 
 def own_license(text: Column, weights: np.ndarray, unseen: float) -> Column:

@@ -43,6 +43,21 @@ def _docs(spark, texts):
     return spark.createDataFrame(rows, DOCS)
 
 
+#: Licence notices that no template is made for, or that share their sentences with others.
+NOTICES = {
+    "GPL version 1": ("GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989\n\nThis program is free software; you can redistribute it and/or "
+                      "modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either "
+                      "version 1, or (at your option) any later version.", None),
+    "MPL 1.1": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at", None),
+    "CC BY 3.0": ("This work is licensed under a Creative Commons Attribution 3.0 Unported License.", None),
+    "CC BY 4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    "GPL 2": ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted.", "LicenseRef-BSD"),
+    "unknown": ("You may read this file on Sundays only, and must return it to the library in good order.", None),
+}
+
+
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(5)
@@ -264,6 +279,45 @@ def test_an_edited_item_is_found_however_many_documents_hold_it(spark):
     assert sorted((r.doc_id, round(r.score, 2), r.first_word) for r in found) == [(i, 0.58, 40) for i in range(12)]
 
 
+def test_neighbouring_and_unknown_licences_are_told_apart(spark):
+    full = dict(licenses.TEMPLATES[len(licenses.SENTENCES):])
+    four = full["BSD-3-Clause"].replace("3. Neither", "3. All advertising materials must display an acknowledgement.\n4. Neither")
+    cases = NOTICES | {name: (full[name], name) for name in ("BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0")} | {"BSD-4": (four, "LicenseRef-BSD")}
+    for fillers in ("plain words only", "this work is licensed under the terms of the general public license in version"):
+        rows = [(name, name, text) for name, (text, _) in cases.items()] + [(f"f{k}", None, f"{fillers} {k}") for k in range(200)]
+        got = licenses.license_files(spark.createDataFrame(rows, "doc_id string, path string, text string"))
+        assert {r.doc_id: r.license for r in got.collect() if r.doc_id in cases} == {name: found for name, (_, found) in cases.items()}
+
+
+def test_cosines_equal_those_of_every_line_window_and_text(spark):
+    rng = random.Random(3)
+    sentences = [text for _, text in licenses.SENTENCES]
+    texts = [_text(rng, 9) + "\n" + " ".join(w for w in rng.choice(sentences).split() if rng.random() < 0.95) + rng.choice(["\n", " "])
+             + _text(rng, rng.randrange(9)) for _ in range(60)]
+    split = lambda text: [w.lower().strip("\"'().,:;") for w in text.split()]
+    n, held = len(texts), collections.Counter(w for text in texts for w in set(split(text)))
+    known = {w for _, text in licenses.TEMPLATES for w in split(text)}
+    weight = lambda w: math.log((n + 1) / (held[w] + 1 if w in known else 1)) + 1e-3
+
+    def cosine(a, b):
+        a, b = collections.Counter(a), collections.Counter(b)
+        dot = sum(a[w] * b[w] * weight(w) ** 2 for w in a)
+        return dot / math.sqrt(sum((c * weight(w)) ** 2 for w, c in a.items()) * sum((c * weight(w)) ** 2 for w, c in b.items()) or 1)
+
+    def best(text):
+        words, found = split(text), [0.0]
+        for sentence in map(split, sentences):
+            parts = [words, *map(split, text.split("\n"))] + [words[k:k + len(sentence)] for k in range(len(words) - len(sentence) + 1)]
+            found += [cosine(part, sentence) for part in parts]
+        return max(found)
+
+    rows = spark.createDataFrame([(k, None, t) for k, t in enumerate(texts)], "doc_id long, path string, text string")
+    got = {r.doc_id: r.cosine for r in licenses.license_files(rows).collect()}
+    expected = {k: best(t) for k, t in enumerate(texts)}
+    assert all(got[k] == pytest.approx(c, abs=1e-6) if c >= 0.8 else got[k] is None for k, c in expected.items())
+    assert 20 < sum(c >= 0.8 for c in expected.values())
+
+
 def _align_all(item: list[str], text: list[str]) -> float:
     """A plain Smith-Waterman score: 2 for a match, -1 for an edit, against a verbatim copy's."""
     best, row = 0, [0] * (len(text) + 1)
