@@ -292,7 +292,8 @@ def test_neighbouring_and_unknown_licences_are_told_apart(spark):
 def test_cosines_equal_those_of_every_line_window_and_text(spark):
     rng = random.Random(3)
     sentences = [text for _, text in licenses.SENTENCES]
-    texts = [_text(rng, 9) + "\n" + " ".join(w for w in rng.choice(sentences).split() if rng.random() < 0.95) + rng.choice(["\n", " "])
+    unversioned = [text for name, text in licenses.SENTENCES if name not in licenses.VERSIONS]  # the others also need their names
+    texts = [_text(rng, 9) + "\n" + " ".join(w for w in rng.choice(unversioned).split() if rng.random() < 0.95) + rng.choice(["\n", " "])
              + _text(rng, rng.randrange(9)) for _ in range(60)]
     split = lambda text: [w.lower().strip("\"'().,:;") for w in text.split()]
     n, held = len(texts), collections.Counter(w for text in texts for w in set(split(text)))
