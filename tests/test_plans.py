@@ -65,3 +65,10 @@ def test_point_lookup_reaches_the_scan(spark, sf_small):
 
     plan = _plan(ops.find_rental(Sources(spark, sf_small).rental, 42))
     assert "PushedFilters: [IsNotNull(rental_id), EqualTo(rental_id,42)]" in plan
+
+
+@pytest.mark.parametrize("name, hash_tables", [("star_fact", 0)])
+def test_no_task_holds_a_hash_table_of_its_payments(spark, sf_small, name, hash_tables):
+    # What is left adds up amounts by date or store, before and after the shuffle.
+    plan = _plan(getattr(jobs, name)(spark, sf_small))
+    assert plan.split("\n\n")[0].count("HashAggregate") == hash_tables
