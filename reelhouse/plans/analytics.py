@@ -322,10 +322,10 @@ def rolling_28day_revenue_by_store(src: Sources) -> DataFrame:
 
 
 def store_monthly_revenue(src: Sources) -> DataFrame:
-    """Revenue, sales and rentals per store and month of return."""
+    """Revenue, sales and rentals per store and month of return; each rental counts with its first payment."""
     return _sales(src).groupBy("store_id", F.year("date").alias("year"), F.month("date").alias("month")).agg(
         F.sum("amount").cast(MONEY_SUM).alias("revenue"), F.count(F.lit(1)).alias("n_sales"),
-        F.countDistinct("rental_id").alias("n_rentals"))
+        F.count_if("is_first").alias("n_rentals"))
 
 
 def revenue_rollup_geo(src: Sources) -> DataFrame:

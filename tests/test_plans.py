@@ -67,7 +67,7 @@ def test_point_lookup_reaches_the_scan(spark, sf_small):
     assert "PushedFilters: [IsNotNull(rental_id), EqualTo(rental_id,42)]" in plan
 
 
-@pytest.mark.parametrize("name, hash_tables", [("star_fact", 0), ("layout_revenue_gap", 4)])
+@pytest.mark.parametrize("name, hash_tables", [("star_fact", 0), ("store_monthly_revenue", 2), ("layout_revenue_gap", 4)])
 def test_no_task_holds_a_hash_table_of_its_payments(spark, sf_small, name, hash_tables):
     # What is left adds up amounts by date or store, before and after the shuffle.
     plan = _plan(getattr(jobs, name)(spark, sf_small))
