@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.operators.cooccurrence import pair_counts
@@ -142,3 +144,16 @@ def test_pair_counts_match_brute_force_with_a_hot_group(spark):
     at_least_3 = {k: v for k, v in want.items() if v >= 3}
     got3 = {(r["item_a"], r["item_b"]): r["n"] for r in pair_counts(df, "g", "item", min_count=3).collect()}
     assert got3 == at_least_3
+
+
+@pytest.mark.parametrize("min_count", [1, 2, 5])
+def test_pairs_of_many_items_are_listed_without_the_largest_groups(spark, min_count):
+    # Made-up memberships: three groups hold most of 120 items, the others a few.
+    rng = random.Random(4)
+    held = [set(rng.sample(range(120), 100 if g < 3 else 6)) for g in range(300)]
+    want = Counter(pair for items in held for pair in itertools.combinations(sorted(items), 2))
+    df = spark.createDataFrame([(g, i) for g, items in enumerate(held) for i in items], "g long, item long")
+    pairs = pair_counts(df, "g", "item", min_count=min_count, items_per_tile=50)
+    assert {(r["item_a"], r["item_b"]): r["n"] for r in pairs.collect()} == {k: n for k, n in want.items() if n >= min_count}
+    # The items aren't dealt out to every tile of other items.
+    assert "FlatMapGroupsInPandas" not in pairs._jdf.queryExecution().toString()
