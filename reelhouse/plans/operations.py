@@ -34,6 +34,10 @@ REJECTED = "rejected"
 
 FEE_TYPE = "decimal(10,2)"
 
+# A search term's titles are answered in so many parts, each by a task of its own.
+TITLE_PARTS = 16
+_ANSWER_TASKS = 128
+
 
 def calls_of(calls: DataFrame, routine: str, *columns: str) -> DataFrame:
     """Logged calls of one routine (named exactly), one row per call_id, with the given columns.
@@ -286,6 +290,8 @@ def search_calls_results(src: Sources) -> DataFrame:
     matched against the lower-cased titles; the matches are joined back to the
     calls by term. A term meets only titles that hold a short piece of its plain
     text, the one that the fewest titles hold; terms without any meet every title.
+    A common term can have many calls and many titles, whose product is never
+    held: its titles are dealt into parts, and each title in turn meets the calls.
     """
     calls = src.routine_calls.where(F.col("routine") == F.lit("search_movie")).select(
         "call_id", "search_term").where(F.col("search_term").isNotNull()).distinct()
@@ -300,8 +306,13 @@ def search_calls_results(src: Sources) -> DataFrame:
         F.min(F.struct(F.coalesce("_n", F.lit(0)).alias("n"), "_piece")).alias("_rarest"))
     terms = terms.join(rarest, "search_term").withColumn("_piece", F.col("_rarest._piece"))
     hit = matches_prepared(F.col("_title"), F.col("_usable"), F.col("_wild"), F.col("_pattern"), F.col("_literal"))
-    matches = terms.join(films, "_piece").where(hit).select("search_term", "film_id")
-    return calls.join(matches, "search_term").select("call_id", "film_id")
+    matches = terms.join(films, "_piece").where(hit).select(
+        "search_term", F.pmod(F.xxhash64("film_id"), F.lit(TITLE_PARTS)).alias("_part"), "film_id")
+    calls = calls.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(TITLE_PARTS - 1).cast("long"))))
+    # The shuffle between the joins keeps one term's row from yielding all of its titles times all of its calls at
+    # once. Its tasks are many, as the answers outgrow the rows read.
+    matches = matches.repartition(_ANSWER_TASKS, "search_term", "_part")
+    return matches.join(calls, ["search_term", "_part"]).select("call_id", "film_id")
 
 
 def find_customers(patron: DataFrame, first_name: str | None) -> DataFrame:

@@ -312,3 +312,12 @@ def test_onboarding_batch_equals_one_by_one(spark):
     got = {r["call_id"]: (r["status"], r["country_id"], r["city_id"], r["address_id"], r["customer_id"])
            for r in outcomes.collect()}
     assert got == expected
+
+
+def test_no_term_yields_all_its_titles_times_all_its_calls_at_once(spark):
+    # Made-up searches: 40 calls of one common term meet 100 titles.
+    calls = [{"call_id": n, "called_at": T0, "db_user": "desk", "routine": "search_movie", "search_term": "a"} for n in range(40)]
+    films = [{"film_id": n, "title": f"ALPHA {n}", "last_update": T0} for n in range(100)]
+    found = ops.search_calls_results(sources(spark, routine_calls=calls, film=films))
+    assert sorted(map(tuple, found.collect())) == [(c, f) for c in range(40) for f in range(100)]
+    assert "RepartitionByExpression [search_term" in found._jdf.queryExecution().optimizedPlan().toString()
