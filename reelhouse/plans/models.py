@@ -129,37 +129,79 @@ def _best_of_tile(k: int, chunk: int = 256):
                 part = customers.iloc[lo:lo + chunk]
                 scores = np.vstack(part["features"].to_numpy()).astype(np.float32) @ factors.T
                 for row, rented in enumerate(part["rented"]):
-                    scores[row, np.isin(items, rented)] = -np.inf
-                # Stable, so that of equal scores the lower film comes first.
-                top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                best = np.take_along_axis(scores, top, axis=1)
-                keep = np.isfinite(best)
-                users = np.broadcast_to(part["user"].to_numpy()[:, None], best.shape)
-                parts.append(pd.DataFrame({"user": users[keep], "item": items[top][keep], "score": best[keep]}))
+                    at = np.searchsorted(items, rented).clip(max=len(items) - 1)
+                    scores[row, at[items[at] == rented]] = -np.inf
+                least = max(len(items) - k, 0)
+                enough = np.partition(scores, least, axis=1)[:, least:least + 1]
+                row, column = np.nonzero((scores >= enough) & np.isfinite(scores))
+                # Of equal scores the lower film comes first.
+                order = np.lexsort((column, -scores[row, column], row))
+                row, column = row[order], column[order]
+                keep = np.arange(len(row)) - np.searchsorted(row, row) < k
+                row, column = row[keep], column[keep]
+                parts.append(pd.DataFrame({"user": part["user"].to_numpy()[row], "item": items[column],
+                                           "score": scores[row, column]}))
         return pd.concat(parts).astype({"user": "int32", "item": "int32", "score": "float64"})
 
     return score
 
 
-def best_unrented(customers: DataFrame, films: DataFrame, k: int, block: int = 16_384, tile: int = 32_768) -> DataFrame:
+def _best_of_tiles(customers: DataFrame, films: DataFrame, k: int) -> DataFrame:
+    """The k best unrented films of every (block, tile) that customers and films share."""
+    return customers.groupBy("block", "tile").cogroup(films.groupBy("block", "tile")).applyInPandas(
+        _best_of_tile(k), "user int, item int, score double")
+
+
+def _length(features: str):
+    return F.sqrt(F.aggregate(features, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+
+
+def tiles_in_reach(customers: DataFrame, found: DataFrame, tiles: DataFrame, k: int) -> DataFrame:
+    """Customers for whom films of later tiles could still be among the k best, with the last such tile as ``reach``.
+
+    ``found`` holds each customer's best of tile 0, ``tiles`` the films with
+    their length and tile, longest first. A score is at most the product of
+    the customer's length and the film's, so a tile whose longest film stays
+    below the customer's k-th score so far holds nothing better, nor do those after it.
+    """
+    longest = tiles.where("tile > 0").groupBy("tile").agg(F.max("length").alias("length")).agg(
+        F.collect_list(F.struct("tile", "length")).alias("_longest"))
+    kth = found.groupBy("user").agg(F.count(F.lit(1)).alias("_n"), F.min("score").alias("_kth"))
+    # Scores are 32-bit products, which rounding can lift a little over the bound.
+    most = _length("features") * 1.00001
+    reached = F.filter("_longest", lambda t: (F.coalesce("_n", F.lit(0)) < k) | (t["length"] * most >= F.col("_kth")))
+    return customers.join(kth, "user", "left").crossJoin(F.broadcast(longest)).withColumn(
+        "reach", F.array_max(F.transform(reached, lambda t: t["tile"]))).where("reach > 0").select(
+        *customers.columns, "reach")
+
+
+def best_unrented(customers: DataFrame, films: DataFrame, k: int, block: int = 16_384, tile: int = 16_384) -> DataFrame:
     """The k films of highest score that each customer has not rented: user, item, score and rank.
 
     ``customers`` holds user, features and rented (items), ``films`` item and
-    features; both are numbered from 0. Customers are dealt into blocks and
-    films into tiles; each pair of a block and a tile is one group, which
-    multiplies their factors and keeps the k best. The best of all tiles are
-    then ranked per customer (ties: lower item).
+    features; users are numbered from 0. Films are dealt into tiles by the length of their
+    factors, longest first, and customers into blocks; each pair of a block and
+    a tile is one group, which multiplies their factors and keeps the k best.
+    Every customer meets the first tile, and later ones only as far as a film
+    there could still be among the k best. The best of all tiles are then
+    ranked per customer (ties: lower item).
     """
-    def numbers(df: DataFrame, key: str, size: int):
-        last = df.agg(F.max(key)).first()[0] or 0
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last // size).cast("long")))
-
-    dealt = customers.select("user", "features", "rented", F.floor(F.col("user") / block).alias("block"),
-                             numbers(films, "item", tile).alias("tile"))
-    tiles = films.select("item", "features", F.floor(F.col("item") / tile).alias("tile"),
-                         numbers(customers, "user", block).alias("block"))
-    scored = dealt.groupBy("block", "tile").cogroup(tiles.groupBy("block", "tile")).applyInPandas(
-        _best_of_tile(k), "user int, item int, score double")
+    def each_block(tiles: DataFrame, blocks: int) -> DataFrame:
+        return tiles.select("item", "features", "tile", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+
+    tiles = assign_keys(films.withColumn("length", _length("features")).withColumn("_short", -F.col("length")),
+                        "_place", ["_short", "item"], start=0).withColumn("tile", F.floor(F.col("_place") / tile))
+    blocks = (customers.agg(F.max("user")).first()[0] or 0) // block + 1
+    scored = _best_of_tiles(
+        customers.select("user", "features", "rented", F.floor(F.col("user") / block).cast("int").alias("block"),
+                         F.lit(0).cast("long").alias("tile")),
+        each_block(tiles.where("tile = 0"), blocks), k).checkpoint()
+    left = tiles_in_reach(customers.select("user", "features", "rented"), scored, tiles, k).checkpoint()
+    if n_left := left.count():
+        blocks = (n_left - 1) // block + 1
+        dealt = left.select("user", "features", "rented", F.pmod(F.hash("user"), F.lit(blocks)).alias("block"),
+                            F.explode(F.sequence(F.lit(1).cast("long"), F.col("reach"))).alias("tile"))
+        scored = scored.unionByName(_best_of_tiles(dealt, each_block(tiles.where("tile > 0"), blocks), k))
     place = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
     return scored.withColumn("rank", place).where(F.col("rank") <= k)
 
@@ -167,8 +209,9 @@ def best_unrented(customers: DataFrame, films: DataFrame, k: int, block: int = 1
 def film_recommendations(src: Sources, k: int = 10, rank: int = 16, seed: int = 7) -> DataFrame:
     """Top-k films each customer has not rented, from implicit-feedback ALS on rental counts.
 
-    Every film is scored for every customer. Customers and films get
-    consecutive numbers first, as ALS takes 32-bit ids only.
+    The best are exact: only films that can't be among a customer's k best go
+    unscored. Customers and films get consecutive numbers first, as ALS takes
+    32-bit ids only.
     """
     rented = current_rentals(src.rental).where(F.col("customer_id").isNotNull()).join(
         src.inventory.select("inventory_id", "film_id"), "inventory_id")

@@ -149,6 +149,19 @@ def test_best_films_are_the_same_in_any_tiling(spark, block, tile):
     assert set(map(tuple, got.select("user", "item", "score", "rank").collect())) == want
 
 
+def test_customers_meet_only_tiles_that_can_hold_better_films(spark):
+    # Made-up factors: films of lengths 9, 8 | 4, 3 | 2, 1 in tiles of two.
+    tiles = spark.createDataFrame([(i, n, i // 2) for i, n in enumerate([9.0, 8.0, 4.0, 3.0, 2.0, 1.0])],
+                                  "item int, length double, tile long")
+    customers = spark.createDataFrame([(u, [0.6, 0.8], []) for u in range(4)],
+                                      "user int, features array<float>, rented array<int>")
+    # User 0 has two better than any later film, 1 and 2 may find better or equal ones, 3 has rented film 0.
+    found = spark.createDataFrame([(0, 0, 9.0), (0, 1, 5.0), (1, 0, 9.0), (1, 1, 3.0), (2, 0, 2.5), (2, 1, 2.0), (3, 1, 8.0)],
+                                  "user int, item int, score double")
+    reach = {r["user"]: r["reach"] for r in models.tiles_in_reach(customers, found, tiles, 2).collect()}
+    assert reach == {1: 1, 2: 2, 3: 2}
+
+
 def test_late_return_history_counts_only_loans_that_are_back(spark):
     import datetime as dt
 
